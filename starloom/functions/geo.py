@@ -72,6 +72,8 @@ def inverse_transverse_mercator(df: DataFrame, east: str, north: str, tm: Transv
     """Add latitude and longitude in degrees for numeric easting and northing columns.
 
     Every other column of ``df`` is kept; helper columns are dropped.
+    Filter rows on the inputs, before calling this: a predicate on the
+    outputs would be pushed down through every stage and inlined there.
     """
     e2 = tm.e2
     ep2 = e2 / (1 - e2)
@@ -122,20 +124,26 @@ def inverse_transverse_mercator(df: DataFrame, east: str, north: str, tm: Transv
 
 
 def helmert_shift(df: DataFrame, lat: str, lon: str, from_a: float, from_b: float,
-                  to_a: float, to_b: float, params: dict[str, float],
-                  iterations: int = 4) -> DataFrame:
+                  to_a: float, to_b: float, params: dict[str, float]) -> DataFrame:
     """Move latitude and longitude (degrees, height 0) from one datum to another.
 
     Geodetic to cartesian on the source ellipsoid, the Helmert transform,
-    then cartesian back to geodetic on the target ellipsoid by fixed-point
-    iteration, which converges to well below a millimetre in four steps.
+    then cartesian back to geodetic on the target ellipsoid with Bowring's
+    closed form (sub-millimetre near the surface), so the plan has a fixed,
+    shallow depth.
     """
     keep = [F.col(f"`{c}`") for c in df.columns if c not in (lat, lon)]
     e2s = 1 - (from_b * from_b) / (from_a * from_a)
     e2t = 1 - (to_b * to_b) / (to_a * to_a)
-    phi, lam = F.radians(F.col(lat)), F.radians(F.col(lon))
-    nu = F.lit(from_a) / F.sqrt(1 - F.lit(e2s) * F.sin(phi) * F.sin(phi))
-    step1 = df.select(
+    ep2t = (to_a * to_a - to_b * to_b) / (to_b * to_b)
+    step0 = df.select(*keep, F.radians(F.col(lat)).alias("_hphi"),
+                      F.radians(F.col(lon)).alias("_hlam"))
+    phi, lam = F.col("_hphi"), F.col("_hlam")
+    step1 = step0.select(
+        *keep, "_hphi", "_hlam",
+        (F.lit(from_a) / F.sqrt(1 - F.lit(e2s) * F.sin(phi) * F.sin(phi))).alias("_hnu"))
+    nu = F.col("_hnu")
+    step2 = step1.select(
         *keep,
         (nu * F.cos(phi) * F.cos(lam)).alias("_hx"),
         (nu * F.cos(phi) * F.sin(lam)).alias("_hy"),
@@ -145,27 +153,22 @@ def helmert_shift(df: DataFrame, lat: str, lon: str, from_a: float, from_b: floa
     s = params["s_ppm"] * 1e-6
     rx, ry, rz = params["rx_sec"] * sec, params["ry_sec"] * sec, params["rz_sec"] * sec
     x, y, z = F.col("_hx"), F.col("_hy"), F.col("_hz")
-    step2 = step1.select(
+    step3 = step2.select(
         *keep,
         (F.lit(params["tx"]) + (1 + s) * x - rz * y + ry * z).alias("_hx"),
         (F.lit(params["ty"]) + rz * x + (1 + s) * y - rx * z).alias("_hy"),
         (F.lit(params["tz"]) - ry * x + rx * y + (1 + s) * z).alias("_hz"),
     )
     x, y, z = F.col("_hx"), F.col("_hy"), F.col("_hz")
-    step3 = step2.select(*keep, "_hx", "_hy", "_hz",
-                         F.sqrt(x * x + y * y).alias("_hp"),
+    step4 = step3.select(*keep, "_hz", F.sqrt(x * x + y * y).alias("_hp"),
                          F.atan2(y, x).alias("_hlam"))
-    p, zc = F.col("_hp"), F.col("_hz")
-    cur = step3.select(*keep, "_hp", "_hz", "_hlam",
-                       F.atan2(zc, p * (1 - F.lit(e2t))).alias("_hphi"))
-    for _ in range(iterations):
-        ph = F.col("_hphi")
-        nu_t = F.lit(to_a) / F.sqrt(1 - F.lit(e2t) * F.sin(ph) * F.sin(ph))
-        cur = cur.select(*keep, "_hp", "_hz", "_hlam",
-                         F.atan2(F.col("_hz") + F.lit(e2t) * nu_t * F.sin(ph), F.col("_hp"))
-                         .alias("_hphi"))
-    return cur.select(*keep, F.degrees(F.col("_hphi")).alias(lat),
-                      F.degrees(F.col("_hlam")).alias(lon))
+    p, z = F.col("_hp"), F.col("_hz")
+    step5 = step4.select(*keep, "_hz", "_hp", "_hlam",
+                         F.atan2(z * F.lit(to_a), p * F.lit(to_b)).alias("_htheta"))
+    theta = F.col("_htheta")
+    phi_t = F.atan2(z + F.lit(ep2t * to_b) * F.pow(F.sin(theta), 3),
+                    p - F.lit(e2t * to_a) * F.pow(F.cos(theta), 3))
+    return step5.select(*keep, F.degrees(phi_t).alias(lat), F.degrees(F.col("_hlam")).alias(lon))
 
 
 def utm_to_latlon(df: DataFrame, east: str = "eastings", north: str = "northings") -> DataFrame:
@@ -187,19 +190,21 @@ def utm_to_latlon(df: DataFrame, east: str = "eastings", north: str = "northings
 
 
 def national_grid_to_latlon(df: DataFrame, east: str = "eastings", north: str = "northings",
-                            datum_shift: bool = True, max_east: int = 700000,
-                            max_north: int = 1300000) -> DataFrame:
+                            datum_shift: bool = True, max_east: int | None = 700000,
+                            max_north: int | None = 1300000) -> DataFrame:
     """British National Grid eastings and northings to latitude and longitude.
 
     Keeps rows whose coordinates are whole numbers within the grid
-    (0..``max_east``, 0..``max_north``).  Gives OSGB36 coordinates, shifted
-    to WGS84 unless ``datum_shift`` is false.
+    (0..``max_east``, 0..``max_north``; ``None`` lifts that bound).  Gives
+    OSGB36 coordinates, shifted to WGS84 unless ``datum_shift`` is false.
     """
     e, n = F.col(east), F.col(north)
     valid = (df.where(is_whole_number(e) & is_whole_number(n))
-             .withColumn("_ng_e", e.cast("bigint")).withColumn("_ng_n", n.cast("bigint"))
-             .where((F.col("_ng_e") >= 0) & (F.col("_ng_e") <= max_east)
-                    & (F.col("_ng_n") >= 0) & (F.col("_ng_n") <= max_north)))
+             .withColumn("_ng_e", e.cast("bigint")).withColumn("_ng_n", n.cast("bigint")))
+    if max_east is not None:
+        valid = valid.where((F.col("_ng_e") >= 0) & (F.col("_ng_e") <= max_east))
+    if max_north is not None:
+        valid = valid.where((F.col("_ng_n") >= 0) & (F.col("_ng_n") <= max_north))
     out = inverse_transverse_mercator(valid, "_ng_e", "_ng_n", NATIONAL_GRID)
     if datum_shift:
         out = helmert_shift(out, "latitude", "longitude", NATIONAL_GRID.a, NATIONAL_GRID.b,

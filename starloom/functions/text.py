@@ -49,12 +49,12 @@ def whole_number(c) -> Column:
 
     Going through double also accepts scientific notation such as '1.5E+3'.
     """
-    return F.floor(F.try_cast(F.btrim(as_col(c)), "double")).try_cast("int")
+    return F.floor(F.btrim(as_col(c)).try_cast("double")).try_cast("int")
 
 
 def whole_long(c) -> Column:
     """Like ``whole_number`` but 64-bit, for epoch values written as text."""
-    return F.floor(F.try_cast(F.btrim(as_col(c)), "double")).try_cast("bigint")
+    return F.floor(F.btrim(as_col(c)).try_cast("double")).try_cast("bigint")
 
 
 def is_whole_number(c) -> Column:

@@ -63,8 +63,8 @@ def conform(df: DataFrame, schema: StructType, on_error: str = "null") -> DataFr
         if target in ("int", "bigint", "smallint", "tinyint"):
             src = [f.dataType.simpleString() for f in df.schema.fields if f.name == field.name]
             if src and src[0] == "string":
-                c = F.try_cast(F.btrim(c), "double")
-        out.append(F.try_cast(c, field.dataType).alias(field.name))
+                c = F.btrim(c).try_cast("double")
+        out.append(c.try_cast(field.dataType).alias(field.name))
     return df.select(*out)
 
 
