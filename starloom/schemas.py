@@ -132,3 +132,29 @@ PLAY_EXTRACT = _struct([
     ("length", FloatType()), ("level", StringType()), ("location", StringType()),
     ("session_id", LongType()), ("song", StringType()), ("user_id", LongType()),
 ])
+
+# Typed staging copy of the activity log, in snake_case.
+STAGED_LOG = _struct([
+    ("artist", StringType()), ("auth", StringType()), ("first_name", StringType()),
+    ("gender", StringType()), ("item_in_session", IntegerType()), ("last_name", StringType()),
+    ("length", DoubleType()), ("level", StringType()), ("location", StringType()),
+    ("method", StringType()), ("page", StringType()), ("registration", DoubleType()),
+    ("session_id", LongType()), ("song", StringType()), ("status", IntegerType()),
+    ("ts", LongType()), ("user_agent", StringType()), ("user_id", StringType()),
+])
+
+# Typed staging copy of the song catalog (fields matched by name).
+STAGED_SONGS = _struct([
+    ("num_songs", IntegerType()), ("artist_id", StringType()), ("artist_latitude", DoubleType()),
+    ("artist_longitude", DoubleType()), ("artist_location", StringType()),
+    ("artist_name", StringType()), ("song_id", StringType()), ("title", StringType()),
+    ("duration", DoubleType()), ("year", IntegerType()),
+])
+
+# Songplays keyed by integer ids (staged and row-wise loads).
+SONGPLAYS_NUMBERED = _struct([
+    ("songplay_id", LongType()), ("start_time", TimestampType()), ("user_id", StringType()),
+    ("level", StringType()), ("song_id", StringType()), ("artist_id", StringType()),
+    ("session_id", LongType()), ("item_in_session", IntegerType()),
+    ("location", StringType()), ("user_agent", StringType()),
+])
