@@ -43,12 +43,14 @@ def lake_music_star(spark: SparkSession, log: DataFrame, songs: DataFrame, root:
     keep every play and carry md5 ids.
     """
     write_parquet_partitioned(music.dim_songs(songs), table_path(root, "songs"),
-                              ["year", "artist_id"])
+                              ["year", "artist_id"], within=["song_id"])
     write_parquet(music.dim_artists(songs), table_path(root, "artists"))
     write_parquet(music.dim_users_latest(log), table_path(root, "users"))
-    write_parquet_partitioned(music.dim_time(log), table_path(root, "time"), ["year", "month"])
+    write_parquet_partitioned(music.dim_time(log), table_path(root, "time"), ["year", "month"],
+                              within=["start_time"])
     fact = music.fact_plays(log, songs, with_hash=True)
-    write_parquet_partitioned(fact, table_path(root, "songplays"), ["year", "month"])
+    write_parquet_partitioned(fact, table_path(root, "songplays"), ["year", "month"],
+                              within=["start_time", "session_id", "item_in_session"])
     return spark.read.parquet(table_path(root, "songplays")).select(*FACT_COLUMNS, "year", "month")
 
 
@@ -118,11 +120,12 @@ def period_music_load(spark: SparkSession, log: DataFrame, songs: DataFrame, roo
     period = period_of(run_date)
     month = read_period(log, run_date)
     fact = music.fact_plays_hashed(month, songs).withColumn("period", F.lit(period))
-    overwrite_partitions(fact, root, "songplays", ["period"])
+    overwrite_partitions(fact, root, "songplays", ["period"],
+                         within=["start_time", "session_id", "item_in_session"])
     summary = _user_summary(month).withColumn("period", F.lit(period))
-    overwrite_partitions(summary, root, "user_periods", ["period"])
+    overwrite_partitions(summary, root, "user_periods", ["period"], within=["user_id"])
     times = music.dim_time_from_fact(fact, convention="sun0").withColumn("period", F.lit(period))
-    overwrite_partitions(times, root, "time_periods", ["period"])
+    overwrite_partitions(times, root, "time_periods", ["period"], within=["start_time"])
     load_dimension(music.dim_songs(songs), root, "songs", schema=SONGS)
     load_dimension(music.dim_artists(songs), root, "artists", schema=ARTISTS)
     users = users_from_summaries(spark.read.parquet(table_path(root, "user_periods")))

@@ -1,7 +1,10 @@
 """Writers: Parquet and CSV, plain or partitioned, with explicit save modes.
 
-Partitioned writes first repartition on the partition columns, so each
-task writes whole partitions and a partition folder gets few files.
+Partitioned writes range-partition the rows on the partition columns
+followed by ``within`` columns (a row key), into an explicit number of
+tasks.  Each task then holds a balanced, contiguous slice: a large
+partition value is spread over several tasks instead of landing in one,
+a task writes into few folders, and every folder gets few files.
 """
 
 from __future__ import annotations
@@ -17,10 +20,19 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def ranged_for_write(df: DataFrame, by: Sequence[str], within: Sequence[str] = (),
+                     tasks: int | None = None) -> DataFrame:
+    """Rows range-partitioned on (by, within) into ``tasks`` slices, sorted by ``by``."""
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in list(by) + [w for w in within if w not in by]]
+    return df.repartitionByRange(n, *keys).sortWithinPartitions(*[F.col(c) for c in by])
+
+
 def write_parquet_partitioned(df: DataFrame, path: str, by: Sequence[str],
-                              mode: str = "overwrite") -> None:
-    """Parquet partitioned by columns; one shuffle groups each partition's rows."""
-    (df.repartition(*[F.col(c) for c in by]).write.mode(mode)
+                              mode: str = "overwrite", within: Sequence[str] = (),
+                              tasks: int | None = None) -> None:
+    """Parquet partitioned by columns, written from balanced ranged slices."""
+    (ranged_for_write(df, by, within, tasks).write.mode(mode)
      .partitionBy(*by).parquet(path))
 
 
@@ -37,9 +49,11 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
 
 
 def write_csv_partitioned(df: DataFrame, path: str, by: Sequence[str],
-                          mode: str = "overwrite") -> None:
-    """Headerless CSV partitioned by columns."""
-    (df.repartition(*[F.col(c) for c in by]).write.mode(mode).partitionBy(*by)
+                          mode: str = "overwrite", within: Sequence[str] = (),
+                          header: bool = False) -> None:
+    """CSV partitioned by columns, written from balanced ranged slices."""
+    (ranged_for_write(df, by, within).write.mode(mode).partitionBy(*by)
+     .option("header", str(header).lower())
      .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(path))
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.sinks.files import ranged_for_write
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -60,13 +62,14 @@ def load_dimension(df: DataFrame, root: str, name: str, append_only: bool = Fals
     df.select(*cols).write.mode(mode).parquet(table_path(root, name))
 
 
-def overwrite_partitions(df: DataFrame, root: str, name: str, by: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, root: str, name: str, by: Sequence[str],
+                         within: Sequence[str] = ()) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite).
 
     Other partitions of the table are left untouched, so loading one
     period twice gives the same table.
     """
-    (df.repartition(*[F.col(c) for c in by]).write.mode("overwrite")
+    (ranged_for_write(df, by, within).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*by)
      .parquet(table_path(root, name)))
 
