@@ -117,3 +117,11 @@ def repeat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_median_price_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartile prices per district and year."""
     return housing_reports.approx_median_price_by_district(_raw(spark, data_dir))
+
+
+def housing_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, write, load and gate the housing star; return the loaded sale fact."""
+    from starloom.session import new_run_dir
+    return housing.housing_star(spark, _raw(spark, data_dir), _raw(spark, data_dir, "postcode_grid"),
+                                _raw(spark, data_dir, "district_codes"),
+                                new_run_dir(spark, "housing_star"))

@@ -141,12 +141,15 @@ def assign_property_ids(raw: DataFrame) -> DataFrame:
 
 
 def star_sales(raw: DataFrame) -> DataFrame:
-    """The sale fact of the housing star: fact columns plus property_id."""
+    """The sale fact of the housing star: fact columns plus property_id.
+
+    Combinations are numbered over every sale with an id (as in
+    ``assign_property_ids``); sales without a postcode are then dropped.
+    """
     s = one_per_id(current_sales(raw)).select(*_sale_columns(), *_decoded())
-    s = s.where(F.col("id").isNotNull() & F.col("postcode").isNotNull())
-    return _with_property_id(s).select(
-        "id", "price", "date", "property_id", "postcode", "address",
-        F.year("date").alias("year"), F.month("date").alias("month"))
+    return (_with_property_id(s).where(F.col("id").isNotNull() & F.col("postcode").isNotNull())
+            .select("id", "price", "date", "property_id", "postcode", "address",
+                    F.year("date").alias("year"), F.month("date").alias("month")))
 
 
 # ---------------------------------------------------------------- postcodes
@@ -266,3 +269,46 @@ def replay_changes(sales: DataFrame, changes: DataFrame, months: Sequence[str])
                            & F.col("transaction_unique_identifier").isNotNull())
     return apply_changes(sales, wanted, "transaction_unique_identifier", "record_status",
                          ["file_month", "line_no"], SALE_FIELDS)
+
+
+# ---------------------------------------------------------------- the housing star load
+def housing_star(spark, raw: DataFrame, grid: DataFrame, districts: DataFrame,
+                 root: str) -> DataFrame:
+    """Build, write, load and gate the house-sales star; return the loaded sale fact.
+
+    Sales are written as CSV partitioned by year and month, the property,
+    property-type, date and postcode dimensions as CSV, every file with a
+    header.  Each written table is then loaded into a typed warehouse
+    table by column name (never by position), and the run fails when any
+    loaded table is empty.
+    """
+    from starloom.operators.quality import check_not_empty, enforce
+    from starloom.operators.relational import conform
+    from starloom.schemas import DATE_DIM, POSTCODE, PROPERTY, PROPERTY_TYPES, SALE
+    from starloom.sinks.files import write_csv, write_csv_partitioned
+    from starloom.sinks.tables import load_dimension, table_path
+
+    staged = f"{root}/files"
+    decoded = one_per_id(current_sales(raw)).select(*_sale_columns(), *_decoded())
+    null = "\\N"
+    write_csv_partitioned(star_sales(raw), f"{staged}/sale", ["year", "month"],
+                          within=["id"], header=True, null_value=null)
+    outputs = {
+        "property": (dim_property(raw), PROPERTY),
+        "property_type": (property_types(decoded), PROPERTY_TYPES),
+        "date": (dim_date(raw), DATE_DIM),
+        "postcode": (dim_postcode(grid, districts), POSTCODE),
+    }
+    for name, (df, _) in outputs.items():
+        write_csv(df, f"{staged}/{name}", header=True, null_value=null)
+    specs = {"sale": SALE, **{name: schema for name, (_, schema) in outputs.items()}}
+    warehouse = f"{root}/warehouse"
+    for name, schema in specs.items():
+        files = (spark.read.option("header", "true").option("escape", '"')
+                 .option("nullValue", null)
+                 .option("ignoreLeadingWhiteSpace", "false")
+                 .option("ignoreTrailingWhiteSpace", "false").csv(f"{staged}/{name}"))
+        load_dimension(conform(files, schema), warehouse, name, schema=schema)
+    loaded = {name: spark.read.parquet(table_path(warehouse, name)) for name in specs}
+    enforce(check_not_empty(loaded))
+    return loaded["sale"].select(*SALE.fieldNames())

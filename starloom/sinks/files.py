@@ -41,19 +41,29 @@ def write_sorted_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> N
     df.write.mode(mode).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> None:
-    """CSV without (or with) a header; text is written unchanged."""
-    (df.write.mode(mode).option("header", str(header).lower()).option("escape", '"')
+def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite",
+              null_value: str | None = None) -> None:
+    """CSV without (or with) a header; text is written unchanged.
+
+    With ``null_value`` nulls are written as that marker, so a reader
+    given the same marker tells null from empty text.
+    """
+    writer = df.write.mode(mode)
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
+    (writer.option("header", str(header).lower()).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
 
 def write_csv_partitioned(df: DataFrame, path: str, by: Sequence[str],
                           mode: str = "overwrite", within: Sequence[str] = (),
-                          header: bool = False) -> None:
+                          header: bool = False, null_value: str | None = None) -> None:
     """CSV partitioned by columns, written from balanced ranged slices."""
-    (ranged_for_write(df, by, within).write.mode(mode).partitionBy(*by)
-     .option("header", str(header).lower())
+    writer = ranged_for_write(df, by, within).write.mode(mode).partitionBy(*by)
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
+    (writer.option("header", str(header).lower())
      .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
