@@ -195,7 +195,7 @@ def rowwise_music_load(spark: SparkSession, log: DataFrame, songs: DataFrame, ro
         time_rows = new_time if prev_time is None else insert_if_absent(
             prev_time, new_time, "start_time", ["start_time"])
         time_path = commit_version(time_rows, root, "time_state", k)
-        looked = lookup_first_match(music.plays(part), catalog, music.MATCH_KEYS,
+        looked = lookup_first_match(music.plays(part, music.FACT_SOURCE), catalog, music.MATCH_KEYS,
                                     order=["song_id"], take=["song_id", "artist_id"])
         rows = looked.select(F.col("ts").alias("start_time"), F.col("userId").alias("user_id"),
                              "level", "song_id", "artist_id",

@@ -22,6 +22,8 @@ fact_plays_hashed   kept         one row each        whole seconds      md5
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,22 +39,30 @@ MATCH_KEYS = [("song", "title"), ("artist", "artist_name"), ("length", "duration
 
 
 # ---------------------------------------------------------------- plays
-def events(log: DataFrame) -> DataFrame:
+def events(log: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Log rows with exact repeats removed: one row per (sessionId, itemInSession).
 
-    Rows sharing the event key are copies, so keeping any one is exact.
+    Rows sharing the event key are exact copies, so a DISTINCT over the
+    event key and the ``cols`` a caller needs is exact.  It plans as a hash
+    aggregate with a partial, map-side step, and reads only those columns.
     """
-    return log.dropDuplicates(EVENT_KEY)
+    keep = list(EVENT_KEY) + [c for c in (cols or log.columns) if c not in EVENT_KEY]
+    return log.select(*keep).distinct()
 
 
-def plays(log: DataFrame) -> DataFrame:
+def plays(log: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Play events: page 'NextSong', one row per event."""
-    return events(log.where(F.col("page") == "NextSong"))
+    return events(log.where(F.col("page") == "NextSong"), cols)
 
 
-def user_plays(log: DataFrame) -> DataFrame:
+def user_plays(log: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Plays of logged-in users (non-empty userId)."""
-    return plays(log).where(F.col("userId") != "")
+    wanted = None if cols is None else list(dict.fromkeys(list(cols) + ["userId"]))
+    return plays(log, wanted).where(F.col("userId") != "")
+
+
+# Columns of a play that the songplays facts carry.
+FACT_SOURCE = ["ts", "userId", "level", "song", "artist", "length", "location", "userAgent"]
 
 
 # ---------------------------------------------------------------- catalog
@@ -131,7 +141,7 @@ def fact_plays(log: DataFrame, songs: DataFrame, with_hash: bool = False) -> Dat
     With ``with_hash`` a ``songplay_id`` (md5 of session and whole-second
     time) is put first, so reruns produce the same ids.
     """
-    matched = _match(plays(log), songs, "left")
+    matched = _match(plays(log, FACT_SOURCE), songs, "left")
     out = matched.select(*_fact_columns(matched, epoch_ms_to_ts("ts")))
     out = out.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
     if with_hash:
@@ -142,7 +152,7 @@ def fact_plays(log: DataFrame, songs: DataFrame, with_hash: bool = False) -> Dat
 
 def fact_plays_matched(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Matched plays only, whole-second start time, ids 0..n-1."""
-    matched = _match(plays(log), songs, "inner")
+    matched = _match(plays(log, FACT_SOURCE), songs, "inner")
     out = matched.select(*_fact_columns(matched, epoch_ms_to_second("ts")))
     return sequence_key(out, ["session_id", "item_in_session", "song_id"], start=0,
                         col_name="songplay_id")
@@ -151,7 +161,7 @@ def fact_plays_matched(log: DataFrame, songs: DataFrame) -> DataFrame:
 def fact_plays_lookup(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Exactly one row per play: the smallest matching song id, epoch-ms start, ids 1..n by time."""
     cat = catalog_matches(songs)
-    looked = lookup_first_match(plays(log), cat, MATCH_KEYS, order=["song_id"],
+    looked = lookup_first_match(plays(log, FACT_SOURCE), cat, MATCH_KEYS, order=["song_id"],
                                 take=["song_id", "artist_id"])
     out = looked.select(*_fact_columns(looked, F.col("ts")), "ts")
     out = out.select("*", F.col("session_id").alias("_s"), F.col("item_in_session").alias("_i"))
@@ -161,7 +171,7 @@ def fact_plays_lookup(log: DataFrame, songs: DataFrame) -> DataFrame:
 
 def fact_plays_hashed(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Every play, durations compared as whole numbers, whole-second time, md5 ids."""
-    matched = _match(plays(log), songs, "left", whole_seconds=True)
+    matched = _match(plays(log, FACT_SOURCE), songs, "left", whole_seconds=True)
     out = matched.select(*_fact_columns(matched, epoch_ms_to_second("ts")))
     return out.select(hash_key("session_id", "start_time").alias("songplay_id"), *out.columns)
 
