@@ -50,18 +50,16 @@ def check_unique(df: DataFrame, table: str, key: Sequence[str] | Column,
                  key_names: Sequence[str] | None = None, check: str = "unique") -> DataFrame:
     """Number of key values found on two or more distinct rows.
 
-    Exact repeated rows count once and null keys are ignored.  A key has
-    two distinct rows exactly when the smallest and greatest of its whole
-    rows differ, which a partial aggregate finds without a full-row
-    DISTINCT shuffle.
+    Exact repeated rows count once and null keys are ignored.  Distinct
+    rows are found by a hash DISTINCT (shuffled by whole-row hash, so a hot
+    key is spread out), then counted per key with a partial count.
     """
     keys = list(key) if not isinstance(key, Column) else [key.alias("_key")]
     names = key_names or [k if isinstance(k, str) else "_key" for k in keys]
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    keyed = df.select(*[F.col(k) if isinstance(k, str) else k for k in keys], row.alias("_row"))
-    keyed = keyed.where(reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names]))
-    spread = keyed.groupBy(*names).agg(F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
-    repeated = spread.where(F.col("_lo") != F.col("_hi"))
+    rows = df.select(*[F.col(k) if isinstance(k, str) else k for k in keys],
+                     *[F.col(f"`{c}`").alias(f"_r_{c}") for c in df.columns if c not in names])
+    rows = rows.where(reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])).distinct()
+    repeated = rows.groupBy(*names).count().where(F.col("count") > 1)
     return _report(repeated, table, check, F.count(F.lit(1)))
 
 
