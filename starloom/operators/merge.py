@@ -75,15 +75,17 @@ def build_keyed_table(df: DataFrame, columns: Sequence[str], partition_key: Sequ
                       partitions: int | None = None) -> DataFrame:
     """One row per full key (last write in ``order`` wins), laid out for key lookups.
 
-    Rows are range-partitioned on the partition key and sorted by the full
-    key within each partition, so a written table keeps its min/max
-    statistics tight and a lookup by key reads few row groups.
+    Rows are range-partitioned on the full key (partition key first) and
+    sorted by it within each task: each partition key's rows stay
+    contiguous, a written table keeps tight min/max statistics so a lookup
+    reads few row groups, and a partition key holding a large share of the
+    rows spans several tasks instead of one.
     """
     full_key = list(partition_key) + list(clustering_key)
     picked = dedupe_by_key(df.select(*columns, *[o for o in order if o not in columns]),
                            full_key, order, keep="last").select(*columns)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (picked.repartitionByRange(n, *[F.col(c) for c in partition_key])
+    return (picked.repartitionByRange(n, *[F.col(c) for c in full_key])
             .sortWithinPartitions(*full_key))
 
 

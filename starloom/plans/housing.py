@@ -232,6 +232,31 @@ def located_sales(raw: DataFrame, grid: DataFrame, districts: DataFrame,
     return s.join(g, on="postcode", how="inner")
 
 
+def located_sales_by_year(raw: DataFrame, grid: DataFrame, districts: DataFrame) -> DataFrame:
+    """Current sales counted per (postcode, year) and joined to the grid.
+
+    The sales are reduced to one row per postcode and year before the
+    join, so the join and every later area aggregate see a table bounded
+    by postcodes times years, whatever the number of sales or the skew of
+    any postcode.  Columns: postcode, year, sales, price_sum, priced,
+    district, country, eastings, northings.
+    """
+    s = current_sales(raw).where(F.col("transaction_unique_identifier").isNotNull()).select(
+        normalise_postcode("postcode").alias("postcode"),
+        F.year(parse_date("date_of_transfer")).alias("year"),
+        whole_number("price").alias("price"))
+    counted = s.groupBy("postcode", "year").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum(F.col("price").cast("bigint")).alias("price_sum"),
+        F.count("price").alias("priced"))
+    g = grid_rows(grid).select(
+        F.col("code").alias("postcode"), "admin_district_code",
+        decode_country("country_code").alias("country"),
+        F.when(is_whole_number("eastings"), F.col("eastings").cast("int")).alias("eastings"),
+        F.when(is_whole_number("northings"), F.col("northings").cast("int")).alias("northings"))
+    g = with_district(g, districts, "admin_district_code").drop("admin_district_code")
+    return counted.join(g, on="postcode", how="inner")
+
+
 def sales_star_view(raw: DataFrame, grid: DataFrame, districts: DataFrame) -> DataFrame:
     """One row per sale id with price, date, postcode, district, country and grid coordinates."""
     return located_sales(raw, grid, districts, per_id=True).select(
