@@ -215,3 +215,29 @@ def rowwise_music_load(spark: SparkSession, log: DataFrame, songs: DataFrame, ro
                             col_name="songplay_id").drop("_ts")
     load_dimension(numbered, root, "songplays")
     return spark.read.parquet(table_path(root, "songplays")).select(*FACT_COLUMNS)
+
+
+# ---------------------------------------------------------------- one entry for every variant
+MUSIC_LOADS = ("lake", "staged", "monthly", "batches")
+
+
+def build_music_star(spark: SparkSession, log: DataFrame, songs: DataFrame, root: str,
+                     variant: str = "lake", run_date: date | str | None = None) -> DataFrame:
+    """Build the music star with one of the load variants; return its songplays.
+
+    ``lake``: partitioned Parquet, every play kept; ``staged``: typed
+    staging and recreated tables, matched plays only; ``monthly``: one
+    month (``run_date``) replacing its own partition, gated; ``batches``:
+    batch-by-batch per-key rules.
+    """
+    if variant == "lake":
+        return lake_music_star(spark, log, songs, root)
+    if variant == "staged":
+        return staged_music_star(spark, log, songs, root)
+    if variant == "monthly":
+        if run_date is None:
+            raise ValueError("the monthly load needs a run_date")
+        return period_music_load(spark, log, songs, root, run_date)
+    if variant == "batches":
+        return rowwise_music_load(spark, log, songs, root)
+    raise ValueError(f"unknown variant {variant!r}; use one of {MUSIC_LOADS}")

@@ -94,3 +94,32 @@ def publish_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
     """
     out = df.coalesce(partitions) if partitions else df
     out.write.jdbc(url=url, table=table, mode=mode, properties=properties or {})
+
+
+def load_csv_into(spark: SparkSession, path: str, schema: StructType, root: str, name: str,
+                  header: bool = True, null_value: str | None = None, append: bool = True) -> DataFrame:
+    """Bulk-load CSV part files into a typed table, columns matched by header name.
+
+    Values that do not fit their declared type become null.  Returns the
+    loaded table.
+    """
+    from starloom.operators.relational import conform
+    reader = (spark.read.option("header", str(header).lower()).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    files = reader.csv(path)
+    load_dimension(conform(files, schema), root, name, append_only=append, schema=schema)
+    return read_table_at(spark, root, name, schema)
+
+
+def load_parquet_into(spark: SparkSession, sources: dict[str, str], schemas: dict[str, StructType],
+                      root: str, append: bool = True) -> dict[str, DataFrame]:
+    """Bulk-load Parquet folders into typed tables: ``{table: path}``, matched by column name."""
+    from starloom.operators.relational import conform
+    out = {}
+    for name, path in sources.items():
+        load_dimension(conform(spark.read.parquet(path), schemas[name]), root, name,
+                       append_only=append, schema=schemas[name])
+        out[name] = read_table_at(spark, root, name, schemas[name])
+    return out

@@ -115,3 +115,24 @@ def test_table_modes(spark, scratch_dir):
     p1 = commit_version(rows, scratch_dir, "v", 0)
     p2 = commit_version(rows, scratch_dir, "v", 0)
     assert p1 == p2 and spark.read.parquet(p1).count() == 1
+
+
+def test_sql_over_views_and_loads_by_name(spark, scratch_dir):
+    from starloom.sinks.tables import load_csv_into, load_parquet_into
+    from starloom.sources.sql import sql_over_views
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "id int, v string")
+    out = sql_over_views(spark, {"a_view": a}, "SELECT v FROM a_view WHERE id = 2").collect()
+    assert [r["v"] for r in out] == ["y"]
+    # Columns written in another order load by name, and bad numbers become null.
+    spark.createDataFrame([("9", "1"), ("q", "2")], "level string, user_id string") \
+        .write.option("header", "true").csv(f"{scratch_dir}/csv")
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+    schema = StructType([StructField("user_id", StringType()), StructField("level", IntegerType())])
+    loaded = sorted(tuple(r) for r in load_csv_into(spark, f"{scratch_dir}/csv", schema,
+                                                    scratch_dir, "t").collect())
+    assert loaded == [("1", 9), ("2", None)]
+    a.write.parquet(f"{scratch_dir}/pq")
+    got = load_parquet_into(spark, {"p": f"{scratch_dir}/pq"},
+                            {"p": StructType([StructField("v", StringType()), StructField("id", IntegerType())])},
+                            scratch_dir)
+    assert sorted(tuple(r) for r in got["p"].collect()) == [("x", 1), ("y", 2)]
