@@ -143,15 +143,21 @@ def sequence_key(df: DataFrame, order: Sequence[str], start: int = 1,
     task holds a balanced slice no matter how skewed any order prefix is;
     each row's position within its slice comes from a per-partition
     counter and the slices' starting numbers from their sizes (a table with
-    one row per partition).  The ranged rows are checkpointed first so
-    that counting and numbering see the same partitions.
+    one row per partition).  The ranged rows, with their counters, are
+    written once as Parquet under the shared work folder and read back, so
+    counting and numbering see the same slices even though range bounds
+    come from a sample.
     """
+    from starloom.session import new_run_dir
+
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *[_q(c) for c in order])
               .sortWithinPartitions(*[_q(c) for c in order])
               .withColumn("_seq_mono", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    path = new_run_dir(spark, "sequence")
+    ranged.write.parquet(path)
+    ranged = spark.read.parquet(path)
     ranged = (ranged.withColumn("_seq_part", F.shiftright(F.col("_seq_mono"), 33))
               .withColumn("_seq_pos", F.col("_seq_mono").bitwiseAND(F.lit((1 << 33) - 1))))
     sizes = ranged.groupBy("_seq_part").agg(F.count(F.lit(1)).alias("_seq_n"))

@@ -107,7 +107,8 @@ def users_from_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def period_music_load(spark: SparkSession, log: DataFrame, songs: DataFrame, root: str,
-                      run_date: date | str, gate: bool = True) -> DataFrame:
+                      run_date: date | str, gate: bool = True,
+                      refresh_dimensions: bool = True) -> DataFrame:
     """Load one month of log files: replace that month's songplays, refresh dimensions, gate.
 
     The month is chosen by the log file's folder, so a late event belongs
@@ -126,21 +127,32 @@ def period_music_load(spark: SparkSession, log: DataFrame, songs: DataFrame, roo
     overwrite_partitions(summary, root, "user_periods", ["period"], within=["user_id"])
     times = music.dim_time_from_fact(fact, convention="sun0").withColumn("period", F.lit(period))
     overwrite_partitions(times, root, "time_periods", ["period"], within=["start_time"])
+    if refresh_dimensions:
+        refresh_music_dimensions(spark, songs, root)
+    songplays = spark.read.parquet(table_path(root, "songplays"))
+    if gate:
+        gate_music_star(spark, root)
+    return songplays.where(F.col("period") == period).select(*FACT_COLUMNS)
+
+
+def refresh_music_dimensions(spark: SparkSession, songs: DataFrame, root: str) -> None:
+    """Reload songs and artists from the catalog and users from every month's summary."""
     load_dimension(music.dim_songs(songs), root, "songs", schema=SONGS)
     load_dimension(music.dim_artists(songs), root, "artists", schema=ARTISTS)
     users = users_from_summaries(spark.read.parquet(table_path(root, "user_periods")))
     load_dimension(users, root, "users", schema=USERS)
-    songplays = spark.read.parquet(table_path(root, "songplays"))
-    if gate:
-        star = {
-            "songplays": songplays,
-            "users": read_table_at(spark, root, "users"),
-            "songs": read_table_at(spark, root, "songs"),
-            "artists": read_table_at(spark, root, "artists"),
-            "time": spark.read.parquet(table_path(root, "time_periods")),
-        }
-        enforce(check_not_empty(star))
-    return songplays.where(F.col("period") == period).select(*FACT_COLUMNS)
+
+
+def gate_music_star(spark: SparkSession, root: str) -> None:
+    """Fail when any table of the monthly-loaded star is empty."""
+    star = {
+        "songplays": spark.read.parquet(table_path(root, "songplays")),
+        "users": read_table_at(spark, root, "users"),
+        "songs": read_table_at(spark, root, "songs"),
+        "artists": read_table_at(spark, root, "artists"),
+        "time": spark.read.parquet(table_path(root, "time_periods")),
+    }
+    enforce(check_not_empty(star))
 
 
 def log_periods(log: DataFrame, template: str = "log_data/{year:04d}/{month:02d}/") -> list[str]:
@@ -153,9 +165,18 @@ def log_periods(log: DataFrame, template: str = "log_data/{year:04d}/{month:02d}
 
 def backfill_play_months(spark: SparkSession, log: DataFrame, songs: DataFrame,
                          root: str) -> DataFrame:
-    """Run the monthly load for every month of the log, oldest first; return all songplays."""
+    """Run the monthly load for every month of the log, oldest first; return all songplays.
+
+    Each month replaces only its own songplays, user-summary and time
+    partitions; the dimensions are refreshed and the star gated once, after
+    the last month, since every month's refresh would rebuild the same
+    tables.
+    """
     for period in log_periods(log):
-        period_music_load(spark, log, songs, root, f"{period}-01")
+        period_music_load(spark, log, songs, root, f"{period}-01", gate=False,
+                          refresh_dimensions=False)
+    refresh_music_dimensions(spark, songs, root)
+    gate_music_star(spark, root)
     return spark.read.parquet(table_path(root, "songplays")).select(*FACT_COLUMNS)
 
 
