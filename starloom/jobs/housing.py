@@ -125,3 +125,8 @@ def housing_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return housing.housing_star(spark, _raw(spark, data_dir), _raw(spark, data_dir, "postcode_grid"),
                                 _raw(spark, data_dir, "district_codes"),
                                 new_run_dir(spark, "housing_star"))
+
+
+def avg_price_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country view of the price map: sales, mean price and position per country and year."""
+    return avg_price_by_area(spark, data_dir, area="country")
