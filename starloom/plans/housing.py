@@ -201,7 +201,7 @@ def postcode_latlon_grid(grid: DataFrame) -> DataFrame:
 
 
 def postcode_latlon_utm(grid: DataFrame) -> DataFrame:
-    """Latitude and longitude read as UTM zone 30 north (the original job's projection)."""
+    """Latitude and longitude with eastings and northings read as UTM zone 30 north."""
     from starloom.functions.geo import utm_to_latlon
     g = utm_to_latlon(grid.select("postcode", "eastings", "northings"))
     return g.select("postcode", "latitude", "longitude")
