@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.geo import national_grid_to_latlon
+from starloom.functions.geo import national_grid_to_latlon, utm_to_latlon
 from starloom.functions.text import (
     compose_address, decode_country, decode_new_build, decode_property_type, decode_tenure,
     is_whole_number, normalise_postcode, strip_braces, whole_number,
@@ -22,8 +22,11 @@ from starloom.functions.text import (
 from starloom.functions.time import parse_date
 from starloom.operators.joins import enrich_from_lookup
 from starloom.operators.merge import apply_changes
-from starloom.operators.relational import dedupe_by_key
-from starloom.schemas import PRICE_PAID_FIELDS
+from starloom.operators.quality import check_not_empty, enforce
+from starloom.operators.relational import conform, dedupe_by_key
+from starloom.schemas import DATE_DIM, POSTCODE, PRICE_PAID_FIELDS, PROPERTY, PROPERTY_TYPES, SALE
+from starloom.sinks.files import write_csv, write_csv_partitioned
+from starloom.sinks.tables import load_dimension, table_path
 
 SALE_FIELDS = [f for f in PRICE_PAID_FIELDS if f != "record_status"]
 
@@ -37,7 +40,9 @@ def one_per_id(sales: DataFrame, id_col: str = "transaction_unique_identifier")
     """One row per non-null transaction id.
 
     Should two different rows carry one id, the later transfer wins, ties
-    going to the greatest row, so the choice is deterministic.
+    going to the greatest row, so the choice is deterministic.  Exact
+    copies collapse in the same aggregate, so callers need no DISTINCT
+    first.
     """
     rows = sales.where(F.col(id_col).isNotNull())
     others = [c for c in rows.columns if c not in (id_col, "date_of_transfer")]
@@ -45,6 +50,11 @@ def one_per_id(sales: DataFrame, id_col: str = "transaction_unique_identifier")
                          keep="last")
 
 
+def current_sale_rows(raw: DataFrame) -> DataFrame:
+    """Rows with record status 'A', copies not yet removed (for per-key builders)."""
+    return raw.where(F.col("record_status") == "A").select(*PRICE_PAID_FIELDS)
+
+
 def standard_sales_only(raw: DataFrame) -> DataFrame:
     """Current sales at standard price (category A), all sixteen fields."""
     return current_sales(raw).where(F.col("ppd_category_type") == "A")
@@ -72,7 +82,7 @@ def dim_property(raw: DataFrame) -> DataFrame:
     The latest sale is the greatest (date, stripped id); the per-address
     maximum is a partial aggregate, so a much-sold address stays cheap.
     """
-    s = current_sales(raw).select(
+    s = current_sale_rows(raw).select(
         compose_address().alias("address"), parse_date("date_of_transfer").alias("date"),
         strip_braces("transaction_unique_identifier").alias("id"), *_decoded())
     s = s.where(F.col("address") != "")
@@ -102,7 +112,7 @@ def _sale_columns() -> list[Column]:
 
 def fact_sales(raw: DataFrame) -> DataFrame:
     """Sale fact: one row per id with integer price, date, postcode, address, year, month."""
-    s = one_per_id(current_sales(raw)).select(*_sale_columns())
+    s = one_per_id(current_sale_rows(raw)).select(*_sale_columns())
     s = s.where(F.col("id").isNotNull() & F.col("postcode").isNotNull())
     return s.select("id", "price", "date", "postcode", "address",
                     F.year("date").alias("year"), F.month("date").alias("month"))
@@ -135,7 +145,7 @@ def _with_property_id(df: DataFrame) -> DataFrame:
 
 def assign_property_ids(raw: DataFrame) -> DataFrame:
     """Every sale with its decoded type, flag and tenure and the number of that combination."""
-    s = one_per_id(current_sales(raw)).select(
+    s = one_per_id(current_sale_rows(raw)).select(
         strip_braces("transaction_unique_identifier").alias("id"), *_decoded())
     return _with_property_id(s).select("id", "property_type", "is_new", "duration", "property_id")
 
@@ -146,7 +156,7 @@ def star_sales(raw: DataFrame) -> DataFrame:
     Combinations are numbered over every sale with an id (as in
     ``assign_property_ids``); sales without a postcode are then dropped.
     """
-    s = one_per_id(current_sales(raw)).select(*_sale_columns(), *_decoded())
+    s = one_per_id(current_sale_rows(raw)).select(*_sale_columns(), *_decoded())
     return (_with_property_id(s).where(F.col("id").isNotNull() & F.col("postcode").isNotNull())
             .select("id", "price", "date", "property_id", "postcode", "address",
                     F.year("date").alias("year"), F.month("date").alias("month")))
@@ -202,7 +212,6 @@ def postcode_latlon_grid(grid: DataFrame) -> DataFrame:
 
 def postcode_latlon_utm(grid: DataFrame) -> DataFrame:
     """Latitude and longitude with eastings and northings read as UTM zone 30 north."""
-    from starloom.functions.geo import utm_to_latlon
     g = utm_to_latlon(grid.select("postcode", "eastings", "northings"))
     return g.select("postcode", "latitude", "longitude")
 
@@ -216,9 +225,7 @@ def located_sales(raw: DataFrame, grid: DataFrame, districts: DataFrame,
     postcode, district, country, eastings, northings (integers, null when
     blank).  ``per_id`` keeps one row per sale id.
     """
-    s = current_sales(raw)
-    if per_id:
-        s = one_per_id(s)
+    s = one_per_id(current_sale_rows(raw)) if per_id else current_sales(raw)
     s = s.where(F.col("transaction_unique_identifier").isNotNull()).select(
         strip_braces("transaction_unique_identifier").alias("id"),
         whole_number("price").alias("price"), parse_date("date_of_transfer").alias("date"),
@@ -266,7 +273,7 @@ def sales_star_view(raw: DataFrame, grid: DataFrame, districts: DataFrame) -> Da
 # ---------------------------------------------------------------- change files
 def base_sales(raw: DataFrame) -> DataFrame:
     """The sales table the change files apply to: one row per id, fifteen raw fields."""
-    return one_per_id(current_sales(raw)).select(*SALE_FIELDS)
+    return one_per_id(current_sale_rows(raw)).select(*SALE_FIELDS)
 
 
 def apply_month(sales: DataFrame, changes: DataFrame, file_month: str) -> DataFrame:
@@ -297,7 +304,7 @@ def replay_changes(sales: DataFrame, changes: DataFrame, months: Sequence[str])
 
 
 # ---------------------------------------------------------------- the housing star load
-def housing_star(spark, raw: DataFrame, grid: DataFrame, districts: DataFrame,
+def housing_star(spark: SparkSession, raw: DataFrame, grid: DataFrame, districts: DataFrame,
                  root: str) -> DataFrame:
     """Build, write, load and gate the house-sales star; return the loaded sale fact.
 
@@ -307,14 +314,8 @@ def housing_star(spark, raw: DataFrame, grid: DataFrame, districts: DataFrame,
     table by column name (never by position), and the run fails when any
     loaded table is empty.
     """
-    from starloom.operators.quality import check_not_empty, enforce
-    from starloom.operators.relational import conform
-    from starloom.schemas import DATE_DIM, POSTCODE, PROPERTY, PROPERTY_TYPES, SALE
-    from starloom.sinks.files import write_csv, write_csv_partitioned
-    from starloom.sinks.tables import load_dimension, table_path
-
     staged = f"{root}/files"
-    decoded = one_per_id(current_sales(raw)).select(*_sale_columns(), *_decoded())
+    decoded = one_per_id(current_sale_rows(raw)).select(*_sale_columns(), *_decoded())
     null = "\\N"
     write_csv_partitioned(star_sales(raw), f"{staged}/sale", ["year", "month"],
                           within=["id"], header=True, null_value=null)
