@@ -42,15 +42,16 @@ def lake_music_star(spark: SparkSession, log: DataFrame, songs: DataFrame, root:
     failing.  Users are each user's row at their latest play; songplays
     keep every play and carry md5 ids.
     """
+    replace = "overwrite"
     write_parquet_partitioned(music.dim_songs(songs), table_path(root, "songs"),
-                              ["year", "artist_id"], within=["song_id"])
-    write_parquet(music.dim_artists(songs), table_path(root, "artists"))
-    write_parquet(music.dim_users_latest(log), table_path(root, "users"))
+                              ["year", "artist_id"], mode=replace, within=["song_id"])
+    write_parquet(music.dim_artists(songs), table_path(root, "artists"), mode=replace)
+    write_parquet(music.dim_users_latest(log), table_path(root, "users"), mode=replace)
     write_parquet_partitioned(music.dim_time(log), table_path(root, "time"), ["year", "month"],
-                              within=["start_time"])
+                              mode=replace, within=["start_time"])
     fact = music.fact_plays(log, songs, with_hash=True)
     write_parquet_partitioned(fact, table_path(root, "songplays"), ["year", "month"],
-                              within=["start_time", "session_id", "item_in_session"])
+                              mode=replace, within=["start_time", "session_id", "item_in_session"])
     return spark.read.parquet(table_path(root, "songplays")).select(*FACT_COLUMNS, "year", "month")
 
 

@@ -5,6 +5,9 @@ followed by ``within`` columns (a row key), into an explicit number of
 tasks.  Each task then holds a balanced, contiguous slice: a large
 partition value is spread over several tasks instead of landing in one,
 a task writes into few folders, and every folder gets few files.
+
+Writers refuse to replace an existing path unless ``mode='overwrite'`` is
+asked for, so a wrong path never loses data silently.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Unpartitioned Parquet."""
     df.write.mode(mode).parquet(path)
 
@@ -29,19 +32,19 @@ def ranged_for_write(df: DataFrame, by: Sequence[str], within: Sequence[str] = (
 
 
 def write_parquet_partitioned(df: DataFrame, path: str, by: Sequence[str],
-                              mode: str = "overwrite", within: Sequence[str] = (),
+                              mode: str = "errorifexists", within: Sequence[str] = (),
                               tasks: int | None = None) -> None:
     """Parquet partitioned by columns, written from balanced ranged slices."""
     (ranged_for_write(df, by, within, tasks).write.mode(mode)
      .partitionBy(*by).parquet(path))
 
 
-def write_sorted_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_sorted_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Parquet written in the frame's existing partitioning and sort order."""
     df.write.mode(mode).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite",
+def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists",
               null_value: str | None = None) -> None:
     """CSV without (or with) a header; text is written unchanged.
 
@@ -57,7 +60,7 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
 
 
 def write_csv_partitioned(df: DataFrame, path: str, by: Sequence[str],
-                          mode: str = "overwrite", within: Sequence[str] = (),
+                          mode: str = "errorifexists", within: Sequence[str] = (),
                           header: bool = False, null_value: str | None = None) -> None:
     """CSV partitioned by columns, written from balanced ranged slices."""
     writer = ranged_for_write(df, by, within).write.mode(mode).partitionBy(*by)
@@ -68,7 +71,7 @@ def write_csv_partitioned(df: DataFrame, path: str, by: Sequence[str],
      .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
-def write_csv_quoted(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header and every field quoted; quotes inside are doubled."""
     (df.write.mode(mode).option("header", "true").option("quoteAll", "true")
      .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")

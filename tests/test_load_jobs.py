@@ -50,3 +50,13 @@ def test_rowwise_load_is_batch_order_independent(spark, sf0001):
     backward = loads.rowwise_music_load(spark, log, songs, new_run_dir(spark, "rw-back"),
                                         batches=list(reversed(months)))
     assert sorted(map(repr, forward.collect())) == sorted(map(repr, backward.collect()))
+
+
+def test_lake_load_rerun_replaces_output(spark, sf0001):
+    log = read_table(spark, sf0001, "play_log")
+    songs = read_table(spark, sf0001, "song_records")
+    root = new_run_dir(spark, "lake-rerun")
+    first = sorted(map(repr, loads.lake_music_star(spark, log, songs, root).collect()))
+    second = sorted(map(repr, loads.lake_music_star(spark, log, songs, root).collect()))
+    assert first == second and len(first) > 0
+    assert spark.read.parquet(f"{root}/songs").count() == spark.read.parquet(f"{root}/songs").distinct().count()
