@@ -12,6 +12,7 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starloom.functions.geo import national_grid_to_latlon, utm_to_latlon
@@ -167,11 +168,16 @@ def district_names(districts: DataFrame) -> DataFrame:
     """District code to name; a repeated code keeps its later row (the newer name).
 
     File order comes from the Parquet row index of each row, qualified by
-    the file name, so several files keep their own order.
+    the file name, so several files keep their own order.  A lookup that
+    was not read from files keeps the order its rows come in.
     """
-    return districts.select(
-        "district_code", "district_name",
-        F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    try:
+        return districts.select(
+            "district_code", "district_name",
+            F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return districts.select("district_code", "district_name", F.lit("").alias("_file"),
+                                F.monotonically_increasing_id().alias("_row"))
 
 
 def with_district(df: DataFrame, districts: DataFrame, code_col: str,
