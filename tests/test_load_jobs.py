@@ -60,3 +60,42 @@ def test_lake_load_rerun_replaces_output(spark, sf0001):
     second = sorted(map(repr, loads.lake_music_star(spark, log, songs, root).collect()))
     assert first == second and len(first) > 0
     assert spark.read.parquet(f"{root}/songs").count() == spark.read.parquet(f"{root}/songs").distinct().count()
+
+
+def test_lake_load_from_json_files(spark, scratch_dir):
+    """Catalog and log read from JSON file trees with declared schemas, then loaded."""
+    import json
+    import os
+
+    from starloom.schemas import PLAY_LOG, SONG_RECORDS
+    from starloom.sources.files import read_json_tree
+
+    def put(path, rows):
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("".join(json.dumps(r) + "\n" for r in rows))
+
+    # Made-up song files and a made-up day of activity for the test.
+    put(f"{scratch_dir}/song_data/A/B/TR1.json", [{"song_id": "SO1", "num_songs": 1, "title": "Hit",
+        "artist_id": "AR1", "artist_name": "Band", "artist_location": "", "artist_latitude": None,
+        "artist_longitude": None, "duration": 200.5, "year": 0}])
+    put(f"{scratch_dir}/song_data/A/C/TR2.json", [{"song_id": "SO2", "num_songs": 1, "title": "Other",
+        "artist_id": "AR1", "artist_name": "Band", "artist_location": "X", "artist_latitude": 1.0,
+        "artist_longitude": 2.0, "duration": 100.0, "year": 1999}])
+    put(f"{scratch_dir}/log_data/2018/11/2018-11-01-events.json", [
+        {"artist": "Band", "auth": "Logged In", "firstName": "Ann", "gender": "F", "itemInSession": 0,
+         "lastName": "Lee", "length": 200.5, "level": "free", "location": "T", "method": "PUT",
+         "page": "NextSong", "registration": 1.0, "sessionId": 9, "song": "Hit", "status": 200,
+         "ts": 1541106106796, "userAgent": "\"agent\"", "userId": "8"},
+        {"artist": None, "auth": "Logged In", "firstName": "Ann", "gender": "F", "itemInSession": 1,
+         "lastName": "Lee", "length": None, "level": "free", "location": "T", "method": "GET",
+         "page": "Home", "registration": 1.0, "sessionId": 9, "song": None, "status": 200,
+         "ts": 1541106107000, "userAgent": "\"agent\"", "userId": "8"}])
+    log_schema = PLAY_LOG.__class__([f for f in PLAY_LOG.fields if f.name != "source_file"])
+    log = read_json_tree(spark, scratch_dir, log_schema, with_file="source_file")
+    log = log.where(log["source_file"].startswith("log_data/"))
+    songs = read_json_tree(spark, f"{scratch_dir}/song_data", SONG_RECORDS)
+    out = loads.lake_music_star(spark, log, songs, f"{scratch_dir}/lake").collect()
+    assert [(r["song_id"], r["artist_id"], r["year"], r["month"]) for r in out] == [("SO1", "AR1", 2018, 11)]
+    assert spark.read.parquet(f"{scratch_dir}/lake/songs").count() == 2
+    assert spark.read.parquet(f"{scratch_dir}/lake/users").collect()[0]["first_name"] == "Ann"
