@@ -38,16 +38,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that write intermediate or output tables of their own put them
-    under this folder, never on a machine-local path.
+    under this folder, never on a machine-local path.  When the session
+    names none, a ``_starloom_work`` folder inside the session's warehouse
+    directory (where the cluster keeps its managed tables) is used and set
+    as the checkpoint folder.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not found:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            found = f"{warehouse}/_starloom_work"
+        spark.sparkContext.setCheckpointDir(found)
+        found = spark.sparkContext.getCheckpointDir() or found
     return found.rstrip("/")
 
 
