@@ -129,3 +129,15 @@ def housing_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def avg_price_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country view of the price map: sales, mean price and position per country and year."""
     return avg_price_by_area(spark, data_dir, area="country")
+
+
+def change_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per change-file month: lines by status, ids touched, unknown change targets."""
+    return housing_reports.change_file_summary(_raw(spark, data_dir),
+                                               _raw(spark, data_dir, "price_changes"))
+
+
+def postcode_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale year: how many sales find their postcode in the directory."""
+    return housing_reports.postcode_match_rate(_raw(spark, data_dir),
+                                               _raw(spark, data_dir, "postcode_grid"))
