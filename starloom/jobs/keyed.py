@@ -2,9 +2,10 @@
 
 The table builders return one row per full key; ``keyed_play_tables``
 writes the extract and the three tables under a fresh folder of the
-shared work folder and reports their sizes.  The lookup jobs build the
-table they need, write it clustered and sorted, and query the written
-copy, as a reader of that table would.
+shared work folder and reports their sizes.  The lookup jobs filter the
+table's plan by key: the filter is on grouping columns of the per-key
+dedupe, so Catalyst applies it before the shuffle and only the asked
+key's lines move.
 """
 
 from __future__ import annotations
@@ -43,12 +44,6 @@ def users_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.users_by_song(_csv(spark, data_dir))
 
 
-def _written(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
-    path = f"{new_run_dir(spark, name)}/{name}"
-    write_sorted_parquet(table, path)
-    return spark.read.parquet(path)
-
-
 def _first_row(df: DataFrame, cols: list[str]):
     """The smallest key among ``cols`` (one row reaches the driver)."""
     return (df.select(*cols).where(F.col(cols[0]).isNotNull())
@@ -67,8 +62,7 @@ def song_at_session_item(spark: SparkSession, data_dir: str, session_id: int | N
         if not first:
             return keyed.song_at_session_item(keyed.plays_by_session_item(csv), -1, -1)
         session_id, item_in_session = first[0]
-    table = _written(spark, keyed.plays_by_session_item(csv), "plays_by_session_item")
-    return keyed.song_at_session_item(table, session_id, item_in_session)
+    return keyed.song_at_session_item(keyed.plays_by_session_item(csv), session_id, item_in_session)
 
 
 def session_playlist(spark: SparkSession, data_dir: str, user_id: int | None = None,
@@ -83,8 +77,7 @@ def session_playlist(spark: SparkSession, data_dir: str, user_id: int | None = N
         if not first:
             return keyed.session_playlist(keyed.plays_by_user_session(csv), -1, -1)
         user_id, session_id = first[0]
-    table = _written(spark, keyed.plays_by_user_session(csv), "plays_by_user_session")
-    return keyed.session_playlist(table, user_id, session_id)
+    return keyed.session_playlist(keyed.plays_by_user_session(csv), user_id, session_id)
 
 
 def listeners_of_song(spark: SparkSession, data_dir: str, song: str | None = None) -> DataFrame:
@@ -98,8 +91,7 @@ def listeners_of_song(spark: SparkSession, data_dir: str, song: str | None = Non
         if not first:
             return keyed.listeners_of_song(keyed.users_by_song(csv), "")
         song = first[0][0]
-    table = _written(spark, keyed.users_by_song(csv), "users_by_song")
-    return keyed.listeners_of_song(table, song)
+    return keyed.listeners_of_song(keyed.users_by_song(csv), song)
 
 
 def keyed_play_tables(spark: SparkSession, data_dir: str) -> DataFrame:
