@@ -16,7 +16,7 @@ def spark():
     session = build_session(
         "starloom-tests", master="local[8]",
         conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": f"{scratch}/checkpoints",
-              "spark.driver.memory": "4g"})
+              "spark.sql.warehouse.dir": f"{scratch}/warehouse", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
