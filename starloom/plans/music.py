@@ -111,10 +111,15 @@ def duplicate_catalog_matches(songs: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- matching
-def _match(plays_df: DataFrame, songs: DataFrame, how: str,
-           whole_seconds: bool = False) -> DataFrame:
-    """Join plays to catalog match rows on song/artist/length (null never matches)."""
-    cat = catalog_matches(songs).select(
+def _match(plays_df: DataFrame, songs: DataFrame | None, how: str,
+           whole_seconds: bool = False, matches: DataFrame | None = None) -> DataFrame:
+    """Join plays to catalog match rows on song/artist/length (null never matches).
+
+    ``matches`` is a precomputed ``catalog_matches`` table (for example a
+    written copy reused by every micro-batch of a stream); without it the
+    match rows are derived from ``songs``.
+    """
+    cat = (matches if matches is not None else catalog_matches(songs)).select(
         F.col("title").alias("_m_title"), F.col("artist_name").alias("_m_artist"),
         F.col("duration").alias("_m_duration"), "song_id", "artist_id")
     if whole_seconds:
@@ -135,13 +140,14 @@ def _fact_columns(df: DataFrame, start_time: Column) -> list[Column]:
             F.col("userAgent").alias("user_agent")]
 
 
-def fact_plays(log: DataFrame, songs: DataFrame, with_hash: bool = False) -> DataFrame:
+def fact_plays(log: DataFrame, songs: DataFrame | None, with_hash: bool = False,
+               matches: DataFrame | None = None) -> DataFrame:
     """Every play, one row per matching song id; millisecond start time, year and month.
 
     With ``with_hash`` a ``songplay_id`` (md5 of session and whole-second
     time) is put first, so reruns produce the same ids.
     """
-    matched = _match(plays(log, FACT_SOURCE), songs, "left")
+    matched = _match(plays(log, FACT_SOURCE), songs, "left", matches=matches)
     out = matched.select(*_fact_columns(matched, epoch_ms_to_ts("ts")))
     out = out.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
     if with_hash:

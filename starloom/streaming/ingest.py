@@ -53,8 +53,13 @@ def ingest_log_files(spark: SparkSession, landing: str, songs: DataFrame, root:
     ``users_table`` merges the users dimension, so a late file cannot
     replace a newer level with an older one.
     """
+    # The catalog's match rows are written once and joined by every batch.
+    matches_path = f"{table_path(root, 'catalog_matches')}"
+    music.catalog_matches(songs).write.mode("overwrite").parquet(matches_path)
+    matches = spark.read.parquet(matches_path)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fact = music.fact_plays(batch, songs, with_hash=True)
+        fact = music.fact_plays(batch, None, with_hash=True, matches=matches)
         fact.write.mode("overwrite").parquet(f"{table_path(root, 'songplays')}/batch={batch_id}")
         summary = upsert_summary(batch)
         summary.write.mode("overwrite").parquet(
