@@ -111,7 +111,7 @@ def duplicate_catalog_matches(songs: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- matching
-def _match(plays_df: DataFrame, songs: DataFrame | None, how: str,
+def match_plays(plays_df: DataFrame, songs: DataFrame | None, how: str,
            whole_seconds: bool = False, matches: DataFrame | None = None) -> DataFrame:
     """Join plays to catalog match rows on song/artist/length (null never matches).
 
@@ -147,7 +147,7 @@ def fact_plays(log: DataFrame, songs: DataFrame | None, with_hash: bool = False,
     With ``with_hash`` a ``songplay_id`` (md5 of session and whole-second
     time) is put first, so reruns produce the same ids.
     """
-    matched = _match(plays(log, FACT_SOURCE), songs, "left", matches=matches)
+    matched = match_plays(plays(log, FACT_SOURCE), songs, "left", matches=matches)
     out = matched.select(*_fact_columns(matched, epoch_ms_to_ts("ts")))
     out = out.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
     if with_hash:
@@ -158,7 +158,7 @@ def fact_plays(log: DataFrame, songs: DataFrame | None, with_hash: bool = False,
 
 def fact_plays_matched(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Matched plays only, whole-second start time, ids 0..n-1."""
-    matched = _match(plays(log, FACT_SOURCE), songs, "inner")
+    matched = match_plays(plays(log, FACT_SOURCE), songs, "inner")
     out = matched.select(*_fact_columns(matched, epoch_ms_to_second("ts")))
     return sequence_key(out, ["session_id", "item_in_session", "song_id"], start=0,
                         col_name="songplay_id")
@@ -177,7 +177,7 @@ def fact_plays_lookup(log: DataFrame, songs: DataFrame) -> DataFrame:
 
 def fact_plays_hashed(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Every play, durations compared as whole numbers, whole-second time, md5 ids."""
-    matched = _match(plays(log, FACT_SOURCE), songs, "left", whole_seconds=True)
+    matched = match_plays(plays(log, FACT_SOURCE), songs, "left", whole_seconds=True)
     out = matched.select(*_fact_columns(matched, epoch_ms_to_second("ts")))
     return out.select(hash_key("session_id", "start_time").alias("songplay_id"), *out.columns)
 

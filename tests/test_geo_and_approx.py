@@ -1,14 +1,10 @@
 """Grid conversions against fixed control points; approximate reports against exact answers."""
 
-import math
-
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.functions.geo import NATIONAL_GRID, inverse_transverse_mercator, utm_to_latlon
 from starloom.functions.geo import national_grid_to_latlon
 from starloom.jobs import housing, music
-from starloom.plans import sql
 from tests.compare import duckdb_rows
 
 
