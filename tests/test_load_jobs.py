@@ -99,3 +99,15 @@ def test_lake_load_from_json_files(spark, scratch_dir):
     assert [(r["song_id"], r["artist_id"], r["year"], r["month"]) for r in out] == [("SO1", "AR1", 2018, 11)]
     assert spark.read.parquet(f"{scratch_dir}/lake/songs").count() == 2
     assert spark.read.parquet(f"{scratch_dir}/lake/users").collect()[0]["first_name"] == "Ann"
+
+
+def test_build_music_star_dispatches_variants(spark, sf0001):
+    log = read_table(spark, sf0001, "play_log")
+    songs = read_table(spark, sf0001, "song_records")
+    staged = loads.build_music_star(spark, log, songs, new_run_dir(spark, "x-staged"), "staged")
+    assert staged.count() == loads.staged_music_star(
+        spark, log, songs, new_run_dir(spark, "y-staged")).count()
+    with pytest.raises(ValueError):
+        loads.build_music_star(spark, log, songs, new_run_dir(spark, "x-bad"), "nightly")
+    with pytest.raises(ValueError):
+        loads.build_music_star(spark, log, songs, new_run_dir(spark, "x-month"), "monthly")
