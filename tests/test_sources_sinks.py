@@ -136,3 +136,10 @@ def test_sql_over_views_and_loads_by_name(spark, scratch_dir):
                             {"p": StructType([StructField("v", StringType()), StructField("id", IntegerType())])},
                             scratch_dir)
     assert sorted(tuple(r) for r in got["p"].collect()) == [("x", 1), ("y", 2)]
+
+
+def test_command_line_runner(spark, sf0001, scratch_dir):
+    from starloom.cli import main, registry
+    assert {"fact_plays", "housing_star", "keyed_play_tables", "check_unique_keys"} <= set(registry())
+    out = main(["dim_songs", sf0001, f"{scratch_dir}/songs"], spark=spark)
+    assert spark.read.parquet(out).count() > 0
