@@ -35,16 +35,20 @@ FACT_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "art
 
 
 # ---------------------------------------------------------------- lake load
-def lake_music_star(spark: SparkSession, log: DataFrame, songs: DataFrame, root: str) -> DataFrame:
+def lake_music_star(spark: SparkSession, log: DataFrame, songs: DataFrame, root: str,
+                    song_partitions: Sequence[str] = ("year", "artist_id")) -> DataFrame:
     """Write songs (by year, artist_id), artists, users, time and songplays (by year, month).
 
     Every write overwrites, so a rerun replaces the output instead of
     failing.  Users are each user's row at their latest play; songplays
-    keep every play and carry md5 ids.
+    keep every play and carry md5 ids.  Songs partitioned by artist make
+    one folder per artist and year; for catalogs with millions of artists
+    ``song_partitions=("year",)`` keeps the folder count small.
     """
     replace = "overwrite"
     write_parquet_partitioned(music.dim_songs(songs), table_path(root, "songs"),
-                              ["year", "artist_id"], mode=replace, within=["song_id"])
+                              list(song_partitions), mode=replace,
+                              within=["artist_id", "song_id"])
     write_parquet(music.dim_artists(songs), table_path(root, "artists"), mode=replace)
     write_parquet(music.dim_users_latest(log), table_path(root, "users"), mode=replace)
     write_parquet_partitioned(music.dim_time(log), table_path(root, "time"), ["year", "month"],
