@@ -12,6 +12,7 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -151,13 +152,18 @@ def assign_property_ids(raw: DataFrame) -> DataFrame:
     return _with_property_id(s).select("id", "property_type", "is_new", "duration", "property_id")
 
 
-def star_sales(raw: DataFrame) -> DataFrame:
+def decoded_sales(raw: DataFrame) -> DataFrame:
+    """One row per sale id with fact columns and decoded type, flag and tenure."""
+    return one_per_id(current_sale_rows(raw)).select(*_sale_columns(), *_decoded())
+
+
+def star_sales(raw: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """The sale fact of the housing star: fact columns plus property_id.
 
     Combinations are numbered over every sale with an id (as in
     ``assign_property_ids``); sales without a postcode are then dropped.
     """
-    s = one_per_id(current_sale_rows(raw)).select(*_sale_columns(), *_decoded())
+    s = decoded if decoded is not None else decoded_sales(raw)
     return (_with_property_id(s).where(F.col("id").isNotNull() & F.col("postcode").isNotNull())
             .select("id", "price", "date", "property_id", "postcode", "address",
                     F.year("date").alias("year"), F.month("date").alias("month")))
@@ -321,9 +327,11 @@ def housing_star(spark: SparkSession, raw: DataFrame, grid: DataFrame, districts
     loaded table is empty.
     """
     staged = f"{root}/files"
-    decoded = one_per_id(current_sale_rows(raw)).select(*_sale_columns(), *_decoded())
+    # The per-id cleaned sales feed both the fact and the property-type
+    # table, so they are computed once and kept for this job.
+    decoded = decoded_sales(raw).persist(StorageLevel.MEMORY_AND_DISK)
     null = "\\N"
-    write_csv_partitioned(star_sales(raw), f"{staged}/sale", ["year", "month"],
+    write_csv_partitioned(star_sales(raw, decoded), f"{staged}/sale", ["year", "month"],
                           within=["id"], header=True, null_value=null)
     outputs = {
         "property": (dim_property(raw), PROPERTY),
@@ -333,6 +341,7 @@ def housing_star(spark: SparkSession, raw: DataFrame, grid: DataFrame, districts
     }
     for name, (df, _) in outputs.items():
         write_csv(df, f"{staged}/{name}", header=True, null_value=null)
+    decoded.unpersist()
     specs = {"sale": SALE, **{name: schema for name, (_, schema) in outputs.items()}}
     warehouse = f"{root}/warehouse"
     for name, schema in specs.items():
