@@ -46,3 +46,9 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first rows of the song catalog in key order."""
     return checks.table_preview(read_table(spark, data_dir, "song_records"), n)
+
+
+def music_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songplays keys without a dimension row, per key."""
+    return checks.music_star_integrity(read_table(spark, data_dir, "play_log"),
+                                       read_table(spark, data_dir, "song_records"))

@@ -8,7 +8,7 @@ from tests.compare import assert_same_rows
 
 QUALITY_JOBS = [
     "check_not_empty", "check_not_null", "check_unique_keys", "check_orphan_keys",
-    "check_type_violations", "table_row_counts", "table_preview",
+    "check_type_violations", "table_row_counts", "table_preview", "music_star_integrity",
 ]
 
 
