@@ -19,7 +19,8 @@ from starloom.operators.quality import check_not_empty, enforce
 from starloom.operators.relational import sequence_key
 from starloom.plans import music
 from starloom.schemas import (
-    ARTISTS, SONGPLAYS_NUMBERED, SONGS, STAGED_LOG, STAGED_SONGS, TIME, USERS,
+    ARTISTS, SONGPLAYS, SONGPLAYS_EPOCH, SONGPLAYS_NUMBERED, SONGS, STAGED_LOG, STAGED_SONGS,
+    TIME, USERS,
 )
 from starloom.sinks.files import write_parquet, write_parquet_partitioned
 from starloom.sinks.tables import (
@@ -177,7 +178,10 @@ def backfill_play_months(spark: SparkSession, log: DataFrame, songs: DataFrame,
     the last month, since every month's refresh would rebuild the same
     tables.
     """
-    for period in log_periods(log):
+    periods = log_periods(log)
+    if not periods:
+        return spark.createDataFrame([], SONGPLAYS)
+    for period in periods:
         period_music_load(spark, log, songs, root, f"{period}-01", gate=False,
                           refresh_dimensions=False)
     refresh_music_dimensions(spark, songs, root)
@@ -210,7 +214,10 @@ def rowwise_music_load(spark: SparkSession, log: DataFrame, songs: DataFrame, ro
     load_dimension(music.dim_artists(songs), root, "artists", schema=ARTISTS)
     catalog = music.catalog_matches(songs)
     users_path = time_path = None
-    for k, prefix in enumerate(batches or file_batches(log, batch_by)):
+    batches = list(batches) if batches is not None else file_batches(log, batch_by)
+    if not batches:
+        return spark.createDataFrame([], SONGPLAYS_EPOCH)
+    for k, prefix in enumerate(batches):
         part = log.where(F.col("source_file").startswith(prefix))
         prev_users = spark.read.parquet(users_path) if users_path else None
         users = upsert_columns(prev_users, music.users_batch(part), "user_id", ["level"],

@@ -158,3 +158,11 @@ SONGPLAYS_NUMBERED = _struct([
     ("session_id", LongType()), ("item_in_session", IntegerType()),
     ("location", StringType()), ("user_agent", StringType()),
 ])
+
+# Songplays of the batch-by-batch load: start_time stays epoch milliseconds.
+SONGPLAYS_EPOCH = _struct([
+    ("songplay_id", LongType()), ("start_time", LongType()), ("user_id", StringType()),
+    ("level", StringType()), ("song_id", StringType()), ("artist_id", StringType()),
+    ("session_id", LongType()), ("item_in_session", IntegerType()),
+    ("location", StringType()), ("user_agent", StringType()),
+])

@@ -111,3 +111,15 @@ def test_build_music_star_dispatches_variants(spark, sf0001):
         loads.build_music_star(spark, log, songs, new_run_dir(spark, "x-bad"), "nightly")
     with pytest.raises(ValueError):
         loads.build_music_star(spark, log, songs, new_run_dir(spark, "x-month"), "monthly")
+
+
+def test_loads_on_an_empty_log(spark, sf0001):
+    log = read_table(spark, sf0001, "play_log").limit(0)
+    songs = read_table(spark, sf0001, "song_records")
+    empty_rowwise = loads.rowwise_music_load(spark, log, songs, new_run_dir(spark, "empty-rw"))
+    empty_backfill = loads.backfill_play_months(spark, log, songs, new_run_dir(spark, "empty-bf"))
+    assert empty_rowwise.count() == 0 and empty_backfill.count() == 0
+    assert empty_rowwise.columns == ["songplay_id", "start_time", "user_id", "level", "song_id",
+                                     "artist_id", "session_id", "item_in_session", "location",
+                                     "user_agent"]
+    assert dict(empty_rowwise.dtypes)["start_time"] == "bigint"
