@@ -12,17 +12,31 @@ newest emitted state per key).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    IntegerType, LongType, StructField, StructType, TimestampType,
+)
 
 from starloom.operators.merge import upsert_columns
 from starloom.operators.relational import dedupe_by_key
 from starloom.plans import music
 from starloom.plans.loads import users_from_summaries
-from starloom.schemas import PLAY_LOG
+from starloom.schemas import PLAY_LOG, SONGPLAYS, USERS
 from starloom.sinks.tables import table_path
 
 
+# Songplays as written by the ingest sink: the fact columns plus year and month.
+SONGPLAYS_PARTITIONED = StructType(SONGPLAYS.fields + [
+    StructField("year", IntegerType(), True), StructField("month", IntegerType(), True)])
+
+# Hourly totals read back from the event-time counts.
+HOURLY_PLAYS = StructType([
+    StructField("hour_start", TimestampType(), True), StructField("plays", LongType(), True),
+    StructField("listeners", LongType(), True), StructField("paid_plays", LongType(), True)])
+
+
 def log_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder's log files as a stream, read recursively with the log schema."""
     reader = (spark.readStream.schema(PLAY_LOG).option("recursiveFileLookup", "true")
@@ -74,15 +88,27 @@ def upsert_summary(log: DataFrame) -> DataFrame:
     return upsert_columns(None, music.users_batch(log), "user_id", ["level"], music.PLAY_ORDER)
 
 
+def _batches(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """Every batch folder of a sink table; empty with ``schema`` before the first batch."""
+    try:
+        return spark.read.parquet(table_path(root, name)).drop("batch")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def songplays_table(spark: SparkSession, root: str) -> DataFrame:
     """All songplays ingested so far (one row per play and match)."""
-    rows = spark.read.parquet(table_path(root, "songplays")).drop("batch")
+    rows = _batches(spark, root, "songplays", SONGPLAYS_PARTITIONED)
     return rows.dropDuplicates(["session_id", "item_in_session", "song_id"])
 
 
 def users_table(spark: SparkSession, root: str) -> DataFrame:
     """The users dimension merged from every batch's summary."""
-    return users_from_summaries(spark.read.parquet(table_path(root, "user_batches")).drop("batch"))
+    try:
+        summaries = spark.read.parquet(table_path(root, "user_batches")).drop("batch")
+    except AnalysisException:
+        return spark.createDataFrame([], USERS)
+    return users_from_summaries(summaries)
 
 
 # ---------------------------------------------------------------- stateful user upsert
@@ -114,7 +140,10 @@ def upsert_users_stream(spark: SparkSession, landing: str, root: str, checkpoint
 
 def current_users(spark: SparkSession, root: str) -> DataFrame:
     """Newest emitted row per user across the update batches."""
-    updates = spark.read.parquet(table_path(root, "user_updates"))
+    try:
+        updates = spark.read.parquet(table_path(root, "user_updates"))
+    except AnalysisException:
+        return spark.createDataFrame([], USERS)
     return dedupe_by_key(updates, "user_id", ["batch"], keep="last").drop("batch")
 
 
@@ -150,7 +179,10 @@ def plays_per_hour_stream(spark: SparkSession, landing: str, root: str, checkpoi
 
 def plays_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Hourly plays, distinct listeners and paid plays from the stream's sink."""
-    rows = spark.read.parquet(table_path(root, "hour_user"))
+    try:
+        rows = spark.read.parquet(table_path(root, "hour_user"))
+    except AnalysisException:
+        return spark.createDataFrame([], HOURLY_PLAYS)
     current = dedupe_by_key(rows, ["hour_start", "user_id"], ["batch"], keep="last")
     return (current.groupBy("hour_start")
             .agg(F.sum("plays").cast("bigint").alias("plays"),
