@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.tokens import pieces
-from starloom.llm.words import Memo, append_columns
+from starloom.llm.tokens import Pieces
+from starloom.llm.words import append_columns
 from starloom.session import new_run_dir
 
 QUEUES = 64
@@ -92,28 +92,18 @@ class Schedule:
                 at, place = at + size, place + size
 
 
-class _Codes(Memo):
-    """Ids of pre-tokens as little-endian bytes, two for each id where the vocabulary allows."""
-
-    def __init__(self, path: str):
-        known = pieces(path)
-        self.kind = "H" if known.tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        super().__init__(lambda word: array(self.kind, known.ids(word)).tobytes())
-
-    def end(self, end_id: int) -> bytes:
-        return array(self.kind, [end_id]).tobytes()
-
-
 @cache
-def _codes(path: str) -> _Codes:
-    """The codes of one file, kept for all tasks of a worker."""
-    return _Codes(path)
+def _codes(path: str) -> tuple[Pieces, str]:
+    """Ids as bytes, two for each id where the vocabulary allows; kept for all tasks of a worker."""
+    pieces = Pieces(path, lambda ids: array(kind, ids).tobytes())
+    kind = "H" if pieces.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+    return pieces, kind
 
 
 def _tokenize(docs: DataFrame, key: str, source: str, tokenizer: str, end_id: int) -> DataFrame:
     def start():
-        coded = _codes(tokenizer)
-        end = coded.end(end_id)
+        coded, kind = _codes(tokenizer)
+        end = array(kind, [end_id]).tobytes()
 
         def work(texts: list[bytes]) -> dict[str, list]:
             ids = [b"".join(map(coded.__getitem__, text.split())) + end for text in texts]
@@ -147,14 +137,14 @@ def pack(
     path = new_run_dir(spark, "packing")
     tokenized = _tokenize(docs, key, source, tokenizer, end_id).withColumn("row", F.monotonically_increasing_id())
     tokenized.write.option("compression", "zstd").parquet(path)
-    rows = spark.read.parquet(path)
+    rows = spark.read.parquet(path).withColumn("run", F.pmod(F.xxhash64("row"), F.lit(RUNS)))
 
     sums = rows.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     named = [r["source"] for r in sums.orderBy(F.desc("tokens"), "source").limit(QUEUES - 1).collect()]
     queue = F.lit(len(named))
     for number, name in enumerate(named):
         queue = F.when(F.col("source") == name, number).otherwise(queue)
-    narrow = rows.select("row", "tokens", queue.alias("queue"), F.pmod(F.xxhash64("row"), F.lit(RUNS)).alias("run"))
+    narrow = rows.select("row", "tokens", queue.alias("queue"), "run")
 
     # a row for each queue and run
     runs = narrow.groupBy("queue", "run").agg(F.sum("tokens").alias("n"))
@@ -170,7 +160,7 @@ def pack(
     starts = (
         narrow.withColumn("before", F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
         .join(F.broadcast(first), ["queue", "run"])
-        .select("row", "queue", (F.col("first") + F.col("before")).alias("at"))
+        .select("row", "run", "queue", (F.col("first") + F.col("before")).alias("at"))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,14 +168,16 @@ def pack(
         for batch in batches:
             index, out = [], [[] for _ in range(6)]
             for row, (line, at, ids, width, tokens) in enumerate(zip(*(c.to_pylist() for c in batch.columns[1:]))):
+                whole = np.frombuffer(ids, f"<u{width}").astype("<u4")
                 for start, size, place in plan.pieces(line, at, at + tokens):
-                    part = np.frombuffer(ids, f"<u{width}", size, start * width).astype("<u4")
+                    code = zlib.crc32(whole[start : start + size])
                     index.append(row)
-                    for held, value in zip(out, (start, size, zlib.crc32(part), tokens, place // length, place % length)):
+                    for held, value in zip(out, (start, size, code, tokens, place // length, place % length)):
                         held.append(value)
             columns = [batch.column(0).take(pa.array(index, pa.int64())), *(pa.array(c, pa.int64()) for c in out)]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     names = [key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = ", ".join([f"`{key}` {docs.schema[key].dataType.simpleString()}", *(f"`{name}` bigint" for name in names[1:])])
-    return rows.join(starts, "row").select("key", "queue", "at", "ids", "width", "tokens").mapInArrow(cut, schema)
+    # sorted by run, neighbours are cut in the same rounds, whichever their queue
+    return rows.join(starts, ["run", "row"]).select("key", "queue", "at", "ids", "width", "tokens").mapInArrow(cut, schema)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from collections.abc import Callable
 from functools import cache
 from operator import mul
+from typing import Any
 from unicodedata import is_normalized
 
 import numpy as np
@@ -22,6 +24,8 @@ from starloom.llm.words import Memo, append_columns
 
 SIGNS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
+MEMO_PIECES = 400_000
+
 
 def _byte_letters() -> dict[int, int]:
     """The character that byte-level vocabularies write for each byte: itself if visible, else one from U+0100 on."""
@@ -30,53 +34,54 @@ def _byte_letters() -> dict[int, int]:
     return {b: b for b in visible} | {b: 256 + i for i, b in enumerate(hidden)}
 
 
-class Pieces:
-    """Token ids of single pre-tokens by a tokenizers JSON file.
+class Pieces(Memo):
+    """What a tokenizers JSON file makes of single pre-tokens, without added special tokens.
 
-    The file's tokenizer must lower-case, drop white space and split letters
-    from signs, as word-level vocabularies do.  A plain word, with or without
-    signs after it, then goes to the vocabulary directly; anything else
-    (digits, apostrophes, marks, special strings) takes the whole way.
+    The value of a pre-token is ``encode`` of its ids, which must add up over
+    parts (a length, bytes).  The file's tokenizer must lower-case, drop white
+    space and split letters from signs, as word-level vocabularies do.  A
+    plain word, with or without signs after it, then goes to the vocabulary
+    directly; anything else (digits, apostrophes, marks, special strings)
+    takes the whole way.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, encode: Callable[[list[int]], Any] | None = None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
+        super().__init__(self._value, MEMO_PIECES)
         self.tokenizer = Tokenizer.from_file(path if os.path.exists(path) else SparkFiles.get(os.path.basename(path)))
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.encode = encode or list
         self.letters = _byte_letters()
-        self.parts = Memo(self._part)
+        self.split = self.tokenizer.model.tokenize
+        self.parts = Memo(self._part, MEMO_PIECES)
 
-    def _part(self, part: bytes) -> list[int]:
-        return [token.id for token in self.tokenizer.model.tokenize(part.decode("latin-1").translate(self.letters))]
+    def _part(self, part: bytes):
+        text = part.decode() if part.isascii() else part.decode("latin-1").translate(self.letters)
+        return self.encode([token.id for token in self.split(text)])
 
-    def ids(self, word: bytes) -> list[int]:
-        """Ids of a run of text without ASCII white space, without added special tokens."""
+    def _value(self, word: bytes):
         core = word.rstrip(SIGNS)
         plain = core.lower()
-        if plain.isalpha() or self._is_plain(plain, word):
-            found = self.parts[plain] if plain else []
-            return found + self.parts[word[len(core) :]] if len(core) < len(word) else found
-        return self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        if plain.isalpha() or (core and self._is_plain(plain)):
+            return self.parts[plain] + self.parts[word[len(core) :]] if len(core) < len(word) else self.parts[plain]
+        if not core:
+            return self.parts[word]
+        return self.encode(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
 
     @staticmethod
-    def _is_plain(core: bytes, word: bytes) -> bool:
-        """Whether lower-casing and normalisation leave the letters of ``core`` alone."""
+    def _is_plain(core: bytes) -> bool:
+        """Whether lower-casing and normalisation leave a word of letters alone."""
         text = core.decode("utf-8", "replace")
-        return not text or (text.isalpha() and text.lower() == text and is_normalized("NFC", text))
-
-
-@cache
-def pieces(path: str) -> Pieces:
-    """The pieces of one file, kept for all tasks of a worker."""
-    return Pieces(path)
+        return text.isalpha() and text.lower() == text and is_normalized("NFC", text)
 
 
 @cache
-def _counts(path: str) -> Memo:
-    return Memo(lambda word: len(pieces(path).ids(word)))
+def _lengths(path: str) -> Pieces:
+    """Piece counts, kept for all tasks of a worker."""
+    return Pieces(path, len)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, keep: list[str] | None = None) -> DataFrame:
@@ -89,7 +94,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, keep: list[
     """
 
     def start():
-        counted = _counts(tokenizer)
+        counted = _lengths(tokenizer)
 
         def work(texts: list[bytes]) -> dict[str, np.ndarray]:
             frequencies = [Counter(text.split()) for text in texts]
