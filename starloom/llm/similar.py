@@ -49,6 +49,11 @@ def _class(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
 
 
+def _parts(shingles: np.ndarray) -> bytes:
+    """How many of the shingles fall in each of ``GROUPS`` parts."""
+    return np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes()
+
+
 class Similar:
     """Near-duplicate groups of ``docs``: Jaccard similarity of at least ``percent`` over ``size``-word shingles."""
 
@@ -90,10 +95,10 @@ class Similar:
         """Every document's key, row, class, set size and the label of its group."""
         sets, lists = self._sets(), self._lists()
         members = lists.select("class").distinct()
-        self._keep_shingles(sets, members)
         labels, edges, every = members.withColumn("label", F.col("class")), None, False
         for step in range(STAR_ROUNDS + 1):
-            found = self._links(self._candidates(lists.join(labels, "class"), step, every), f"{self.path}/links{step}")
+            pairs = self._candidates(lists.join(labels, "class"), step, every)
+            found = self._links(self._plausible(pairs, f"{self.path}/pairs{step}"), sets, f"{self.path}/links{step}")
             edges, new = found if edges is None else edges.unionByName(found), found.count()
             if new:
                 joined = components(edges, f"{self.path}/components{step}")
@@ -122,29 +127,30 @@ class Similar:
         return np.ceil(found * min(1.0, 65535 / max(found.max(), 1))).astype(np.uint16)
 
     def _sets(self) -> DataFrame:
-        """Every document's class, set size and prefix; the prefix only where a task first meets the class."""
+        """Every document's class and set size; prefix and histogram only where a task first meets the class."""
         size, percent, counts = self.size, self.percent, self.counts
 
         def start():
             memo, met = hash_memo(), set()
 
             def work(texts: list[bytes]) -> dict[str, list]:
-                out: dict[str, list] = {"class": [], "n": [], "prefix": []}
+                out: dict[str, list] = {"class": [], "n": [], "prefix": [], "parts": []}
                 for text in texts:
                     shingles = _ordered(shingle_hashes(memo, text, size), counts.value)
                     name, n = _class(shingles), len(shingles)
-                    prefix = n - -(-n * percent // 100) + 1 if n and name not in met else 0
+                    new = n > 0 and name not in met
                     if len(met) >= KNOWN_CLASSES:
                         met.clear()
                     met.add(name)
                     out["class"].append(name)
                     out["n"].append(n)
-                    out["prefix"].append(shingles[:prefix].tobytes())
+                    out["prefix"].append(shingles[: n - -(-n * percent // 100) + 1].tobytes() if new else None)
+                    out["parts"].append(_parts(shingles) if new else None)
                 return out
 
             return work
 
-        found = append_columns(self.docs, start, "class bigint, n int, prefix binary", ["key", "row"])
+        found = append_columns(self.docs, start, "class bigint, n int, prefix binary, parts binary", ["key", "row"])
         found.write.parquet(f"{self.path}/sets")
         return self.spark.read.parquet(f"{self.path}/sets").select("key", "row", "class", "n")
 
@@ -185,34 +191,11 @@ class Similar:
                 yield pa.RecordBatch.from_arrays([pa.array(row) for row in last[0]], names=names)
 
         schema = "shingle bigint, class bigint, n int, place int"
-        prefixes = self.spark.read.parquet(f"{self.path}/sets").where("length(prefix) > 0").select("class", "n", "prefix")
+        prefixes = self.spark.read.parquet(f"{self.path}/sets").where("prefix is not null").select("class", "n", "prefix")
         rows = prefixes.mapInArrow(spread, schema).repartition("shingle").sortWithinPartitions("shingle")
         rows.mapInArrow(shared, schema).distinct().write.parquet(f"{self.path}/lists")
         return self.spark.read.parquet(f"{self.path}/lists")
 
-    def _keep_shingles(self, sets: DataFrame, members: DataFrame) -> None:
-        """Write the whole shingle set and its histogram for every class of ``members``."""
-        size, counts = self.size, self.counts
-
-        def start():
-            memo = hash_memo()
-
-            def work(texts: list[bytes]) -> dict[str, list]:
-                found = [_ordered(shingle_hashes(memo, text, size), counts.value) for text in texts]
-                parts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in found]
-                return {
-                    "class": [_class(s) for s in found],
-                    "shingles": [s.tobytes() for s in found],
-                    "parts": [p.astype(np.int32).tobytes() for p in parts],
-                }
-
-            return work
-
-        wanted = sets.join(members, "class", "left_semi").groupBy("class").agg(F.min("row").alias("row"))
-        texts = self.docs.join(wanted.select("row"), "row", "left_semi")
-        found = append_columns(texts, start, "class bigint, shingles binary, parts binary", [])
-        found.dropDuplicates(["class"]).write.parquet(f"{self.path}/shingles")
-
     def _candidates(self, listed: DataFrame, step: int, every: bool) -> DataFrame:
         """Unconnected pairs of a list that pass the length and position filters.
 
@@ -258,30 +241,61 @@ class Similar:
         rows = listed.select("shingle", "class", "n", "place", "label")
         return rows.repartition("shingle").sortWithinPartitions("shingle", *order).mapInArrow(pair, PAIR).distinct()
 
-    def _links(self, pairs: DataFrame, path: str) -> DataFrame:
-        """The pairs that are similar enough, each verified once."""
+    def _joined(self, pairs: DataFrame, known: DataFrame, column: str) -> DataFrame:
+        """``pairs`` with ``column`` of both sides."""
+        one, two = (known.select(F.col("class").alias(side), F.col(column).alias(f"of_{side}")) for side in "ab")
+        return pairs.join(one, "a").join(two, "b").select("a", "b", "of_a", "of_b")
+
+    def _matching(self, found: DataFrame, overlap) -> DataFrame:
+        """Pairs whose ``overlap`` reaches what the similarity asks of their sizes."""
         percent = self.percent
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                a, b, x_parts, y_parts, x_sets, y_sets = (batch.column(i) for i in range(6))
+                sides = zip(*(batch.column(i).to_pylist() for i in (2, 3)))
                 good = []
-                for i in range(len(batch)):
-                    x, y = (np.frombuffer(p[i].as_buffer(), np.int32) for p in (x_parts, y_parts))
-                    total = int(x.sum() + y.sum())
-                    needed = -(-percent * total // (100 + percent))
-                    # suffix filter: what the histograms differ in cannot be shared
-                    if int(np.minimum(x, y).sum()) >= needed:
-                        x, y = (np.frombuffer(s[i].as_buffer(), np.uint64) for s in (x_sets, y_sets))
-                        if len(np.intersect1d(x, y, assume_unique=True)) >= needed:
-                            good.append(i)
-                yield pa.RecordBatch.from_arrays([c.take(pa.array(good, pa.int64())) for c in (a, b)], names=["a", "b"])
-
-        known = self.spark.read.parquet(f"{self.path}/shingles")
-        one, two = (
-            known.select(F.col("class").alias(s), F.col("parts").alias(f"{s}_parts"), F.col("shingles").alias(f"{s}_set"))
-            for s in "ab"
+                for x, y in sides:
+                    shared, total = overlap(x, y)
+                    good.append((100 + percent) * shared >= percent * total)
+                yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+        return found.mapInArrow(verify, PAIR)
+
+    def _plausible(self, pairs: DataFrame, path: str) -> DataFrame:
+        """Suffix filter: what the histograms of two sets differ in cannot be shared."""
+
+        def overlap(x: bytes, y: bytes) -> tuple[int, int]:
+            one, two = np.frombuffer(x, np.int32), np.frombuffer(y, np.int32)
+            return int(np.minimum(one, two).sum()), int(one.sum() + two.sum())
+
+        known = self.spark.read.parquet(f"{self.path}/sets").where("parts is not null")
+        known = known.groupBy("class").agg(F.min("parts").alias("parts"))
+        self._matching(self._joined(pairs, known, "parts"), overlap).write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _links(self, pairs: DataFrame, sets: DataFrame, path: str) -> DataFrame:
+        """The pairs that are similar enough, each verified once on its whole sets."""
+        size, counts = self.size, self.counts
+
+        def overlap(x: bytes, y: bytes) -> tuple[int, int]:
+            one, two = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            return len(np.intersect1d(one, two, assume_unique=True)), len(one) + len(two)
+
+        def start():
+            memo = hash_memo()
+
+            def work(texts: list[bytes]) -> dict[str, list]:
+                found = [_ordered(shingle_hashes(memo, text, size), counts.value) for text in texts]
+                return {"class": [_class(s) for s in found], "shingles": [s.tobytes() for s in found]}
+
+            return work
+
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+        sets.join(asked, "class", "left_semi").groupBy("class").agg(F.min("row").alias("row")).select("row").write.parquet(
+            f"{path}-rows"
         )
-        found = pairs.join(one, "a").join(two, "b").select("a", "b", "a_parts", "b_parts", "a_set", "b_set")
-        found.mapInArrow(verify, PAIR).write.parquet(path)
+        texts = self.docs.join(self.spark.read.parquet(f"{path}-rows"), "row", "left_semi")
+        append_columns(texts, start, "class bigint, shingles binary", []).dropDuplicates(["class"]).write.parquet(f"{path}-sets")
+        known = self.spark.read.parquet(f"{path}-sets")
+        self._matching(self._joined(pairs, known, "shingles"), overlap).write.parquet(path)
         return self.spark.read.parquet(path)
