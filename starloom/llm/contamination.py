@@ -72,11 +72,11 @@ def search(postings: DataFrame, passages: Passages, path: str, slop: int = 0) ->
     often = postings.groupBy("term").agg(F.count(F.lit(1)).alias("often"))
     rare_first = Window.partitionBy("passage").orderBy(F.coalesce("often", F.lit(0)), "place")
     shifts = F.when(F.col("rank") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(-slop), F.lit(slop)))
-    passages.places.join(passages.terms, "word").join(often, "term", "left").withColumn(
-        "rank", F.row_number().over(rare_first)
+    passages.places.join(passages.terms, "word").join(often, "term", "left").withColumns(
+        {"rank": F.row_number().over(rare_first), "n": F.count(F.lit(1)).over(Window.partitionBy("passage"))}
     ).select(
         "passage", "term", "rank", F.expr("shiftleft(1L, place)").alias("bit"), F.col("place").alias("at"),
-        F.explode(shifts).alias("shift"), F.count(F.lit(1)).over(Window.partitionBy("passage")).alias("n"),
+        F.explode(shifts).alias("shift"), "n",
     ).coalesce(1).write.parquet(f"{path}/plan")
     plan = spark.read.parquet(f"{path}/plan")
     spot = ["row", "passage", "start"]
