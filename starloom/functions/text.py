@@ -47,9 +47,11 @@ def compose_address(street="street", paon="paon", saon="saon",
 def whole_number(c) -> Column:
     """Text to an integer, flooring a fractional number; null when not a number.
 
-    Going through double also accepts scientific notation such as '1.5E+3'.
+    Scientific notation such as '1.5E+3' is a number; 'NaN' and '1d' are not.
     """
-    return F.floor(F.btrim(as_col(c)).try_cast("double")).try_cast("int")
+    text = F.btrim(as_col(c))
+    plain = F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text)
+    return F.floor(plain.try_cast("double")).try_cast("int")
 
 
 def whole_long(c) -> Column:

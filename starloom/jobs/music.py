@@ -130,3 +130,8 @@ def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songplays widened with user, song, artist and time attributes."""
     return music_reports.plays_star_view(_log(spark, data_dir), _songs(spark, data_dir))
+
+
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new listeners who still play songs in later months."""
+    return music_reports.listener_retention(_log(spark, data_dir))

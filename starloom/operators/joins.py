@@ -1,11 +1,9 @@
 """Join helpers: exact multi-key matches, single-match lookups, code lookups
 and star widening.
 
-No join here forces a broadcast of a side whose size grows with the data.
-Adaptive execution picks a broadcast at run time from measured shuffle
-sizes, and splits skewed partitions of a sort-merge join.  Side files that
-are meant to be small go through ``bounded_broadcast``, which checks the
-row count before hinting and falls back to a shuffle join beyond it.
+No join here forces a broadcast.  Adaptive execution picks one at run time
+from measured shuffle sizes, and splits skewed partitions of a sort-merge
+join.
 """
 
 from __future__ import annotations
@@ -17,22 +15,6 @@ from pyspark.sql import functions as F
 
 from starloom.operators.relational import dedupe_by_key
 
-# Row bound under which a lookup side is broadcast by hint.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the frame has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for
-    the small side files it is meant for.  Beyond the bound the frame is
-    returned unhinted and the join shuffles.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def match_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
              how: str = "inner") -> DataFrame:
     """Equi-join on several (left column, right column) pairs; null never matches."""
@@ -61,18 +43,16 @@ def lookup_first_match(rows: DataFrame, catalog: DataFrame, on: Sequence[tuple[s
 
 
 def enrich_from_lookup(df: DataFrame, lookup: DataFrame, df_code: str, lookup_code: str,
-                       lookup_value: str, out_col: str, order: Sequence[str] | None = None,
-                       max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                       lookup_value: str, out_col: str, order: Sequence[str] | None = None) -> DataFrame:
     """Code to name from a lookup table; null on a miss.
 
     A code repeated in the lookup resolves to its last row in ``order``
-    (the newer name).  The deduplicated lookup is broadcast when its size
-    is within ``max_rows``.
+    (the newer name).
     """
     one = dedupe_by_key(lookup.select(lookup_code, lookup_value, *(order or [])),
                         lookup_code, order or [lookup_value], keep="last")
     one = one.select(F.col(lookup_code).alias("_code"), F.col(lookup_value).alias(out_col))
-    return (df.join(bounded_broadcast(one, max_rows), df[df_code] == F.col("_code"), "left")
+    return (df.join(one, df[df_code] == F.col("_code"), "left")
             .drop("_code"))
 
 

@@ -65,7 +65,11 @@ def conform(df: DataFrame, schema: StructType, on_error: str = "null") -> DataFr
         if target in ("int", "bigint", "smallint", "tinyint"):
             src = [f.dataType.simpleString() for f in df.schema.fields if f.name == field.name]
             if src and src[0] == "string":
-                c = F.btrim(c).try_cast("double")
+                text = F.btrim(c)
+                # plain digits directly: a double holds only 53 bits
+                number = F.when(~F.isnan(text.try_cast("double")), text.try_cast("double"))
+                c = F.coalesce(F.when(text.rlike(r"^[+-]?\d+$"), text).try_cast(field.dataType),
+                               number.try_cast(field.dataType))
         out.append(c.try_cast(field.dataType).alias(field.name))
     return df.select(*out)
 

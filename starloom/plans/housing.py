@@ -27,7 +27,7 @@ from starloom.operators.merge import apply_changes
 from starloom.operators.quality import check_not_empty, enforce
 from starloom.operators.relational import conform, dedupe_by_key
 from starloom.schemas import DATE_DIM, POSTCODE, PRICE_PAID_FIELDS, PROPERTY, PROPERTY_TYPES, SALE
-from starloom.sinks.files import write_csv, write_csv_partitioned
+from starloom.sinks.files import write_parquet, write_parquet_partitioned
 from starloom.sinks.tables import load_dimension, table_path
 
 SALE_FIELDS = [f for f in PRICE_PAID_FIELDS if f != "record_status"]
@@ -320,9 +320,9 @@ def housing_star(spark: SparkSession, raw: DataFrame, grid: DataFrame, districts
                  root: str) -> DataFrame:
     """Build, write, load and gate the house-sales star; return the loaded sale fact.
 
-    Sales are written as CSV partitioned by year and month, the property,
-    property-type, date and postcode dimensions as CSV, every file with a
-    header.  Each written table is then loaded into a typed warehouse
+    Sales are staged as Parquet partitioned by year and month, the property,
+    property-type, date and postcode dimensions as plain Parquet, which
+    keeps line breaks, quotes and nulls as they are.  Each staged table is then loaded into a typed warehouse
     table by column name (never by position), and the run fails when any
     loaded table is empty.
     """
@@ -330,9 +330,7 @@ def housing_star(spark: SparkSession, raw: DataFrame, grid: DataFrame, districts
     # The per-id cleaned sales feed both the fact and the property-type
     # table, so they are computed once and kept for this job.
     decoded = decoded_sales(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    null = "\\N"
-    write_csv_partitioned(star_sales(raw, decoded), f"{staged}/sale", ["year", "month"],
-                          within=["id"], header=True, null_value=null)
+    write_parquet_partitioned(star_sales(raw, decoded), f"{staged}/sale", ["year", "month"], within=["id"])
     outputs = {
         "property": (dim_property(raw), PROPERTY),
         "property_type": (property_types(decoded), PROPERTY_TYPES),
@@ -340,16 +338,12 @@ def housing_star(spark: SparkSession, raw: DataFrame, grid: DataFrame, districts
         "postcode": (dim_postcode(grid, districts), POSTCODE),
     }
     for name, (df, _) in outputs.items():
-        write_csv(df, f"{staged}/{name}", header=True, null_value=null)
+        write_parquet(df, f"{staged}/{name}")
     decoded.unpersist()
     specs = {"sale": SALE, **{name: schema for name, (_, schema) in outputs.items()}}
     warehouse = f"{root}/warehouse"
     for name, schema in specs.items():
-        files = (spark.read.option("header", "true").option("escape", '"')
-                 .option("nullValue", null)
-                 .option("ignoreLeadingWhiteSpace", "false")
-                 .option("ignoreTrailingWhiteSpace", "false").csv(f"{staged}/{name}"))
-        load_dimension(conform(files, schema), warehouse, name, schema=schema)
+        load_dimension(conform(spark.read.parquet(f"{staged}/{name}"), schema), warehouse, name, schema=schema)
     loaded = {name: spark.read.parquet(table_path(warehouse, name)) for name in specs}
     enforce(check_not_empty(loaded))
     return loaded["sale"].select(*SALE.fieldNames())

@@ -7,7 +7,9 @@ songplays it wrote, read back from storage.
 
 from __future__ import annotations
 
+import re
 from datetime import date
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from starloom.schemas import (
 )
 from starloom.sinks.files import write_parquet, write_parquet_partitioned
 from starloom.sinks.tables import (
-    append_rows, commit_version, load_dimension, overwrite_partitions, read_table_at,
+    append_rows, commit_version, load_dimension, read_table_at, replace_partition,
     reset_tables, table_path,
 )
 from starloom.sources.files import period_prefix, read_period
@@ -35,6 +37,18 @@ FACT_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "art
                 "session_id", "item_in_session", "location", "user_agent"]
 
 
+def song_rows(songs: DataFrame) -> DataFrame:
+    """Distinct song rows of the catalog; an id can have several."""
+    return songs.select(*SONGS.fieldNames()).distinct()
+
+
+def artist_rows(songs: DataFrame) -> DataFrame:
+    """Distinct artist rows of the catalog with an id; an id can have several."""
+    return songs.where(F.col("artist_id").isNotNull()).select(
+        "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
+        F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude")).distinct()
+
+
 # ---------------------------------------------------------------- lake load
 def lake_music_star(spark: SparkSession, log: DataFrame, songs: DataFrame, root: str,
                     song_partitions: Sequence[str] = ("year", "artist_id")) -> DataFrame:
@@ -47,10 +61,10 @@ def lake_music_star(spark: SparkSession, log: DataFrame, songs: DataFrame, root:
     ``song_partitions=("year",)`` keeps the folder count small.
     """
     replace = "overwrite"
-    write_parquet_partitioned(music.dim_songs(songs), table_path(root, "songs"),
+    write_parquet_partitioned(song_rows(songs), table_path(root, "songs"),
                               list(song_partitions), mode=replace,
                               within=["artist_id", "song_id"])
-    write_parquet(music.dim_artists(songs), table_path(root, "artists"), mode=replace)
+    write_parquet(artist_rows(songs), table_path(root, "artists"), mode=replace)
     write_parquet(music.dim_users_latest(log), table_path(root, "users"), mode=replace)
     write_parquet_partitioned(music.dim_time(log), table_path(root, "time"), ["year", "month"],
                               mode=replace, within=["start_time"])
@@ -82,13 +96,36 @@ def staged_music_star(spark: SparkSession, log: DataFrame, songs: DataFrame, roo
     append_rows(music.fact_plays_matched(raw_log, staged_songs), root, "songplays",
                 SONGPLAYS_NUMBERED)
     append_rows(music.dim_users_distinct(raw_log), root, "users", USERS)
-    append_rows(music.dim_songs(staged_songs).distinct(), root, "songs", SONGS)
-    append_rows(music.dim_artists(staged_songs), root, "artists", ARTISTS)
+    append_rows(song_rows(staged_songs), root, "songs", SONGS)
+    append_rows(artist_rows(staged_songs), root, "artists", ARTISTS)
     inserted = read_table_at(spark, root, "songplays", SONGPLAYS_NUMBERED)
     append_rows(music.dim_time_from_fact(inserted, convention="sun0"), root, "time", TIME)
     return read_table_at(spark, root, "songplays", SONGPLAYS_NUMBERED)
 
 
+# ---------------------------------------------------------------- checks of a written star
+def written_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per dimension table under ``root``: rows, distinct keys, smallest and greatest key as text."""
+    keys = {"songs": F.col("song_id"), "artists": F.col("artist_id"), "users": F.col("user_id"),
+            "time": F.date_format("start_time", "yyyy-MM-dd HH:mm:ss.SSS")}
+    parts = [read_table_at(spark, root, name).select(key.alias("key")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.countDistinct("key").alias("key_count"),
+        F.min("key").alias("first_key"), F.max("key").alias("last_key"))
+        .select(F.lit(name).alias("table_name"), "*") for name, key in keys.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def written_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of all dimension tables under ``root`` in one frame; columns a table lacks are null."""
+    specs = {"users": USERS, "songs": SONGS, "artists": ARTISTS, "time": TIME}
+    parts = [read_table_at(spark, root, name, schema).select(F.lit(name).alias("table_name"), "*")
+             for name, schema in specs.items()]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.select("table_name", *USERS.fieldNames(), "song_id", "title", "artist_id", "year", "duration",
+                       "name", "location", "latitude", "longitude", "start_time", "hour", "day", "week",
+                       "month", "weekday")
+
+
 # ---------------------------------------------------------------- period load
 def period_of(run_date: date | str) -> str:
     d = date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
@@ -119,34 +156,35 @@ def period_music_load(spark: SparkSession, log: DataFrame, songs: DataFrame, roo
 
     The month is chosen by the log file's folder, so a late event belongs
     to its file's month.  Songplays, the per-month user summaries and time
-    rows are stored partitioned by that month and each run overwrites
-    only its own partition, so rerunning a month, or loading months in
-    any order, leaves the same tables.  Songs and artists are truncated
+    rows are stored partitioned by that month and each run replaces only
+    its own partition, with nothing if the month has no files any more, so
+    rerunning a month, or loading months in any order, leaves the same
+    tables.  Songs and artists are truncated
     and reloaded.  The gate fails the run when any star table is empty.
     """
     period = period_of(run_date)
     month = read_period(log, run_date)
-    fact = music.fact_plays_hashed(month, songs).withColumn("period", F.lit(period))
-    overwrite_partitions(fact, root, "songplays", ["period"],
-                         within=["start_time", "session_id", "item_in_session"])
-    summary = _user_summary(month).withColumn("period", F.lit(period))
-    overwrite_partitions(summary, root, "user_periods", ["period"], within=["user_id"])
-    times = music.dim_time_from_fact(fact, convention="sun0").withColumn("period", F.lit(period))
-    overwrite_partitions(times, root, "time_periods", ["period"], within=["start_time"])
+    fact = replace_partition(music.fact_plays_hashed(month, songs), root, "songplays", "period", period)
+    replace_partition(_user_summary(month), root, "user_periods", "period", period)
+    replace_partition(music.dim_time_from_fact(fact, convention="sun0"), root, "time_periods", "period", period)
     if refresh_dimensions:
         refresh_music_dimensions(spark, songs, root)
-    songplays = spark.read.parquet(table_path(root, "songplays"))
     if gate:
         gate_music_star(spark, root)
-    return songplays.where(F.col("period") == period).select(*FACT_COLUMNS)
+    return fact.select(*FACT_COLUMNS)
 
 
 def refresh_music_dimensions(spark: SparkSession, songs: DataFrame, root: str) -> None:
-    """Reload songs and artists from the catalog and users from every month's summary."""
+    """Reload songs and artists from the catalog, users and time from every month's rows.
+
+    An instant that late files bring in a second month is one row of ``time``.
+    """
     load_dimension(music.dim_songs(songs), root, "songs", schema=SONGS)
     load_dimension(music.dim_artists(songs), root, "artists", schema=ARTISTS)
     users = users_from_summaries(spark.read.parquet(table_path(root, "user_periods")))
     load_dimension(users, root, "users", schema=USERS)
+    times = spark.read.parquet(table_path(root, "time_periods")).drop("period").distinct()
+    load_dimension(times, root, "time")
 
 
 def gate_music_star(spark: SparkSession, root: str) -> None:
@@ -156,17 +194,25 @@ def gate_music_star(spark: SparkSession, root: str) -> None:
         "users": read_table_at(spark, root, "users"),
         "songs": read_table_at(spark, root, "songs"),
         "artists": read_table_at(spark, root, "artists"),
-        "time": spark.read.parquet(table_path(root, "time_periods")),
+        "time": read_table_at(spark, root, "time"),
     }
     enforce(check_not_empty(star))
 
 
 def log_periods(log: DataFrame, template: str = "log_data/{year:04d}/{month:02d}/") -> list[str]:
-    """The distinct 'YYYY-MM' folders of the log files, oldest first (a few values)."""
-    months = (log.select(F.regexp_extract("source_file", r"^log_data/(\d{4})/(\d{2})/", 0)
-                         .alias("p")).where(F.col("p") != "").distinct().collect())
-    found = sorted(r["p"] for r in months)
-    return [f"{p.split('/')[1]}-{p.split('/')[2]}" for p in found]
+    """The distinct 'YYYY-MM' folders of the log files, oldest first (a few values).
+
+    Fails when rows lie outside the folders that ``template`` names, since
+    no monthly load would ever read them.
+    """
+    sample = template.format(year=1111, month=22)
+    pattern = "^" + re.escape(sample).replace("1111", r"(\d{4})").replace("22", r"(\d{2})")
+    year, month = (F.regexp_extract("source_file", pattern, i) for i in (1, 2))
+    found = log.groupBy(F.concat_ws("-", year, month).alias("p")).count().collect()
+    outside = sum(r["count"] for r in found if r["p"] in ("", "-"))
+    if outside:
+        raise ValueError(f"{outside} log rows are in no folder of the form {template}")
+    return sorted(r["p"] for r in found)
 
 
 def backfill_play_months(spark: SparkSession, log: DataFrame, songs: DataFrame,

@@ -34,9 +34,13 @@ def ranged_for_write(df: DataFrame, by: Sequence[str], within: Sequence[str] = (
 def write_parquet_partitioned(df: DataFrame, path: str, by: Sequence[str],
                               mode: str = "errorifexists", within: Sequence[str] = (),
                               tasks: int | None = None) -> None:
-    """Parquet partitioned by columns, written from balanced ranged slices."""
+    """Parquet partitioned by columns, written from balanced ranged slices.
+
+    Overwriting replaces the whole table, whatever the session's mode:
+    partitions absent from ``df`` go.
+    """
     (ranged_for_write(df, by, within, tasks).write.mode(mode)
-     .partitionBy(*by).parquet(path))
+     .option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path))
 
 
 def write_sorted_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -62,8 +66,9 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
 def write_csv_partitioned(df: DataFrame, path: str, by: Sequence[str],
                           mode: str = "errorifexists", within: Sequence[str] = (),
                           header: bool = False, null_value: str | None = None) -> None:
-    """CSV partitioned by columns, written from balanced ranged slices."""
-    writer = ranged_for_write(df, by, within).write.mode(mode).partitionBy(*by)
+    """CSV partitioned by columns, written from balanced ranged slices; overwriting replaces it whole."""
+    writer = (ranged_for_write(df, by, within).write.mode(mode)
+              .option("partitionOverwriteMode", "static").partitionBy(*by))
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
     (writer.option("header", str(header).lower())

@@ -74,6 +74,13 @@ def overwrite_partitions(df: DataFrame, root: str, name: str, by: Sequence[str],
      .parquet(table_path(root, name)))
 
 
+def replace_partition(df: DataFrame, root: str, name: str, column: str, value: str) -> DataFrame:
+    """Replace one partition of a table, also when ``df`` has no rows, and return it as written."""
+    path = f"{table_path(root, name)}/{column}={value}"
+    df.drop(column).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def commit_version(df: DataFrame, root: str, name: str, version: int | str) -> str:
     """Write the next version of a table to its own folder and return that path.
 
@@ -100,10 +107,11 @@ def load_csv_into(spark: SparkSession, path: str, schema: StructType, root: str,
                   header: bool = True, null_value: str | None = None, append: bool = True) -> DataFrame:
     """Bulk-load CSV part files into a typed table, columns matched by header name.
 
-    Values that do not fit their declared type become null.  Returns the
+    Values that do not fit their declared type become null.  Quoted fields
+    may hold line breaks, so every file is read by one task.  Returns the
     loaded table.
     """
-    reader = (spark.read.option("header", str(header).lower()).option("escape", '"')
+    reader = (spark.read.option("header", str(header).lower()).option("escape", '"').option("multiLine", "true")
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)

@@ -50,7 +50,7 @@ def read_csv_files(spark: SparkSession, path: str, schema: StructType,
     return (spark.read.schema(schema).option("header", "true").option("escape", '"')
             .option("multiLine", "true").option("emptyValue", "").option("nullValue", None)
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("recursiveFileLookup", "true").option("pathGlobFilter", glob).csv(path))
+            .option("recursiveFileLookup", "true").option("pathGlobFilter", glob).csv(path).na.fill(""))
 
 
 def read_csv_named(spark: SparkSession, path: str, names: Sequence[str],

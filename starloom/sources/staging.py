@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.operators.relational import conform
 
@@ -24,9 +24,15 @@ LOG_STAGING_PATHS = {
 
 
 def stage_json_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """JSON-lines files into staging columns matched by field name."""
-    return (spark.read.schema(schema).option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.json").json(path))
+    """JSON-lines files into staging columns matched by field name.
+
+    Fields are read as text and then cast, so ``"userId": "39"`` fills a
+    number column.
+    """
+    text = StructType([StructField(name, StringType()) for name in schema.fieldNames()])
+    lines = (spark.read.schema(text).option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.json").json(path))
+    return conform(lines, schema)
 
 
 def stage_json_by_paths(lines: DataFrame, paths: dict[str, str], schema: StructType,
