@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import housing, housing_reports
 from starloom.session import new_run_dir, use_utc
+from starloom.sinks.tables import switch_table
 from starloom.sources.files import read_table
 
 
@@ -67,9 +68,10 @@ def sales_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_sales_changes(spark: SparkSession, data_dir: str, file_month: str = "2024-01") -> DataFrame:
-    """The sales table after one month's change file."""
-    return housing.apply_month(housing.base_sales(_raw(spark, data_dir)),
-                               _raw(spark, data_dir, "price_changes"), file_month)
+    """Write the sales table after one month's change file, switch to it and return it."""
+    changed = housing.apply_month(housing.base_sales(_raw(spark, data_dir)),
+                                  _raw(spark, data_dir, "price_changes"), file_month)
+    return switch_table(changed, new_run_dir(spark, "monthly_sales_changes"), "sales", 1)
 
 
 def replay_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:

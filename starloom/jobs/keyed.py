@@ -94,10 +94,14 @@ def listeners_of_song(spark: SparkSession, data_dir: str, song: str | None = Non
     return keyed.listeners_of_song(keyed.users_by_song(csv), song)
 
 
-def keyed_play_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the extract (quoted CSV) and the three keyed tables; report their row counts."""
+def keyed_play_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the extract (quoted CSV) and the three keyed tables; report their row counts.
+
+    They go to ``root``, by default a fresh folder.  The functions of
+    ``starloom.plans.keyed`` answer the lookups from the written tables.
+    """
     csv = _csv(spark, data_dir)
-    root = new_run_dir(spark, "keyed_play_tables")
+    root = root or new_run_dir(spark, "keyed_play_tables")
     write_csv_quoted(keyed.typed_extract(csv), f"{root}/play_extract")
     built = {
         "plays_by_session_item": keyed.plays_by_session_item(csv),

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import checks
+from starloom.plans import checks, loads
 from starloom.schemas import RAW_TABLES
+from starloom.session import new_run_dir, use_utc
 from starloom.sources.files import read_table
 
 
@@ -49,6 +50,9 @@ def table_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def music_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Songplays keys without a dimension row, per key."""
-    return checks.music_star_integrity(read_table(spark, data_dir, "play_log"),
-                                       read_table(spark, data_dir, "song_records"))
+    """Write the lake star and report, per key, its songplays without a dimension row."""
+    use_utc(spark)
+    root = new_run_dir(spark, "music_star_integrity")
+    loads.lake_music_star(spark, read_table(spark, data_dir, "play_log"), read_table(spark, data_dir, "song_records"),
+                          root, song_partitions=("year",))
+    return loads.written_integrity(spark, root)

@@ -36,14 +36,18 @@ def check_not_empty(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()])
 
 
+def _count_failures(df: DataFrame, table: str, failures: dict[str, Column]) -> DataFrame:
+    """One row per named condition with the rows that meet it, all counted in one scan."""
+    counts = [F.struct(F.lit(name).alias("check_name"), F.count_if(cond).alias("violations"))
+              for name, cond in failures.items()]
+    return (df.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+            .select(F.lit(table).alias("table_name"), "check_name", "violations",
+                    (F.col("violations") == 0).alias("passed")))
+
+
 def check_not_null(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
-    """Null count of each required column, one aggregate pass over the table."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    return union_reports([
-        counts.select(F.lit(table).alias("table_name"), F.lit(f"not_null:{c}").alias("check_name"),
-                      F.col(c).cast("bigint").alias("violations"))
-        .withColumn("passed", F.col("violations") == 0)
-        for c in cols])
+    """Null count of each required column, in one scan of the table."""
+    return _count_failures(df, table, {f"not_null:{c}": F.col(c).isNull() for c in cols})
 
 
 def check_unique(df: DataFrame, table: str, key: Sequence[str] | Column,
@@ -80,14 +84,9 @@ def check_types(df: DataFrame, table: str, checks: dict[str, Column]) -> DataFra
     """Count values that fail each named condition; null and "" always pass.
 
     ``checks`` maps a check name to a boolean column that is true for a
-    violating value.  All checks of a table run in one aggregate.
+    violating value.  All checks of a table share one scan.
     """
-    counts = df.agg(*[F.count_if(cond).alias(f"_c{i}") for i, cond in enumerate(checks.values())])
-    return union_reports([
-        counts.select(F.lit(table).alias("table_name"), F.lit(name).alias("check_name"),
-                      F.col(f"_c{i}").cast("bigint").alias("violations"))
-        .withColumn("passed", F.col("violations") == 0)
-        for i, name in enumerate(checks)])
+    return _count_failures(df, table, checks)
 
 
 class QualityError(RuntimeError):

@@ -15,7 +15,6 @@ from starloom.operators.quality import (
     union_reports,
 )
 from starloom.operators.relational import preview, row_counts
-from starloom.plans import music
 
 # Required (never-null) columns of the raw tables.
 REQUIRED = {
@@ -103,19 +102,12 @@ def table_preview(df: DataFrame, n: int = 5, key=("song_id", "title", "artist_id
     return preview(df, n, list(key) + [c for c in df.columns if c not in key])
 
 
-def music_star_integrity(log: DataFrame, songs: DataFrame) -> DataFrame:
-    """Songplays whose song, artist or user has no row in its dimension.
+def music_star_integrity(fact: DataFrame, songs: DataFrame, artists: DataFrame, users: DataFrame) -> DataFrame:
+    """Songplays whose song, artist or user has no row in its dimension table.
 
-    Built over the lake variant of the star (every play, each exact
-    match): null keys of unmatched plays are allowed, any other key must
-    exist in the songs, artists or users dimension.
+    Null keys of unmatched plays are allowed; any other key must exist.
     """
-    fact = music.fact_plays(log, songs)
     return union_reports([
-        check_references(fact, "songplays", F.col("song_id"),
-                         music.dim_songs(songs).select("song_id"), "song_id"),
-        check_references(fact, "songplays", F.col("artist_id"),
-                         music.dim_artists(songs).select("artist_id"), "artist_id"),
-        check_references(fact, "songplays", F.col("user_id"),
-                         music.dim_users_latest(log).select("user_id"), "user_id"),
+        check_references(fact, "songplays", F.col(key), dimension.select(key), key)
+        for key, dimension in {"song_id": songs, "artist_id": artists, "user_id": users}.items()
     ])

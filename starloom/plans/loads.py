@@ -20,6 +20,7 @@ from starloom.operators.merge import insert_if_absent, upsert_columns
 from starloom.operators.quality import check_not_empty, enforce
 from starloom.operators.relational import sequence_key
 from starloom.plans import music
+from starloom.plans.checks import music_star_integrity
 from starloom.schemas import (
     ARTISTS, SONGPLAYS, SONGPLAYS_EPOCH, SONGPLAYS_NUMBERED, SONGS, STAGED_LOG, STAGED_SONGS,
     TIME, USERS,
@@ -115,6 +116,12 @@ def written_keys(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def written_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Songplays under ``root`` whose key has no row in the dimension tables beside them, per key."""
+    tables = [read_table_at(spark, root, name) for name in ("songplays", "songs", "artists", "users")]
+    return music_star_integrity(*tables)
+
+
 def written_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """The rows of all dimension tables under ``root`` in one frame; columns a table lacks are null."""
     specs = {"users": USERS, "songs": SONGS, "artists": ARTISTS, "time": TIME}

@@ -4,14 +4,16 @@ versioned commits and delivery over JDBC.
 Tables live as Parquet folders under a root folder (on shared storage).
 A Parquet folder cannot be updated in place, and overwriting a folder
 that the same plan reads fails, so merges are written as a new version
-folder and readers switch to it (``commit_version``).
+folder and readers switch to it (``switch_table``).
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.relational import conform
@@ -92,6 +94,27 @@ def commit_version(df: DataFrame, root: str, name: str, version: int | str) -> s
     return path
 
 
+def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The version of a table that ``switch_table`` last made current."""
+    switches = spark.read.parquet(f"{table_path(root, name)}_versions")
+    version = switches.agg(F.max_by("version", "number")).first()[0]
+    return spark.read.parquet(f"{table_path(root, name)}/v={version}")
+
+
+def switch_table(df: DataFrame, root: str, name: str, number: int) -> DataFrame:
+    """Write ``df`` as a new version of a table, then make it the current one and return it.
+
+    ``number`` must be above that of earlier switches.  The old version stays
+    readable, so ``df`` may be derived from it, and a run that stops before
+    the switch changes nothing for readers.
+    """
+    spark, version = df.sparkSession, f"{number}-{uuid.uuid4().hex[:12]}"
+    commit_version(df, root, name, version)
+    switch = spark.range(1).select(F.lit(number).cast("bigint").alias("number"), F.lit(version).alias("version"))
+    switch.write.mode("append").parquet(f"{table_path(root, name)}_versions")
+    return current_table(spark, root, name)
+
+
 def publish_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
                  properties: dict[str, str] | None = None,
                  partitions: int | None = None) -> None:

@@ -18,7 +18,7 @@ PLANNED = {
             "plays_star_view"],
     housing: ["clean_sales", "standard_sales_only", "dim_property", "dim_date", "fact_sales",
               "assign_property_ids", "dim_postcode", "postcode_latlon_grid", "postcode_latlon_utm",
-              "sales_star_view", "monthly_sales_changes", "avg_price_by_area",
+              "sales_star_view", "monthly_sales_changes", "replay_sales_changes", "avg_price_by_area",
               "price_change_by_area", "sales_volume_by_type_month", "new_build_share_by_district",
               "district_price_ranking", "repeat_sales", "approx_median_price_by_district"],
     keyed: ["play_extract", "plays_by_session_item", "plays_by_user_session", "users_by_song"],
@@ -43,6 +43,12 @@ def test_plan_is_native_and_has_no_cartesian(spark, sf0001, mod, name):
         assert bad not in plan, (name, bad)
 
 
+@pytest.mark.parametrize("name,tables", [("check_not_null", 4), ("check_type_violations", 3)])
+def test_checks_scan_each_table_once(spark, sf0001, name, tables):
+    plan = _plan(getattr(quality, name)(spark, sf0001))
+    assert plan.count("ReadSchema") == tables
+
+
 def test_fact_scan_is_pruned_and_filtered(spark, sf0001):
     plan = _plan(music.fact_plays(spark, sf0001))
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in plan

@@ -9,6 +9,7 @@ from starloom.jobs import music as music_jobs
 from starloom.operators.relational import conform
 from starloom.plans import housing, loads, sql
 from starloom.schemas import PRICE_PAID_FIELDS
+from starloom.sinks.tables import commit_version, current_table, switch_table
 from starloom.sources.files import read_table
 from tests.compare import assert_same_rows
 
@@ -51,6 +52,27 @@ def test_log_rows_outside_month_folders_raise(spark):
         loads.log_periods(log)
 
 
+def test_missing_dimension_rows_are_reported(spark, sf0001, scratch_dir):
+    log, songs = read_table(spark, sf0001, "play_log"), read_table(spark, sf0001, "song_records")
+    plays = loads.lake_music_star(spark, log, songs, scratch_dir, song_partitions=("year",))
+    lost = plays.where("user_id != ''").first().user_id
+    users = spark.read.parquet(f"{scratch_dir}/users").where(F.col("user_id") != lost).toPandas()
+    spark.createDataFrame(users, spark.read.parquet(f"{scratch_dir}/users").schema).write.mode("overwrite").parquet(
+        f"{scratch_dir}/users"
+    )
+    found = {r.check_name: r.violations for r in loads.written_integrity(spark, scratch_dir).collect()}
+    assert found == {"refs:song_id": 0, "refs:artist_id": 0, "refs:user_id": plays.where(F.col("user_id") == lost).count()}
+
+
+def test_readers_follow_the_last_switch(spark, scratch_dir):
+    first = switch_table(spark.range(3), scratch_dir, "sales", 1)
+    # the new version is derived from the current one
+    second = switch_table(first.where("id > 0"), scratch_dir, "sales", 2)
+    commit_version(spark.range(9), scratch_dir, "sales", "unfinished")
+    assert first.count() == 3
+    assert second.count() == current_table(spark, scratch_dir, "sales").count() == 2
+
+
 def test_housing_star_keeps_line_breaks(spark, sf0001, scratch_dir):
     raw = read_table(spark, sf0001, "price_paid")
     # made-up streets with signs that text formats treat specially
