@@ -27,10 +27,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that ten or more share.
 
-    A document made up mostly of such lines is one of many copies; it stays
-    whole for the next stage, which keeps one of them.
+    A document made up of such lines alone stays whole, so that the next stage
+    can keep one of each group of copies.
     """
-    cleaned = LineStore(spark, min_docs=10, least_chars=1).insert(docs).clean(docs, most_lost=0.5)
+    cleaned = LineStore(spark, min_docs=10, least_chars=1).insert(docs).clean(docs, spare_emptied=True)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

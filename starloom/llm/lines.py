@@ -182,14 +182,13 @@ class LineStore:
         self.counts, self.filters = table.where("n > 0").select("key", "n"), self.spark.read.parquet(f"{path}/filters")
         return self
 
-    def clean(self, docs: DataFrame, key: str = "doc_id", most_lost: float = 1.0) -> DataFrame:
+    def clean(self, docs: DataFrame, key: str = "doc_id", spare_emptied: bool = False) -> DataFrame:
         """Drop the stored documents' frequent lines from ``docs``; the other lines stay, joined by line breaks.
 
         Returns all columns with the new ``text`` plus ``n_lines`` (before)
-        and ``n_dropped``.  A document that would lose more than ``most_lost`` of
-        its bytes is a copy rather than a text with boilerplate, and keeps all
-        its lines.  A null or empty text is one empty line and comes
-        back empty.  Repeated rows are cleaned alike.
+        and ``n_dropped``.  With ``spare_emptied`` a document that would be left
+        without text keeps all its lines.  A null or empty text is one empty
+        line and comes back empty.  Repeated rows are cleaned alike.
         """
         least = self.least_chars
         # at most SHARDS filters of MOST_SLOTS slots
@@ -224,7 +223,7 @@ class LineStore:
                 for text, keys in zip(texts, frequent):
                     lines, gone = text.split(b"\n"), set(map(bytes, keys or ()))
                     kept = [line for line in lines if line_key(line, least) not in gone] if gone else lines
-                    if sum(map(len, lines)) - sum(map(len, kept)) > most_lost * len(text):
+                    if spare_emptied and not any(map(bytes.strip, kept)):
                         kept = lines
                     out["text"].append(b"\n".join(kept).decode("utf-8", "replace"))
                     out["n_lines"].append(len(lines))

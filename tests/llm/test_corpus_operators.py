@@ -160,6 +160,16 @@ def test_line_store_is_reversible(docs, none, rows, spark):
     assert store.clean(none).count() == 0
 
 
+def test_repeated_lines_leave_every_document_with_other_lines(spark):
+    """Made-up texts: a long shared passage above a short line of their own, and copies without one."""
+    passage = "a passage that many share\nand that goes on for a while"
+    texts = [f"{passage}\nown {i}" for i in range(12)] + [passage, f"{passage}\n \n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    cleaned = LineStore(spark, min_docs=10).insert(docs).clean(docs, spare_emptied=True)
+    found = {r.doc_id: r.text for r in cleaned.collect()}
+    assert found == {i: f"own {i}" if i < 12 else text for i, text in enumerate(texts)}
+
+
 def test_cuckoo_filter_inserts_and_deletes():
     keys = [random.Random(i).randbytes(16) for i in range(3000)]
     held = CuckooFilter.sized(2000)
