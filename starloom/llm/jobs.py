@@ -86,7 +86,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic; one fold in five of the labels is held out."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    sample = samples.labelled(docs, labels.where(~toxicity.held_out()), "toxic", SAMPLE)
+    sample = samples.labelled(docs, labels.where(~toxicity.held_out()), "toxic")
     scored = toxicity.score(docs, toxicity.fit(docs, sample), keep=["doc_id"])
     return scored.select(
         "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")

@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents for fitting."""
+"""Labelled documents for fitting, all of them or a bounded sample."""
 
 from __future__ import annotations
 
@@ -12,14 +12,14 @@ def in_fold(key: str, folds: int, fold: int):
 
 
 def labelled(
-    docs: DataFrame, labels: DataFrame, label: str, per_class: int, key: str = "doc_id", beside: tuple[str, ...] = ()
+    docs: DataFrame, labels: DataFrame, label: str, per_class: int | None = None, key: str = "doc_id", beside: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Documents with a 0/1 ``label``, at most ``per_class`` of each class, as columns
-    (key, text, ``beside``, label).
+    """Documents with a 0/1 ``label``, as columns (key, text, ``beside``, label); at
+    most ``per_class`` of each class if that is given.
 
     Rows are chosen by the hash of their key, so a rerun picks the same.  A
     key labelled twice takes its greatest label; null labels and keys are
-    left out.  The chosen keys number at most ``2 * per_class``, which bounds
+    left out.  The keys of a sample number at most ``2 * per_class``, which bounds
     the broadcast.
     """
     known = (
@@ -27,6 +27,8 @@ def labelled(
         .groupBy(key)
         .agg(F.max(label).cast("int").alias("label"))
     )
+    if per_class is None:
+        return docs.select(key, "text", *beside).join(known, key)
     chosen = None
     for value in (0, 1):
         one = known.where(F.col("label") == value).orderBy(F.xxhash64(key), key).limit(per_class)

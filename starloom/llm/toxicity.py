@@ -7,130 +7,158 @@ is rare in both classes therefore weighs the same in both, and where the
 classes differ by less than a fixed margin, as common words of one language
 or topic do, both take the shared estimate.  A document's score is the
 logistic of its mean log-likelihood difference per word.
+
+All counts are exact and kept in tables with one row per word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from starloom.llm import tables
 from starloom.llm.samples import in_fold
-from starloom.llm.words import Memo, append_columns, text_slices, word_hashes
+from starloom.llm.weights import HELD_KEYS, Weights, count_keys
+from starloom.llm.words import Memo, append_columns, combine, text_slices, word_hashes
+from starloom.session import new_run_dir
 
-WORDS = 1 << 19
 DISCOUNT = 1.0
 MARGIN = 1.6
 EDGE = b".,;:!?*$%&#|\"'()[]<>"
 
 
-def _bucket(word: bytes) -> int:
-    """Bucket of a word without the signs around it, in lower case."""
-    return xxhash.xxh64_intdigest(word.strip(EDGE).lower() or word) % WORDS
+def _plain_hash(word: bytes) -> int:
+    """Hash of a word without the signs around it, in lower case."""
+    return xxhash.xxh64_intdigest(word.strip(EDGE).lower() or word)
+
 
+def _reader() -> Callable[[bytes], np.ndarray]:
+    memo = Memo(_plain_hash)
+    return lambda text: word_hashes(memo, text.split())
 
-def _words(memo: Memo, text: bytes) -> np.ndarray:
-    return word_hashes(memo, text.split()).astype(np.int64)
+
+def _distinct_reader() -> Callable[[bytes], np.ndarray]:
+    words = _reader()
+    return lambda text: np.unique(words(text))
 
 
 @dataclass
 class Model:
-    """Backoff shared by both classes and each class's own document counts.
+    """Log-likelihood differences of single words (toxic minus ordinary), and what turns their mean into a score."""
 
-    ``seen`` and ``totals`` are those of ordinary (0) and toxic (1)
-    documents; ``scale`` and ``shift`` turn a difference into a score.
-    """
-
-    backoff: np.ndarray
-    seen: list[np.ndarray]
-    totals: list[float]
+    weights: Weights
     scale: float = 0.0
     shift: float = 0.0
 
-    def difference(self, words: np.ndarray, counted_in: int | None = None) -> float:
-        """Mean log-likelihood difference per word, toxic minus ordinary; 0 without words.
 
-        ``counted_in`` names the class whose counts include this document;
-        its share, one per word, is taken out first.
-        """
-        if not len(words):
-            return 0.0
-        shared = self.backoff[words]
-        ordinary, toxic = (
-            np.maximum(self.seen[c][words] - DISCOUNT - (c == counted_in), 0) / self.totals[c] + shared for c in (0, 1)
-        )
-        gap = np.log(toxic / ordinary)
-        return float(np.where(np.abs(gap) < MARGIN, 0, gap).mean(dtype=np.float64))
+def count_contexts(docs: DataFrame) -> DataFrame:
+    """For each word (key) how many different words come before it anywhere in ``docs``."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, held, size = _reader(), [], 0
+        for _, texts in text_slices(batches):
+            for text in texts:
+                held.append(words(text))
+                size += len(held[-1])
+            if size > HELD_KEYS:
+                yield from pairs(held)
+                held, size = [], 0
+        yield from pairs(held)
 
-def _count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each class that hold a word; repeats inside a document count once."""
-    memo, counts = Memo(_bucket), {f"seen{c}": np.zeros(WORDS, np.int64) for c in (0, 1)}
-    for part, texts in text_slices(batches):
-        for text, label in zip(texts, part.column(part.schema.get_field_index("label")).to_pylist()):
-            counts[f"seen{label}"][np.unique(_words(memo, text))] += 1
-    yield from tables.emit(counts)
+    def pairs(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(0, np.uint64)
+        before, after = (np.concatenate([none, *(words[part] for words in held)]) for part in (slice(-1), slice(1, None)))
+        first = np.unique(combine(before, after), return_index=True)[1]
+        for at in range(0, len(first), 1 << 16):
+            rows = first[at : at + (1 << 16)]
+            yield pa.record_batch({"key": after[rows].view(np.int64), "before": before[rows].view(np.int64)})
 
-
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word, a 64-bit linear counter of the different words before it."""
-    memo, held = Memo(_bucket), np.zeros(WORDS, np.int64)
-    for _, texts in text_slices(batches):
-        for text in texts:
-            words = _words(memo, text)
-            before = (words[:-1] * 0x9E3779B1 >> 13) % 64
-            np.bitwise_or.at(held, words[1:], np.left_shift(np.int64(1), before))
-    yield from tables.emit({"contexts": held})
+    found = docs.select("text").mapInArrow(run, "key bigint, before bigint").distinct()
+    return found.groupBy("key").agg(F.count(F.lit(1)).alias("contexts"))
 
 
 def fit(docs: DataFrame, sample: DataFrame) -> Model:
-    """Fit on ``sample`` (text, label) with preceding-word counts from all of ``docs``.
+    """Fit on ``sample`` (doc_id, text, label) with preceding-word counts from all of ``docs``.
 
     Scale and shift come from the sampled documents, each scored without its
     own counts.  Without labelled rows of both classes every score is 0.5.
     """
-    marks = tables.gather(
-        docs.select("text").mapInArrow(_count_contexts, tables.SCHEMA), {"contexts": WORDS}, np.bitwise_or
-    )["contexts"]
-    counts = tables.gather(
-        sample.select("text", "label").mapInArrow(_count_classes, tables.SCHEMA), {"seen0": WORDS, "seen1": WORDS}
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "toxicity")
+    count_contexts(docs).write.parquet(f"{path}/contexts")
+    # documents of each class that hold a word; repeats inside a document count once
+    seen = [
+        count_keys(sample.where(F.col("label") == c), _distinct_reader).select(
+            "key", *[(F.col("n") if c == k else F.lit(0)).cast("bigint").alias(f"seen{k}") for k in (0, 1)]
+        )
+        for c in (0, 1)
+    ]
+    seen[0].unionByName(seen[1]).groupBy("key").agg(F.sum("seen0").alias("seen0"), F.sum("seen1").alias("seen1")).write.parquet(
+        f"{path}/seen"
     )
-    unmarked = 64 - np.bitwise_count(marks.view(np.uint64)).astype(np.float64)
-    contexts = 64 * np.log(64 / np.maximum(unmarked, 0.5)) + 0.5
-    seen = [counts[f"seen{c}"] for c in (0, 1)]
-    totals = [float(max(table.sum(), 1)) for table in seen]
-    spared = sum(np.minimum(table, DISCOUNT).sum() for table in seen) / sum(totals)
-    backoff = spared * contexts / contexts.sum() + DISCOUNT / min(totals)
-    model = Model(backoff.astype(np.float32), [table.astype(np.float32) for table in seen], totals)
-    known = docs.sparkSession.sparkContext.broadcast(model)
-
-    def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = Memo(_bucket)
-        for part, texts in text_slices(batches):
-            labels = part.column(part.schema.get_field_index("label")).to_pylist()
-            gaps = [known.value.difference(_words(memo, text), label) for text, label in zip(texts, labels)]
-            yield pa.record_batch({"gap": pa.array(gaps, pa.float64()), "label": pa.array(labels, pa.int32())})
-
-    gaps = sample.select("text", "label").mapInArrow(left_out, "gap double, label int").toPandas()
-    model.scale, model.shift = _calibrate(gaps["gap"].to_numpy(), gaps["label"].to_numpy())
-    return model
-
-
-def _calibrate(gap: np.ndarray, label: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Scale and shift by Newton steps of a lightly penalised logistic regression."""
+    contexts, counts = spark.read.parquet(f"{path}/contexts"), spark.read.parquet(f"{path}/seen")
+    pairs = contexts.agg(F.sum("contexts")).first()[0] or 1
+    sums = counts.agg(F.sum("seen0"), F.sum("seen1"), F.count_if(F.col("seen0") > 0), F.count_if(F.col("seen1") > 0)).first()
+    totals = [float(max(n or 0, 1)) for n in sums[:2]]
+    spared = DISCOUNT * (sums[2] + sums[3]) / sum(totals)
+    shared = F.coalesce("contexts", F.lit(0)) * (spared / pairs) + DISCOUNT / min(totals)
+
+    def gap(counted_in: int | None = None) -> Column:
+        """The difference; ``counted_in`` names the class from which one document is taken out first."""
+        ordinary, toxic = (
+            F.greatest(F.col(f"seen{c}") - DISCOUNT - int(c == counted_in), F.lit(0.0)) / totals[c] + shared for c in (0, 1)
+        )
+        found = F.log(toxic / ordinary)
+        return F.when(F.abs(found) < MARGIN, 0.0).otherwise(found)
+
+    # a word within the discount in both classes makes no difference
+    known = counts.where((F.col("seen0") > DISCOUNT) | (F.col("seen1") > DISCOUNT)).join(contexts, "key", "left")
+    known.select(
+        "key", (F.col("seen0") + F.col("seen1")).alias("often"),
+        gap().alias("difference"), gap(0).alias("without0"), gap(1).alias("without1"),
+    ).write.parquet(f"{path}/words")
+    words = spark.read.parquet(f"{path}/words")
+    left_out = _differences(sample, Weights(words, ["without0", "without1"]), ["label"])
+    own = F.round(F.when(F.col("label") == 0, F.col("without0")).otherwise(F.col("without1")), 4)
+    gaps = left_out.groupBy("label", own.alias("gap")).count().toPandas()
+    scale, shift = _calibrate(*(gaps[name].to_numpy(np.float64) for name in ("gap", "label", "count")))
+    return Model(Weights(words, ["difference"]), scale, shift)
+
+
+def _differences(docs: DataFrame, weights: Weights, keep: list[str], key: str = "doc_id") -> DataFrame:
+    """Columns ``keep`` and the mean of each weight over a document's words; 0 without words."""
+    head, names = weights.head, weights.names
+
+    def start():
+        words = _reader()
+
+        def work(texts: list[bytes]) -> dict[str, list]:
+            found = [words(text) for text in texts]
+            sums = np.array([head.value.split(keys)[0] for keys in found]).reshape(len(texts), len(names))
+            return {"_n": [max(len(keys), 1) for keys in found]} | {name: sums[:, i] for i, name in enumerate(names)}
+
+        return work
+
+    schema = ", ".join(["_n bigint", *(f"{name} double" for name in names)])
+    measured = append_columns(docs.withColumn("_row", F.xxhash64(key, "text")), start, schema, [*keep, "_row"])
+    whole = weights.add_rare(measured, docs, _reader, key)
+    return whole.withColumns({name: F.col(name) / F.col("_n") for name in names}).drop("_n")
+
+
+def _calibrate(gap: np.ndarray, label: np.ndarray, often: np.ndarray, steps: int = 50) -> tuple[float, float]:
+    """Scale and shift by Newton steps of a lightly penalised logistic regression; each row counts ``often`` times."""
     if len(set(label.tolist())) < 2:
         return 0.0, 0.0
-    unit = float(gap.std()) or 1.0
+    unit = float(np.sqrt(np.cov(gap, fweights=often.astype(np.int64), ddof=0))) or 1.0
     inputs, weights = np.column_stack([gap / unit, np.ones(len(gap))]), np.zeros(2)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (p - label) + 0.01 * weights
-        weights -= np.linalg.solve((inputs * (p * (1 - p))[:, None]).T @ inputs + 0.01 * np.eye(2), slope)
+        slope = inputs.T @ (often * (p - label)) + 0.01 * weights
+        weights -= np.linalg.solve((inputs * (often * p * (1 - p))[:, None]).T @ inputs + 0.01 * np.eye(2), slope)
     return float(weights[0] / unit), float(weights[1])
 
 
@@ -140,21 +168,9 @@ def score(docs: DataFrame, model: Model, keep: list[str] | None = None) -> DataF
     Null and empty texts have a difference of 0 and take the score of that;
     repeated rows score alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def start():
-        memo, known = Memo(_bucket), shared.value
-
-        def work(texts: list[bytes]) -> dict[str, np.ndarray]:
-            found = np.array([known.difference(_words(memo, text)) for text in texts])
-            return {
-                "difference": found,
-                "score": 1 / (1 + np.exp(-np.clip(known.scale * found + known.shift, -30, 30))),
-            }
-
-        return work
-
-    return append_columns(docs, start, "difference double, score double", keep)
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in ("difference", "score")]
+    power = F.greatest(F.least(F.col("difference") * model.scale + model.shift, F.lit(30.0)), F.lit(-30.0))
+    return _differences(docs, model.weights, kept).withColumn("score", 1 / (1 + F.exp(-power)))
 
 
 def held_out(key: str = "doc_id"):

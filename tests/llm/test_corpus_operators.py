@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from starloom.llm import contamination, html, packing, quality, rules, shards, tokens, toxicity
 from starloom.llm.lines import CuckooFilter, LineStore
 from starloom.llm.similar import Similar
+from starloom.llm.weights import Weights
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, n_words string, label string, shard string"
@@ -182,6 +183,26 @@ def test_cuckoo_filter_inserts_and_deletes():
     assert not held.slots.any()
 
 
+def test_word_contexts_are_counted_exactly(spark):
+    """Made-up texts: one word after 2,000 different ones, each pair twice."""
+    texts = [f"left{i} after left{i} after" for i in range(2000)]
+    found = toxicity.count_contexts(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    assert sorted(r.contexts for r in found.collect()) == [1] * 2000 + [2000]
+
+
+def test_toxicity_is_the_same_with_any_number_of_broadcast_words(docs, rows):
+    docs = docs.selectExpr("doc_id", "concat(text, if(doc_id % 2 = 1, ' nitwit oaf', ' friend')) as text")
+    sample = docs.selectExpr("*", "cast(doc_id % 2 as int) as label")
+    model = toxicity.fit(docs, sample)
+    whole = sorted((r.doc_id, r.difference) for r in toxicity.score(docs, model).collect())
+    assert len(whole) == len(rows) and any(value for _, value in whole)
+    words = model.weights.table
+    for most in (0, 2):
+        model.weights = Weights(words, ["difference"], most)
+        parts = sorted((r.doc_id, r.difference) for r in toxicity.score(docs, model).collect())
+        assert np.allclose(parts, whole)
+
+
 def test_classifiers_learn_held_out_rows(spark):
     """Made-up texts: an insult word marks the toxic ones, signs after words the poor ones."""
     draw = random.Random(3)
