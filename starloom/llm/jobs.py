@@ -15,7 +15,6 @@ from starloom.llm import contamination, html, packing, quality, rules, samples,
 from starloom.llm.lines import LineStore
 from starloom.llm.similar import Similar
 
-SAMPLE = 20_000
 QUALITY_SAMPLE = 8_000
 
 
@@ -49,7 +48,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text measures of every document and whether it reads like the documents labelled good."""
     docs = _table(spark, data_dir, "documents")
-    trusted = samples.labelled(docs, _table(spark, data_dir, "labels"), "quality", SAMPLE).where("label = 1")
+    trusted = samples.labelled(docs, _table(spark, data_dir, "labels"), "quality").where("label = 1")
     return rules.apply_rules(docs, rules.fit_likeness(docs, trusted), keep=["doc_id"])
 
 

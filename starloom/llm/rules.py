@@ -1,29 +1,30 @@
 """Quality rules: plain text measures, then how much a text reads like trusted text.
 
-Every document gets the log-likelihood ratio of its hashed word unigrams and
-bigrams between two multinomials, one counted over trusted documents and one
-over the whole corpus, divided by the number of n-grams.  Texts below a fixed
-threshold are rejected, so the same text always gets the same verdict.
+Every document gets the log-likelihood ratio of its word unigrams and bigrams
+between two multinomials, one counted over trusted documents and one over the
+whole corpus, divided by the number of n-grams.  Texts below a fixed threshold
+are rejected, so the same text always gets the same verdict.  The counts are
+kept in a table with one row per n-gram.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starloom.llm import tables
-from starloom.llm.words import append_columns, combine, hash_memo, text_slices, windows, word_hashes
+from starloom.llm.weights import Weights, count_keys
+from starloom.llm.words import append_columns, combine, hash_memo, windows, word_hashes
+from starloom.session import new_run_dir
 
-BUCKETS = 1 << 18
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
 SCHEMA = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "likeness double, base_failed boolean, kept boolean"
+    "likeness double, base_failed boolean"
 )
 
 
@@ -37,32 +38,32 @@ class Limits:
 
 
 def _grams(hashes: np.ndarray) -> np.ndarray:
-    """Buckets of all word unigrams and bigrams."""
-    both = np.concatenate([hashes, combine(hashes[:-1], hashes[1:])])
-    return (both % np.uint64(BUCKETS)).astype(np.int64)
+    """Hashes of all word unigrams and bigrams."""
+    return np.concatenate([hashes, combine(hashes[:-1], hashes[1:])])
 
 
-def _count(docs: DataFrame, name: str) -> dict[str, np.ndarray]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, table = hash_memo(), np.zeros(BUCKETS, np.int64)
-        for _, texts in text_slices(batches):
-            found = [_grams(word_hashes(memo, text.split())) for text in texts]
-            table += np.bincount(np.concatenate(found), minlength=BUCKETS)
-        yield from tables.emit({name: table})
+def _reader() -> Callable[[bytes], np.ndarray]:
+    memo = hash_memo()
+    return lambda text: _grams(word_hashes(memo, text.split()))
 
-    return tables.gather(docs.select("text").mapInArrow(run, tables.SCHEMA), {name: BUCKETS})
 
+def fit_likeness(docs: DataFrame, trusted: DataFrame, prior: float = 1.0) -> Weights:
+    """Log ratio of trusted to corpus probability for every n-gram.
 
-def fit_likeness(docs: DataFrame, trusted: DataFrame, prior: float = 1.0) -> np.ndarray:
-    """Log ratio of trusted to corpus probability for every n-gram bucket.
-
-    ``docs`` is counted whole; ``trusted`` holds the target texts.  ``prior``
+    ``docs`` and ``trusted``, the target texts, are counted whole.  ``prior``
     is added to the observed and to the expected count, so n-grams too rare
-    to judge weigh nothing.  Without any text all ratios are 0.
+    to judge weigh little.  Without any text all ratios are 0.
     """
-    corpus, target = _count(docs, "corpus")["corpus"], _count(trusted, "target")["target"]
-    expected = corpus * (target.sum() / max(corpus.sum(), 1))
-    return np.log((target + prior) / (expected + prior)).astype(np.float32)
+    path, none = new_run_dir(docs.sparkSession, "likeness"), F.lit(0).cast("bigint")
+    corpus = count_keys(docs, _reader).select("key", F.col("n").alias("often"), none.alias("target"))
+    target = count_keys(trusted, _reader).select("key", none.alias("often"), F.col("n").alias("target"))
+    counts = corpus.unionByName(target).groupBy("key").agg(F.sum("often").alias("often"), F.sum("target").alias("target"))
+    counts.write.parquet(path)
+    counts = docs.sparkSession.read.parquet(path)
+    sums = counts.agg(F.sum("target"), F.sum("often")).first()
+    expected = F.col("often") * ((sums[0] or 0) / max(sums[1] or 0, 1))
+    ratio = F.log((F.col("target") + prior) / (expected + prior))
+    return Weights(counts.select("key", F.greatest("often", F.lit(1)).alias("often"), ratio.alias("likeness")), ["likeness"])
 
 
 def repeated_words(hashes: np.ndarray, size: int = REPEAT_WINDOW) -> int:
@@ -82,7 +83,7 @@ def repeated_words(hashes: np.ndarray, size: int = REPEAT_WINDOW) -> int:
 
 
 def apply_rules(
-    docs: DataFrame, ratios: np.ndarray, limits: Limits = Limits(), keep: list[str] | None = None
+    docs: DataFrame, ratios: Weights, limits: Limits = Limits(), keep: list[str] | None = None, key: str = "doc_id"
 ) -> DataFrame:
     """Measure and judge every document.
 
@@ -90,10 +91,10 @@ def apply_rules(
     have no words and fail the base rules; their likeness is 0.  Repeated
     rows are judged alike, row by row.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+    common = ratios.head
 
     def start():
-        memo, weight = hash_memo(), shared.value
+        memo, head = hash_memo(), common.value
 
         def work(texts: list[bytes]) -> dict[str, list]:
             out: dict[str, list] = {name.split()[0]: [] for name in SCHEMA.split(", ")}
@@ -102,7 +103,7 @@ def apply_rules(
                 hashes = word_hashes(memo, words)
                 lines = [line for line in text.split(b"\n") if line.strip()]
                 repeated = repeated_words(hashes)
-                likeness = float(weight[_grams(hashes)].mean(dtype=np.float64)) if words else 0.0
+                likeness = float(head.split(_grams(hashes))[0][0])
                 failed = (
                     len(words) < limits.least_words or 100 * repeated > limits.most_repeated_percent * len(words)
                 )
@@ -113,9 +114,15 @@ def apply_rules(
                 out["n_repeat_words"].append(repeated)
                 out["likeness"].append(likeness)
                 out["base_failed"].append(failed)
-                out["kept"].append(not failed and likeness >= limits.least_likeness)
             return out
 
         return work
 
-    return append_columns(docs, start, SCHEMA, keep)
+    added = {*(name.split()[0] for name in SCHEMA.split(", ")), "kept"}
+    columns = [c for c in (docs.columns if keep is None else keep) if c not in added]
+    measured = append_columns(docs.withColumn("_row", F.xxhash64(key, "text")), start, SCHEMA, [*columns, "_row"])
+    # n words have n unigrams and n - 1 bigrams
+    mean = F.col("likeness") / F.greatest(2 * F.col("n_words") - 1, F.lit(1))
+    return ratios.add_rare(measured, docs, _reader, key).withColumn("likeness", mean).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("likeness") >= limits.least_likeness)
+    )

@@ -83,8 +83,8 @@ class Weights:
         else:
             least = -1
         common = table.where(level >= least) if least is not None else table.limit(0)
-        found = common.select("key", *names).toPandas().sort_values("key")
-        head = Head(found["key"].to_numpy(np.int64).view(np.uint64), found[names].to_numpy(np.float64).T.copy())
+        found = common.select("key", *names).toArrow()
+        head = Head(found["key"].to_numpy().view(np.uint64), np.array([found[name].to_numpy() for name in names]))
         order = np.argsort(head.keys)
         self.head = table.sparkSession.sparkContext.broadcast(Head(head.keys[order], head.values[:, order]))
         self.rare = None if least == -1 else table.where(level < least) if least is not None else table

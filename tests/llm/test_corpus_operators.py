@@ -92,6 +92,23 @@ def test_rules_measure_words_lines_and_repeats(docs, none, rows):
     assert rules.apply_rules(none, rules.fit_likeness(none, none)).count() == 0
 
 
+def test_likeness_equals_exact_counts_of_all_word_pairs(docs, rows):
+    def grams(text):
+        words = (text or "").encode().split()
+        return [*words, *zip(words, words[1:])]
+
+    corpus = Counter(g for _, text, *_ in rows for g in grams(text))
+    target = Counter(g for key, text, *_ in rows if key < 20 for g in grams(text))
+    share = target.total() / corpus.total()
+    ratios = rules.fit_likeness(docs, docs.where("doc_id < 20"))
+    for ratios in (ratios, Weights(ratios.table, ratios.names, 50)):
+        found = rules.apply_rules(docs, ratios).collect()
+        assert len(found) == len(rows)
+        for row in found:
+            logs = [np.log((target[g] + 1) / (corpus[g] * share + 1)) for g in grams(row.text)]
+            assert np.isclose(row.likeness, np.mean(logs) if logs else 0)
+
+
 def test_contamination_finds_whole_passages_only(spark, none):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     docs = [(1, f"so {item.upper()}! and on"), (2, item.replace("zeta", "z")), (3, None), (4, "short one here"), (5, ""), (6, f"{item}. {item}")]
