@@ -22,7 +22,7 @@ from starloom.llm.words import append_columns
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>|<[a-zA-Z][^>]*>", re.S
 )
-NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+NAMES = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 # elements without content, elements whose content is not markup, and elements that start a new block
@@ -41,6 +41,8 @@ ASIDE_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 WHOLE = frozenset("html body main article".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ARTICLE_WORDS = frozenset("article entry post".split())
 LAYOUT = frozenset("with has no without wrap wrapper container layout".split())
 CLOSES = {"li": "li", "tr": "tr", "dt": "dd dt", "dd": "dd dt", "td": "td th", "th": "td th", "option": "option"}
 
@@ -50,7 +52,14 @@ def _beside_article(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in WHOLE or not attributes:
         return False
-    words = {w for value in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
+    # ids of headings and of an article's sections are made from their titles
+    ignored = {"id"} if tag in HEADINGS or (tag == "section" and in_article) else set()
+    if tag in HEADINGS and in_article:
+        ignored.add("class")
+    named = [value for name, value in NAMES.findall(attributes) if name.lower() not in ignored]
+    words = {w for value in named for w in re.split(r"[^a-z]+", value.lower())}
+    if in_article or words & ARTICLE_WORDS:
+        words.discard("header")
     return bool(words & ASIDE_WORDS and not words & LAYOUT) or bool(HIDDEN.search(attributes))
 
 
@@ -82,7 +91,11 @@ class _Page:
                 del open_nodes[-count:]
 
         def take(text: str) -> None:
-            if skipped or not text or text.isspace():
+            if skipped or not text:
+                return
+            if text.isspace():
+                # parts words of neighbouring inline elements
+                self.texts.append((open_nodes[-1][0], block, " "))
                 return
             node, size = open_nodes[-1][0], len(text.strip())
             self.texts.append((node, block, text))
@@ -99,6 +112,8 @@ class _Page:
                 if is_open[tag]:
                     close(next(i for i, (_, name) in enumerate(reversed(open_nodes), 1) if name == tag))
                 continue
+            if tag == "svg" and (found[3] or "").endswith("/"):
+                continue
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(source, at)
                 at = end.end() if end else len(source)

@@ -67,6 +67,17 @@ def test_page_text(spark):
         assert pages[row.page_id][1] in (None, row.text)
 
 
+def test_page_text_keeps_spaces_headings_and_what_follows_an_empty_drawing():
+    """A made-up page."""
+    body = "A long enough sentence about rivers and stones, so that it counts as text. " * 3
+    page = (
+        '<body><div class="header">Site</div><article><div class="post-header"><h1>Title</h1></div>'
+        f'<p><b>one</b> <i>two</i></p><svg class="x"/><p>{body}</p><h2 id="social-history">Social history</h2>'
+        f'<section id="related-work"><p>{body}</p></section><div class="share">Share this</div></article></body>'
+    )
+    assert html.main_text(page).split("\n\n") == ["Title", "one two", body.strip(), "Social history", body.strip()]
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(docs, none, rows):
     found = shards.assign_shards(docs, 4).collect()
     assert Counter(r.doc_id for r in found) == Counter(r[0] for r in rows)
