@@ -28,6 +28,7 @@ from starloom.llm.words import Memo, append_columns, combine, text_slices, word_
 from starloom.session import new_run_dir
 
 DISCOUNT = 1.0
+# smaller differences come from topic and chance, and drown the others when they count
 MARGIN = 1.6
 EDGE = b".,;:!?*$%&#|\"'()[]<>"
 
