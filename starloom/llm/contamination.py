@@ -45,7 +45,7 @@ class Passages:
         self.places = self.spark.read.parquet(f"{path}/places")
         # the empty word marks a document's end, so the index knows every document's length
         terms = self.places.select("word").union(self.spark.sql("SELECT ''")).distinct()
-        terms.withColumn("term", F.xxhash64("word")).coalesce(1).write.parquet(f"{path}/terms")
+        terms.withColumn("term", F.xxhash64("word")).write.parquet(f"{path}/terms")
         self.terms = self.spark.read.parquet(f"{path}/terms")
 
 
@@ -77,7 +77,7 @@ def search(postings: DataFrame, passages: Passages, path: str, slop: int = 0) ->
     ).select(
         "passage", "term", "rank", F.expr("shiftleft(1L, place)").alias("bit"), F.col("place").alias("at"),
         F.explode(shifts).alias("shift"), "n",
-    ).coalesce(1).write.parquet(f"{path}/plan")
+    ).write.parquet(f"{path}/plan")
     plan = spark.read.parquet(f"{path}/plan")
     spot = ["row", "passage", "start"]
 

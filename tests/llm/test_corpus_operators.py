@@ -133,6 +133,21 @@ def test_contamination_finds_whole_passages_only(spark, none):
     assert contamination.find_contamination(df, items.limit(0)).where("contaminated").count() == 0
 
 
+def test_search_plan_is_written_by_many_tasks(spark, scratch_dir):
+    items = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(30))) for i in range(40)], "item_id int, text string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        passages = contamination.Passages(items, f"{scratch_dir}/passages")
+        docs = items.withColumnRenamed("item_id", "doc_id")
+        postings = contamination.build_index(docs, passages.terms, f"{scratch_dir}/postings")
+        assert contamination.search(postings, passages, scratch_dir).count() == 40 * 21
+    finally:
+        spark.conf.set(setting, "true")
+    assert len(passages.terms.inputFiles()) > 1
+    assert len(spark.read.parquet(f"{scratch_dir}/plan").inputFiles()) > 1
+
+
 def test_proximity_search(spark, scratch_dir):
     df = spark.createDataFrame([(1, "red very big house"), (2, "red one two three four house")], "doc_id bigint, text string")
     passages = contamination.Passages(spark.createDataFrame([(1, "red big house")], "item_id int, text string"), f"{scratch_dir}/p")
