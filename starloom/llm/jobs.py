@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import contamination, html, packing, quality, rules, samples, shards, tokens, toxicity
+from starloom.llm import contamination, html, packing, phrases, quality, rules, samples, shards, tokens, toxicity
+from starloom.llm.copies import Copies
 from starloom.llm.lines import LineStore
+from starloom.llm.ranking import Index
 from starloom.llm.similar import Similar
 
 QUALITY_SAMPLE = 8_000
@@ -103,3 +105,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     scored = quality.score(docs, fit_quality(docs, _table(spark, data_dir, "labels")), keep=["doc_id"])
     return scored.select("doc_id", quality.held_out().alias("held_out"), "score", quality.verdict().alias("predicted"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words of every language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"), least=10, most=2000)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return Index(_table(spark, data_dir, "documents")).search(_table(spark, data_dir, "benchmark"), 50)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts of every document, and the one that stays."""
+    return Copies(_table(spark, data_dir, "documents")).groups()
