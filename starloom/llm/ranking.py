@@ -26,7 +26,7 @@ from starloom.session import new_run_dir
 
 # digits, letters and everything beyond ASCII make up terms; A-Z become a-z
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
-HELD_WORDS = 1 << 22
+HELD_WORDS = 1 << 20
 HELD_DOCS = 1 << 16
 HELD_WEIGHTS = 1 << 23
 HELD_SCORES = 1 << 21
