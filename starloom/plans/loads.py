@@ -1,5 +1,5 @@
 """Music star loads: the lake load, the staged load, the monthly (period)
-load and its backfill, and the batch-by-batch load with per-key rules.
+load and its backfill, and the file-by-file load with per-key rules.
 
 Every load writes under a root folder on shared storage and returns the
 songplays it wrote, read back from storage.
@@ -12,25 +12,25 @@ from datetime import date
 from functools import reduce
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup_first_match
-from starloom.operators.merge import insert_if_absent, upsert_columns
 from starloom.operators.quality import check_not_empty, enforce
 from starloom.operators.relational import sequence_key
 from starloom.plans import music
+from starloom.plans.file_loads import FileLoad
 from starloom.plans.checks import music_star_integrity
 from starloom.schemas import (
     ARTISTS, SONGPLAYS, SONGPLAYS_EPOCH, SONGPLAYS_NUMBERED, SONGS, STAGED_LOG, STAGED_SONGS,
-    TIME, USERS,
+    TIME, USER_LOADS, USERS,
 )
 from starloom.sinks.files import write_parquet, write_parquet_partitioned
 from starloom.sinks.tables import (
-    append_rows, commit_version, load_dimension, read_table_at, replace_partition,
+    append_rows, load_dimension, read_table_at, replace_partition,
     reset_tables, table_path,
 )
-from starloom.sources.files import period_prefix, read_period
+from starloom.sources.files import read_period
 from starloom.sources.staging import LOG_STAGING_PATHS, stage_by_paths
 from starloom.operators.relational import conform
 
@@ -139,21 +139,35 @@ def period_of(run_date: date | str) -> str:
     return f"{d.year:04d}-{d.month:02d}"
 
 
-def _user_summary(plays_df: DataFrame) -> DataFrame:
-    """Per user: first-seen names and gender and last-seen level with their order keys."""
-    return upsert_columns(None, music.users_batch(plays_df), "user_id", ["level"],
-                          music.PLAY_ORDER)
+def latest_users(rows: DataFrame) -> DataFrame:
+    """Each user's row at their latest play, with the columns that order plays; rows may be merged again."""
+    others = [c for c in USERS.fieldNames() if c != "user_id"]
+    latest = rows.groupBy("user_id").agg(F.max(F.struct(*music.PLAY_ORDER, *others)).alias("_r"))
+    return latest.select("user_id", "_r.*")
 
 
-def users_from_summaries(summaries: DataFrame) -> DataFrame:
-    """Merge per-period user summaries into the users dimension (order-independent)."""
-    first = F.struct(*[F.col(f"first_{o}") for o in music.PLAY_ORDER],
-                     "first_name", "last_name", "gender")
-    last = F.struct(*[F.col(f"last_{o}") for o in music.PLAY_ORDER], "level")
-    merged = summaries.groupBy("user_id").agg(F.min(first).alias("_f"), F.max(last).alias("_l"))
-    return merged.select("user_id", F.col("_f.first_name").alias("first_name"),
-                         F.col("_f.last_name").alias("last_name"),
-                         F.col("_f.gender").alias("gender"), F.col("_l.level").alias("level"))
+def users_by_load(spark: SparkSession, root: str) -> DataFrame:
+    """The users table after each monthly load under ``root``, told apart by load_month."""
+    try:
+        return spark.read.schema(USER_LOADS).parquet(table_path(root, "user_loads"))
+    except AnalysisException:  # nothing loaded yet
+        return spark.createDataFrame([], USER_LOADS)
+
+
+def refresh_period_users(spark: SparkSession, root: str, period: str) -> None:
+    """Bring the users tables of the loads of ``period`` and later months up to date.
+
+    The users after a load are those of the load before it merged with the
+    month's own, so no load reads an earlier month's log files.  A month
+    loaded again, or late, changes the tables of the months after it too.
+    """
+    known = sorted(row.load_month for row in users_by_load(spark, root).select("load_month").distinct().collect())
+    earlier = [p for p in known if p < period]
+    before = spark.read.parquet(f"{table_path(root, 'user_loads')}/load_month={earlier[-1]}") if earlier else None
+    for month in [period, *[p for p in known if p > period]]:
+        own = spark.read.parquet(f"{table_path(root, 'user_periods')}/period={month}")
+        merged = latest_users(own if before is None else before.unionByName(own))
+        before = replace_partition(merged, root, "user_loads", "load_month", month)
 
 
 def period_music_load(spark: SparkSession, log: DataFrame, songs: DataFrame, root: str,
@@ -172,8 +186,9 @@ def period_music_load(spark: SparkSession, log: DataFrame, songs: DataFrame, roo
     period = period_of(run_date)
     month = read_period(log, run_date)
     fact = replace_partition(music.fact_plays_hashed(month, songs), root, "songplays", "period", period)
-    replace_partition(_user_summary(month), root, "user_periods", "period", period)
+    replace_partition(latest_users(music.users_batch(month)), root, "user_periods", "period", period)
     replace_partition(music.dim_time_from_fact(fact, convention="sun0"), root, "time_periods", "period", period)
+    refresh_period_users(spark, root, period)
     if refresh_dimensions:
         refresh_music_dimensions(spark, songs, root)
     if gate:
@@ -188,7 +203,7 @@ def refresh_music_dimensions(spark: SparkSession, songs: DataFrame, root: str) -
     """
     load_dimension(music.dim_songs(songs), root, "songs", schema=SONGS)
     load_dimension(music.dim_artists(songs), root, "artists", schema=ARTISTS)
-    users = users_from_summaries(spark.read.parquet(table_path(root, "user_periods")))
+    users = latest_users(spark.read.parquet(table_path(root, "user_periods")))
     load_dimension(users, root, "users", schema=USERS)
     times = spark.read.parquet(table_path(root, "time_periods")).drop("period").distinct()
     load_dimension(times, root, "time")
@@ -242,69 +257,28 @@ def backfill_play_months(spark: SparkSession, log: DataFrame, songs: DataFrame,
     return spark.read.parquet(table_path(root, "songplays")).select(*FACT_COLUMNS)
 
 
-# ---------------------------------------------------------------- batch-by-batch load
-def file_batches(log: DataFrame, by: str = "month") -> list[str]:
-    """Batch prefixes of the log files: one per month folder, or one per file."""
-    if by == "month":
-        return [period_prefix(f"{p}-01") for p in log_periods(log)]
-    rows = log.select("source_file").where(F.col("source_file").isNotNull()).distinct().collect()
-    return sorted(r["source_file"] for r in rows)
-
+# ---------------------------------------------------------------- file-by-file load
+def rowwise_music_load(spark: SparkSession, log: DataFrame, songs: DataFrame, root: str) -> DataFrame:
+    """Load the log file by file with per-key rules, committing after each file; return the songplays.
 
-def rowwise_music_load(spark: SparkSession, log: DataFrame, songs: DataFrame, root: str,
-                       batch_by: str = "month", batches: Sequence[str] | None = None) -> DataFrame:
-    """Load log files batch by batch with per-key rules, committing after each batch.
-
-    Songs and artists are loaded first, first row per id winning.  Each
-    batch then upserts users (first-seen names and gender, latest level),
-    inserts absent time rows and stores its plays with one catalog lookup
-    each (smallest matching song id).  Every table version is written to
-    its own folder before it is used, so a failed batch can be rerun.
-    Play ids 1..n follow (ts, sessionId, itemInSession) over all plays,
-    which makes the result independent of batch order and of reruns.
+    Songs and artists take the first row per id, users keep names and gender
+    as first seen and take the latest level, and every play looks up the
+    smallest matching song id.  Files loaded under ``root`` before are not
+    read again.  Play ids 1..n follow (ts, sessionId, itemInSession) over all
+    plays, whatever the order in which their files came.
     """
-    load_dimension(music.dim_songs(songs), root, "songs", schema=SONGS)
-    load_dimension(music.dim_artists(songs), root, "artists", schema=ARTISTS)
-    catalog = music.catalog_matches(songs)
-    users_path = time_path = None
-    batches = list(batches) if batches is not None else file_batches(log, batch_by)
-    if not batches:
-        return spark.createDataFrame([], SONGPLAYS_EPOCH)
-    for k, prefix in enumerate(batches):
-        part = log.where(F.col("source_file").startswith(prefix))
-        prev_users = spark.read.parquet(users_path) if users_path else None
-        users = upsert_columns(prev_users, music.users_batch(part), "user_id", ["level"],
-                               music.PLAY_ORDER)
-        users_path = commit_version(users, root, "users_state", k)
-        prev_time = spark.read.parquet(time_path) if time_path else None
-        new_time = music.dim_time(part)
-        time_rows = new_time if prev_time is None else insert_if_absent(
-            prev_time, new_time, "start_time", ["start_time"])
-        time_path = commit_version(time_rows, root, "time_state", k)
-        looked = lookup_first_match(music.plays(part, music.FACT_SOURCE), catalog, music.MATCH_KEYS,
-                                    order=["song_id"], take=["song_id", "artist_id"])
-        rows = looked.select(F.col("ts").alias("start_time"), F.col("userId").alias("user_id"),
-                             "level", "song_id", "artist_id",
-                             F.col("sessionId").alias("session_id"),
-                             F.col("itemInSession").alias("item_in_session"), "location",
-                             F.col("userAgent").alias("user_agent"))
-        commit_version(rows, root, "play_batches", k)
-    if users_path:
-        users = spark.read.parquet(users_path).select(*USERS.fieldNames())
-        load_dimension(users, root, "users", schema=USERS)
-        load_dimension(spark.read.parquet(time_path), root, "time", schema=TIME)
-    batches_root = table_path(root, "play_batches")
-    plays_all = (spark.read.parquet(batches_root).drop("v")
-                 .dropDuplicates(["session_id", "item_in_session"]))
-    numbered = sequence_key(plays_all.withColumn("_ts", F.col("start_time")),
-                            ["_ts", "session_id", "item_in_session"], start=1,
-                            col_name="songplay_id").drop("_ts")
-    load_dimension(numbered, root, "songplays")
-    return spark.read.parquet(table_path(root, "songplays")).select(*FACT_COLUMNS)
+    load = FileLoad(spark, root)
+    load.load(log, songs)
+    load_dimension(load.users(), root, "users", schema=USERS)
+    load_dimension(load.time(), root, "time", schema=TIME)
+    numbered = sequence_key(load.songplays().withColumn("_ts", F.col("start_time")),
+                            ["_ts", "session_id", "item_in_session"], start=1, col_name="songplay_id")
+    load_dimension(numbered, root, "songplays", schema=SONGPLAYS_EPOCH)
+    return read_table_at(spark, root, "songplays", SONGPLAYS_EPOCH)
 
 
 # ---------------------------------------------------------------- one entry for every variant
-MUSIC_LOADS = ("lake", "staged", "monthly", "batches")
+MUSIC_LOADS = ("lake", "staged", "monthly", "files")
 
 
 def build_music_star(spark: SparkSession, log: DataFrame, songs: DataFrame, root: str,
@@ -313,8 +287,8 @@ def build_music_star(spark: SparkSession, log: DataFrame, songs: DataFrame, root
 
     ``lake``: partitioned Parquet, every play kept; ``staged``: typed
     staging and recreated tables, matched plays only; ``monthly``: one
-    month (``run_date``) replacing its own partition, gated; ``batches``:
-    batch-by-batch per-key rules.
+    month (``run_date``) replacing its own partition, gated; ``files``:
+    file by file with per-key rules.
     """
     if variant == "lake":
         return lake_music_star(spark, log, songs, root)
@@ -324,6 +298,6 @@ def build_music_star(spark: SparkSession, log: DataFrame, songs: DataFrame, root
         if run_date is None:
             raise ValueError("the monthly load needs a run_date")
         return period_music_load(spark, log, songs, root, run_date)
-    if variant == "batches":
+    if variant == "files":
         return rowwise_music_load(spark, log, songs, root)
     raise ValueError(f"unknown variant {variant!r}; use one of {MUSIC_LOADS}")

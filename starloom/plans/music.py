@@ -133,7 +133,8 @@ def match_plays(plays_df: DataFrame, songs: DataFrame | None, how: str,
     return plays_df.join(cat, on=cond, how=how).drop("_m_title", "_m_artist", "_m_duration")
 
 
-def _fact_columns(df: DataFrame, start_time: Column) -> list[Column]:
+def fact_columns(start_time: Column) -> list[Column]:
+    """The songplays columns of plays that have their song and artist ids."""
     return [start_time.alias("start_time"), F.col("userId").alias("user_id"), "level",
             "song_id", "artist_id", F.col("sessionId").alias("session_id"),
             F.col("itemInSession").alias("item_in_session"), "location",
@@ -148,7 +149,7 @@ def fact_plays(log: DataFrame, songs: DataFrame | None, with_hash: bool = False,
     time) is put first, so reruns produce the same ids.
     """
     matched = match_plays(plays(log, FACT_SOURCE), songs, "left", matches=matches)
-    out = matched.select(*_fact_columns(matched, epoch_ms_to_ts("ts")))
+    out = matched.select(*fact_columns(epoch_ms_to_ts("ts")))
     out = out.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
     if with_hash:
         out = out.select(hash_key("session_id", F.date_trunc("second", "start_time"))
@@ -159,7 +160,7 @@ def fact_plays(log: DataFrame, songs: DataFrame | None, with_hash: bool = False,
 def fact_plays_matched(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Matched plays only, whole-second start time, ids 0..n-1."""
     matched = match_plays(plays(log, FACT_SOURCE), songs, "inner")
-    out = matched.select(*_fact_columns(matched, epoch_ms_to_second("ts")))
+    out = matched.select(*fact_columns(epoch_ms_to_second("ts")))
     return sequence_key(out, ["session_id", "item_in_session", "song_id"], start=0,
                         col_name="songplay_id")
 
@@ -169,7 +170,7 @@ def fact_plays_lookup(log: DataFrame, songs: DataFrame) -> DataFrame:
     cat = catalog_matches(songs)
     looked = lookup_first_match(plays(log, FACT_SOURCE), cat, MATCH_KEYS, order=["song_id"],
                                 take=["song_id", "artist_id"])
-    out = looked.select(*_fact_columns(looked, F.col("ts")), "ts")
+    out = looked.select(*fact_columns(F.col("ts")), "ts")
     out = out.select("*", F.col("session_id").alias("_s"), F.col("item_in_session").alias("_i"))
     numbered = sequence_key(out, ["ts", "_s", "_i"], start=1, col_name="songplay_id")
     return numbered.drop("ts", "_s", "_i")
@@ -178,7 +179,7 @@ def fact_plays_lookup(log: DataFrame, songs: DataFrame) -> DataFrame:
 def fact_plays_hashed(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Every play, durations compared as whole numbers, whole-second time, md5 ids."""
     matched = match_plays(plays(log, FACT_SOURCE), songs, "left", whole_seconds=True)
-    out = matched.select(*_fact_columns(matched, epoch_ms_to_second("ts")))
+    out = matched.select(*fact_columns(epoch_ms_to_second("ts")))
     return out.select(hash_key("session_id", "start_time").alias("songplay_id"), *out.columns)
 
 
@@ -221,10 +222,10 @@ def dim_users_latest(log: DataFrame) -> DataFrame:
                          F.col("_r.level").alias("level"))
 
 
-def users_batch(log: DataFrame) -> DataFrame:
-    """User rows of plays with their order columns, ready for ``upsert_columns``."""
+def users_batch(log: DataFrame, *beside: str) -> DataFrame:
+    """User rows of plays with their order columns (and others ``beside``), ready for ``upsert_columns``."""
     return (log.where((F.col("page") == "NextSong") & (F.col("userId") != ""))
-            .select(F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
+            .select(*beside, F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
                     F.col("lastName").alias("last_name"), "gender", "level", *PLAY_ORDER))
 
 

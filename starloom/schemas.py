@@ -166,3 +166,18 @@ SONGPLAYS_EPOCH = _struct([
     ("session_id", LongType()), ("item_in_session", IntegerType()),
     ("location", StringType()), ("user_agent", StringType()),
 ])
+
+# The file-by-file load: its ledger, and the rows that its batches prepare for each file.
+FILE_LEDGER = _struct([
+    ("source_file", StringType()), ("file_no", IntegerType()), ("events", LongType()),
+    ("plays", LongType()), ("new_users", LongType()), ("songplays_total", LongType()),
+    ("users_total", LongType()), ("batch", IntegerType()),
+])
+_PREPARED = [("batch", IntegerType()), ("file_no", IntegerType())]
+FILE_PLAYS = _struct([(f.name, f.dataType) for f in SONGPLAYS_EPOCH if f.name != "songplay_id"] + _PREPARED)
+_PLAY_ORDER = [("ts", LongType()), ("sessionId", LongType()), ("itemInSession", IntegerType())]
+FILE_USERS = _struct([(f.name, f.dataType) for f in USERS]
+                     + [(f"{edge}_{n}", t) for edge in ("first", "last") for n, t in _PLAY_ORDER] + _PREPARED)
+
+# The users table after each monthly load.
+USER_LOADS = _struct([(f.name, f.dataType) for f in USERS] + _PLAY_ORDER + [("load_month", StringType())])

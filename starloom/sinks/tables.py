@@ -9,6 +9,7 @@ folder and readers switch to it (``switch_table``).
 
 from __future__ import annotations
 
+import json
 import uuid
 from typing import Sequence
 
@@ -115,6 +116,24 @@ def switch_table(df: DataFrame, root: str, name: str, number: int) -> DataFrame:
     return current_table(spark, root, name)
 
 
+def append_record(spark: SparkSession, root: str, name: str, key: str, record: dict) -> None:
+    """Add one record to a table of JSON files, which readers see whole or not at all.
+
+    Takes a file operation, not a job, so it suits logs of many small commits.
+    ``key`` names the record's file; a key that exists already fails.
+    """
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    draft, target = paths(f"{table_path(root, name)}/.{key}"), paths(f"{table_path(root, name)}/{key}.json")
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        raise FileExistsError(target.toString())
+    out = files.create(draft, True)
+    out.write(bytearray(json.dumps(record).encode()))
+    out.close()
+    if not files.rename(draft, target):
+        raise OSError(f"{target.toString()} could not be written")
+
+
 def publish_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
                  properties: dict[str, str] | None = None,
                  partitions: int | None = None) -> None:

@@ -4,13 +4,16 @@ import pytest
 
 from starloom.jobs import loads as load_jobs
 from starloom.plans import loads, sql
+from starloom.plans.file_loads import FileLoad
+from starloom.schemas import USERS
 from starloom.session import new_run_dir
-from starloom.sources.files import read_table
+from starloom.sources.files import read_period, read_table
 from tests.compare import assert_same_rows
 
 LOAD_JOBS = [
     "stage_play_log", "read_log_period", "lake_music_star", "staged_music_star",
     "hourly_music_load", "backfill_play_months", "rowwise_music_load",
+    "log_file_ledger", "reload_period_users",
 ]
 
 
@@ -20,7 +23,8 @@ def test_load_job_matches_sql(spark, name, sf001):
     assert_same_rows(df, sql.load(name), sf001)
 
 
-@pytest.mark.parametrize("name", ["lake_music_star", "hourly_music_load", "staged_music_star"])
+@pytest.mark.parametrize("name", ["lake_music_star", "hourly_music_load", "staged_music_star", "rowwise_music_load",
+                                  "log_file_ledger", "reload_period_users"])
 def test_load_job_on_odd_rows(spark, name, odd):
     df = getattr(load_jobs, name)(spark, odd)
     assert_same_rows(df, sql.load(name), odd)
@@ -41,15 +45,67 @@ def test_monthly_load_rerun_and_order(spark, sf0001):
     assert len(users_a) > 0
 
 
-def test_rowwise_load_is_batch_order_independent(spark, sf0001):
+def test_rowwise_load_does_not_depend_on_file_order_or_reruns(spark, sf0001):
+    """Loading the newest month first, then everything, then everything again gives the same songplays."""
     log = read_table(spark, sf0001, "play_log")
     songs = read_table(spark, sf0001, "song_records")
-    months = loads.file_batches(log, "month")
-    forward = loads.rowwise_music_load(spark, log, songs, new_run_dir(spark, "rw-fwd"),
-                                       batches=months)
-    backward = loads.rowwise_music_load(spark, log, songs, new_run_dir(spark, "rw-back"),
-                                        batches=list(reversed(months)))
-    assert sorted(map(repr, forward.collect())) == sorted(map(repr, backward.collect()))
+    once = sorted(map(repr, loads.rowwise_music_load(spark, log, songs, new_run_dir(spark, "rw-once")).collect()))
+    root = new_run_dir(spark, "rw-parts")
+    for part in (read_period(log, f"{loads.log_periods(log)[-1]}-01"), log, log):
+        found = loads.rowwise_music_load(spark, part, songs, root)
+    assert sorted(map(repr, found.collect())) == once
+
+
+def _tables(load):
+    return [sorted(map(repr, table.collect())) for table in (load.ledger(), load.songplays(), load.users(), load.time())]
+
+
+def test_file_load_goes_on_at_the_first_file_without_a_commit(spark, odd, monkeypatch):
+    """Stopped after every file in turn, by a limit and by failures before, between and after commits."""
+    log = read_table(spark, odd, "play_log")
+    files = sorted(r.source_file for r in log.select("source_file").distinct().collect())[:6]
+    log, songs = log.where(log.source_file.isin(files)), read_table(spark, odd, "song_records")
+    whole = FileLoad(spark, new_run_dir(spark, "files-whole"))
+    whole.load(log, songs)
+    expected = _tables(whole)
+    assert len(expected[0]) == 6
+
+    single = FileLoad(spark, new_run_dir(spark, "files-single"))
+    for count in range(1, 7):
+        assert [r.source_file for r in single.load(log, songs, most=1).orderBy("file_no").collect()] == files[:count]
+        assert single.songplays().count() == single.ledger().agg({"songplays_total": "max"}).first()[0]
+        assert single.users().count() == single.ledger().agg({"users_total": "max"}).first()[0]
+    assert _tables(single) == expected
+
+    commit, stopped = FileLoad._commit, FileLoad(spark, new_run_dir(spark, "files-stopped"))
+    for allowed in (0, 1, 2):
+        left = iter(range(allowed))
+
+        def fail_later(load, row):
+            if next(left, None) is None:
+                raise InterruptedError
+            commit(load, row)
+
+        monkeypatch.setattr(FileLoad, "_commit", fail_later)
+        with pytest.raises(InterruptedError):
+            stopped.load(log, songs)
+    monkeypatch.setattr(FileLoad, "_commit", commit)
+    assert stopped.ledger().count() == 3
+    stopped.load(log, songs)
+    assert _tables(stopped) == expected
+    stopped.load(log, songs)
+    assert _tables(stopped) == expected
+
+
+def test_users_after_each_month_do_not_depend_on_the_order_of_loads(spark, odd):
+    log, songs = read_table(spark, odd, "play_log"), read_table(spark, odd, "song_records")
+    periods, root = loads.log_periods(log), new_run_dir(spark, "users-order")
+    for period in [*reversed(periods), periods[1]]:
+        loads.period_music_load(spark, log, songs, root, f"{period}-01", gate=False)
+    found = loads.users_by_load(spark, root).select("load_month", *USERS.fieldNames())
+    assert_same_rows(found, sql.load("reload_period_users"), odd)
+    latest = found.where(found.load_month == periods[-1]).drop("load_month")
+    assert sorted(map(repr, spark.read.schema(USERS).parquet(f"{root}/users").collect())) == sorted(map(repr, latest.collect()))
 
 
 def test_lake_load_rerun_replaces_output(spark, sf0001):
