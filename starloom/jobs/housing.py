@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import housing, housing_reports
+from starloom.plans import housing, housing_reports, price_models, sale_history
 from starloom.session import new_run_dir, use_utc
 from starloom.sinks.tables import switch_table
 from starloom.sources.files import read_table
@@ -81,6 +81,24 @@ def replay_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                                   housing.change_months(changes))
 
 
+def sale_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sales table for every month's change file; return each sale's versions and their months."""
+    base, changes = housing.base_sales(_raw(spark, data_dir)), _raw(spark, data_dir, "price_changes")
+    root = new_run_dir(spark, "sale_versions")
+    sale_history.publish_months(spark, base, changes, root)
+    return sale_history.sale_versions(sale_history.sales_as_of(spark, root), changes)
+
+
+def house_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly price index from repeat sales of the same property."""
+    return price_models.house_price_index(_raw(spark, data_dir))
+
+
+def local_price_level(spark: SparkSession, data_dir: str, radius: int = 10_000) -> DataFrame:
+    """Sales and mean price within ``radius`` metres of every postcode, per year."""
+    return price_models.local_price_level(_raw(spark, data_dir), _raw(spark, data_dir, "postcode_grid"), radius)
+
+
 def avg_price_by_area(spark: SparkSession, data_dir: str, area: str = "district") -> DataFrame:
     """Sales, mean price and mean grid position per area and year."""
     return housing_reports.avg_price_by_area(

@@ -135,3 +135,8 @@ def plays_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each month's new listeners who still play songs in later months."""
     return music_reports.listener_retention(_log(spark, data_dir))
+
+
+def songs_played_together(spark: SparkSession, data_dir: str, min_sessions: int = 2) -> DataFrame:
+    """Pairs of songs that listeners play in the same session, with their lift."""
+    return music_reports.songs_played_together(_log(spark, data_dir), min_sessions)

@@ -181,3 +181,8 @@ FILE_USERS = _struct([(f.name, f.dataType) for f in USERS]
 
 # The users table after each monthly load.
 USER_LOADS = _struct([(f.name, f.dataType) for f in USERS] + _PLAY_ORDER + [("load_month", StringType())])
+
+# The typed sale table that delivered sale files are loaded into.
+LOADED_SALES = _struct([
+    ("id", StringType()), ("price", IntegerType()), ("date", DateType()), ("postcode", StringType()),
+] + [(n, StringType()) for n in PRICE_PAID_FIELDS[4:15]])

@@ -13,6 +13,7 @@ import json
 import uuid
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -95,23 +96,37 @@ def commit_version(df: DataFrame, root: str, name: str, version: int | str) -> s
     return path
 
 
-def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The version of a table that ``switch_table`` last made current."""
-    switches = spark.read.parquet(f"{table_path(root, name)}_versions")
+def table_versions(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The versions that ``switch_table`` wrote: number, version, label."""
+    schema = "number bigint, version string, label string"
+    try:
+        return spark.read.schema(schema).parquet(f"{table_path(root, name)}_versions")
+    except AnalysisException:  # no version yet
+        return spark.createDataFrame([], schema)
+
+
+def current_table(spark: SparkSession, root: str, name: str, label: str | None = None) -> DataFrame:
+    """The version of a table that ``switch_table`` last made current, in all or under a label."""
+    switches = table_versions(spark, root, name)
+    if label is not None:
+        switches = switches.where(F.col("label") == label)
     version = switches.agg(F.max_by("version", "number")).first()[0]
+    if version is None:
+        raise ValueError(f"{name} has no version{'' if label is None else f' {label!r}'}")
     return spark.read.parquet(f"{table_path(root, name)}/v={version}")
 
 
-def switch_table(df: DataFrame, root: str, name: str, number: int) -> DataFrame:
+def switch_table(df: DataFrame, root: str, name: str, number: int, label: str | None = None) -> DataFrame:
     """Write ``df`` as a new version of a table, then make it the current one and return it.
 
     ``number`` must be above that of earlier switches.  The old version stays
-    readable, so ``df`` may be derived from it, and a run that stops before
-    the switch changes nothing for readers.
+    readable, also by its ``label``, so ``df`` may be derived from it, and a run
+    that stops before the switch changes nothing for readers.
     """
     spark, version = df.sparkSession, f"{number}-{uuid.uuid4().hex[:12]}"
     commit_version(df, root, name, version)
-    switch = spark.range(1).select(F.lit(number).cast("bigint").alias("number"), F.lit(version).alias("version"))
+    switch = spark.range(1).select(
+        F.lit(number).cast("bigint").alias("number"), F.lit(version).alias("version"), F.lit(label).cast("string").alias("label"))
     switch.write.mode("append").parquet(f"{table_path(root, name)}_versions")
     return current_table(spark, root, name)
 

@@ -53,13 +53,24 @@ def read_csv_files(spark: SparkSession, path: str, schema: StructType,
             .option("recursiveFileLookup", "true").option("pathGlobFilter", glob).csv(path).na.fill(""))
 
 
+# A character that Unicode keeps out of texts, for quoted empty fields while a file is read.
+QUOTED_EMPTY = "\ufdd0"
+
+
 def read_csv_named(spark: SparkSession, path: str, names: Sequence[str],
                    sep: str = ",") -> DataFrame:
-    """Headerless CSV, every field text, named by position."""
+    """Headerless CSV, every field text, named by position.
+
+    Text comes through unchanged.  A field with nothing in it is null, one
+    with just a pair of quotes is "".  As quoted fields may hold line breaks,
+    every file is read by one task.
+    """
     schema = StructType([StructField(n, StringType(), True) for n in names])
-    return (spark.read.schema(schema).option("header", "false").option("sep", sep)
-            .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+    rows = (spark.read.schema(schema).option("header", "false").option("sep", sep)
+            .option("escape", '"').option("multiLine", "true").option("lineSep", "\n")
+            .option("emptyValue", QUOTED_EMPTY).option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false").csv(path))
+    return rows.na.replace(QUOTED_EMPTY, "")
 
 
 def dictionary_names(spark: SparkSession, dictionary_path: str,
