@@ -1,22 +1,16 @@
 """Keyed-table jobs over the event CSV export (``play_csv``).
 
-The table builders return one row per full key; ``keyed_play_tables``
-writes the extract and the three tables under a fresh folder of the
-shared work folder and reports their sizes.  The lookup jobs filter the
-table's plan by key: the filter is on grouping columns of the per-key
-dedupe, so Catalyst applies it before the shuffle and only the asked
-key's lines move.
+The table builders return one row per full key.  The lookup jobs write the
+keyed table they need under the shared work folder and read their key from it;
+``starloom.plans.keyed.KeyedTables`` answers further keys from the same files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.operators.relational import row_counts
 from starloom.plans import keyed
 from starloom.session import new_run_dir
-from starloom.sinks.files import write_csv_quoted, write_sorted_parquet
 from starloom.sources.files import read_table
 
 
@@ -44,74 +38,30 @@ def users_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.users_by_song(_csv(spark, data_dir))
 
 
-def _first_row(df: DataFrame, cols: list[str]):
-    """The smallest key among ``cols`` (one row reaches the driver)."""
-    return (df.select(*cols).where(F.col(cols[0]).isNotNull())
-            .orderBy(*[F.col(c).asc_nulls_last() for c in cols]).limit(1).collect())
+def _lookup(spark: SparkSession, data_dir: str, name: str, *key) -> DataFrame:
+    """Write one keyed table and ask it for a key, by default the smallest."""
+    tables = keyed.KeyedTables(spark, new_run_dir(spark, name))
+    tables.write(_csv(spark, data_dir), [name])
+    return tables.lookup(name, *[k for k in key if k is not None])
 
 
 def song_at_session_item(spark: SparkSession, data_dir: str, session_id: int | None = None,
                          item_in_session: int | None = None) -> DataFrame:
-    """Artist, song and length at one session and item.
-
-    Without parameters the smallest key present in the export is asked for.
-    """
-    csv = _csv(spark, data_dir)
-    if session_id is None or item_in_session is None:
-        first = _first_row(keyed.typed_extract(csv), ["session_id", "item_in_session"])
-        if not first:
-            return keyed.song_at_session_item(keyed.plays_by_session_item(csv), -1, -1)
-        session_id, item_in_session = first[0]
-    return keyed.song_at_session_item(keyed.plays_by_session_item(csv), session_id, item_in_session)
+    """Artist, song and length at one session and item, by default the smallest key."""
+    return _lookup(spark, data_dir, "plays_by_session_item", session_id, item_in_session)
 
 
 def session_playlist(spark: SparkSession, data_dir: str, user_id: int | None = None,
                      session_id: int | None = None) -> DataFrame:
-    """The songs of one user's session in item order.
-
-    Without parameters the smallest (user_id, session_id) present is asked for.
-    """
-    csv = _csv(spark, data_dir)
-    if user_id is None or session_id is None:
-        first = _first_row(keyed.typed_extract(csv), ["user_id", "session_id"])
-        if not first:
-            return keyed.session_playlist(keyed.plays_by_user_session(csv), -1, -1)
-        user_id, session_id = first[0]
-    return keyed.session_playlist(keyed.plays_by_user_session(csv), user_id, session_id)
+    """The songs of one user's session in item order, by default of the smallest (user_id, session_id)."""
+    return _lookup(spark, data_dir, "plays_by_user_session", user_id, session_id)
 
 
 def listeners_of_song(spark: SparkSession, data_dir: str, song: str | None = None) -> DataFrame:
-    """Every user who listened to one song.
-
-    Without a parameter the smallest song title present is asked for.
-    """
-    csv = _csv(spark, data_dir)
-    if song is None:
-        first = _first_row(keyed.typed_extract(csv), ["song"])
-        if not first:
-            return keyed.listeners_of_song(keyed.users_by_song(csv), "")
-        song = first[0][0]
-    return keyed.listeners_of_song(keyed.users_by_song(csv), song)
+    """Every user who listened to one song, by default the smallest title."""
+    return _lookup(spark, data_dir, "users_by_song", song)
 
 
 def keyed_play_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Write the extract (quoted CSV) and the three keyed tables; report their row counts.
-
-    They go to ``root``, by default a fresh folder.  The functions of
-    ``starloom.plans.keyed`` answer the lookups from the written tables.
-    """
-    csv = _csv(spark, data_dir)
-    root = root or new_run_dir(spark, "keyed_play_tables")
-    write_csv_quoted(keyed.typed_extract(csv), f"{root}/play_extract")
-    built = {
-        "plays_by_session_item": keyed.plays_by_session_item(csv),
-        "plays_by_user_session": keyed.plays_by_user_session(csv),
-        "users_by_song": keyed.users_by_song(csv),
-    }
-    for name, table in built.items():
-        write_sorted_parquet(table, f"{root}/{name}")
-    extract = (spark.read.option("header", "true").option("escape", '"')
-               .option("multiLine", "true").csv(f"{root}/play_extract"))
-    tables = {"play_extract": extract}
-    tables.update({name: spark.read.parquet(f"{root}/{name}") for name in built})
-    return row_counts(tables)
+    """Write the extract and the keyed tables to ``root``, by default a fresh folder; report their row counts."""
+    return keyed.build_keyed_tables(spark, _csv(spark, data_dir), root or new_run_dir(spark, "keyed_play_tables"))

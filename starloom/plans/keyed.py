@@ -10,10 +10,15 @@ a written table answers a key lookup from few row groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.merge import build_keyed_table
+from starloom.operators.relational import row_counts
+from starloom.sinks.files import write_csv_quoted, write_lookup_parquet
+from starloom.sources.files import read_csv_files
 
 ARRIVAL = ["source_file", "line_no"]
 
@@ -78,3 +83,53 @@ def session_playlist(table: DataFrame, user_id: int, session_id: int) -> DataFra
 def listeners_of_song(table: DataFrame, song: str) -> DataFrame:
     """Partition lookup on ``users_by_song``: one row per listener."""
     return table.where(F.col("song") == F.lit(song)).select("user_id", "first_name", "last_name")
+
+
+# Each keyed table's builder and the columns that its lookup asks for.
+TABLES = {
+    "plays_by_session_item": (plays_by_session_item, ["session_id", "item_in_session"]),
+    "plays_by_user_session": (plays_by_user_session, ["user_id", "session_id"]),
+    "users_by_song": (users_by_song, ["song"]),
+}
+
+
+class KeyedTables:
+    """The keyed tables written under ``root``, which answer the lookups by themselves."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def write(self, csv: DataFrame, names: Sequence[str] = tuple(TABLES)) -> None:
+        """Build the named tables from export lines and write them, sorted and with Bloom filters on their keys."""
+        for name in names:
+            build, key = TABLES[name]
+            write_lookup_parquet(build(csv), f"{self.root}/{name}", key)
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    def first_key(self, name: str) -> Row | None:
+        """The smallest key of a table that can be asked for."""
+        key = TABLES[name][1]
+        return self.table(name).select(*key).where(F.col(key[0]).isNotNull()).orderBy(*[F.col(k).asc_nulls_last() for k in key]).first()
+
+    def lookup(self, name: str, *key) -> DataFrame:
+        """The answer for one key; without one, for the smallest that the table holds (none in an empty table)."""
+        find = {"plays_by_session_item": song_at_session_item, "plays_by_user_session": session_playlist,
+                "users_by_song": listeners_of_song}[name]
+        return find(self.table(name), *(key or self.first_key(name) or [None] * len(TABLES[name][1])))
+
+
+def build_keyed_tables(spark: SparkSession, csv: DataFrame, root: str) -> DataFrame:
+    """Write the extract (quoted CSV) and the three keyed tables under ``root``; report their row counts.
+
+    The run fails when a written table doesn't answer a lookup of its own first key.
+    """
+    write_csv_quoted(typed_extract(csv), f"{root}/play_extract")
+    tables = KeyedTables(spark, root)
+    tables.write(csv)
+    for name in TABLES:
+        if tables.first_key(name) and tables.lookup(name).isEmpty():
+            raise ValueError(f"{name} doesn't find its first key")
+    extract = read_csv_files(spark, f"{root}/play_extract", typed_extract(csv).schema)
+    return row_counts({"play_extract": extract} | {name: tables.table(name) for name in TABLES})

@@ -43,9 +43,20 @@ def write_parquet_partitioned(df: DataFrame, path: str, by: Sequence[str],
      .option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path))
 
 
-def write_sorted_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Parquet written in the frame's existing partitioning and sort order."""
-    df.write.mode(mode).parquet(path)
+# Rows of a lookup table are skipped by groups of this many bytes.
+LOOKUP_GROUP_BYTES = 16 << 20
+
+
+def write_lookup_parquet(df: DataFrame, path: str, key: Sequence[str], mode: str = "errorifexists") -> None:
+    """Parquet in the frame's own order, made for finding single keys.
+
+    Small row groups carry Bloom filters on the ``key`` columns, so a lookup
+    also skips groups whose least and greatest values enclose its key.
+    """
+    writer = df.write.mode(mode).option("parquet.block.size", LOOKUP_GROUP_BYTES)
+    for name in key:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{name}", "true")
+    writer.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists",

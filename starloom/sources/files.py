@@ -41,16 +41,21 @@ def read_json_tree(spark: SparkSession, path: str, schema: StructType,
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: StructType,
-                   glob: str = "*.csv") -> DataFrame:
+                   glob: str = "*.csv", arrival: bool = False) -> DataFrame:
     """Daily CSV files with a header row and doubled-quote escapes.
 
     Empty fields stay "" and surrounding spaces are kept, so text passes
-    through unchanged.
+    through unchanged.  With ``arrival``, source_file and line_no tell where a
+    row comes from; line numbers rise within a file but may leave gaps.
     """
-    return (spark.read.schema(schema).option("header", "true").option("escape", '"')
+    rows = (spark.read.schema(schema).option("header", "true").option("escape", '"')
             .option("multiLine", "true").option("emptyValue", "").option("nullValue", None)
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("recursiveFileLookup", "true").option("pathGlobFilter", glob).csv(path).na.fill(""))
+            .option("recursiveFileLookup", "true").option("pathGlobFilter", glob).csv(path))
+    if arrival:
+        # a file with line breaks in its fields is read by one task, in order
+        rows = rows.select("*", F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("line_no"))
+    return rows.na.fill("")
 
 
 # A character that Unicode keeps out of texts, for quoted empty fields while a file is read.

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 from starloom.operators.merge import upsert_columns
 from starloom.operators.relational import dedupe_by_key
 from starloom.plans import music
-from starloom.plans.loads import users_from_summaries
+from starloom.plans.file_loads import users_from_summaries
 from starloom.schemas import PLAY_LOG, SONGPLAYS, USERS
 from starloom.sinks.tables import table_path
 
