@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import music, music_reports
+from starloom.plans import music, music_reports, recommendations
 from starloom.session import use_utc
 from starloom.sources.files import read_table
 
@@ -140,3 +140,8 @@ def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def songs_played_together(spark: SparkSession, data_dir: str, min_sessions: int = 2) -> DataFrame:
     """Pairs of songs that listeners play in the same session, with their lift."""
     return music_reports.songs_played_together(_log(spark, data_dir), min_sessions)
+
+
+def recommend_songs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k best songs for each listener that they haven't played yet."""
+    return recommendations.recommend_songs(_log(spark, data_dir), _songs(spark, data_dir), k)
