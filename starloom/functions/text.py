@@ -61,7 +61,7 @@ def whole_long(c) -> Column:
 
 def is_whole_number(c) -> Column:
     """True when the text is an optional sign followed by digits only."""
-    return as_col(c).rlike(r"^[+-]?[0-9]+$")
+    return as_col(c).rlike(r"^[+-]?[0-9]+\z")
 
 
 def round_half_up(c) -> Column:

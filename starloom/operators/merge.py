@@ -20,11 +20,11 @@ from starloom.operators.relational import _names, dedupe_by_key
 
 def insert_if_absent(target: DataFrame | None, batch: DataFrame, key,
                      order: Sequence[str]) -> DataFrame:
-    """First write wins, against the table and within the batch.
+    """One row per key: the first in ``order``, whether the table or the batch holds it.
 
-    Batch rows are reduced to the first per key in ``order``; keys already
-    in ``target`` are left as they are.  To make the outcome independent
-    of batch order, ``order`` columns are kept in the table and compared.
+    Where ``order`` follows the time of writing, keys in ``target`` stay as
+    they are.  A batch that arrives late but sorts earlier takes its keys over,
+    so the outcome does not depend on the order of batches.
     """
     key = _names(key)
     cols = target.columns if target is not None else batch.columns

@@ -52,6 +52,12 @@ def one_per_id(sales: DataFrame, id_col: str = "transaction_unique_identifier")
                          keep="last")
 
 
+def sale_per_stripped_id(raw: DataFrame) -> DataFrame:
+    """One current sale per id, written with or without braces."""
+    return one_per_id(current_sale_rows(raw).withColumn(
+        "transaction_unique_identifier", strip_braces("transaction_unique_identifier")))
+
+
 def current_sale_rows(raw: DataFrame) -> DataFrame:
     """Rows with record status 'A', copies not yet removed (for per-key builders)."""
     return raw.where(F.col("record_status") == "A").select(*PRICE_PAID_FIELDS)
@@ -114,7 +120,7 @@ def _sale_columns() -> list[Column]:
 
 def fact_sales(raw: DataFrame) -> DataFrame:
     """Sale fact: one row per id with integer price, date, postcode, address, year, month."""
-    s = one_per_id(current_sale_rows(raw)).select(*_sale_columns())
+    s = sale_per_stripped_id(raw).select(*_sale_columns())
     s = s.where(F.col("id").isNotNull() & F.col("postcode").isNotNull())
     return s.select("id", "price", "date", "postcode", "address",
                     F.year("date").alias("year"), F.month("date").alias("month"))
@@ -147,14 +153,14 @@ def _with_property_id(df: DataFrame) -> DataFrame:
 
 def assign_property_ids(raw: DataFrame) -> DataFrame:
     """Every sale with its decoded type, flag and tenure and the number of that combination."""
-    s = one_per_id(current_sale_rows(raw)).select(
+    s = sale_per_stripped_id(raw).select(
         strip_braces("transaction_unique_identifier").alias("id"), *_decoded())
     return _with_property_id(s).select("id", "property_type", "is_new", "duration", "property_id")
 
 
 def decoded_sales(raw: DataFrame) -> DataFrame:
     """One row per sale id with fact columns and decoded type, flag and tenure."""
-    return one_per_id(current_sale_rows(raw)).select(*_sale_columns(), *_decoded())
+    return sale_per_stripped_id(raw).select(*_sale_columns(), *_decoded())
 
 
 def star_sales(raw: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
@@ -237,7 +243,7 @@ def located_sales(raw: DataFrame, grid: DataFrame, districts: DataFrame,
     postcode, district, country, eastings, northings (integers, null when
     blank).  ``per_id`` keeps one row per sale id.
     """
-    s = one_per_id(current_sale_rows(raw)) if per_id else current_sales(raw)
+    s = sale_per_stripped_id(raw) if per_id else current_sales(raw)
     s = s.where(F.col("transaction_unique_identifier").isNotNull()).select(
         strip_braces("transaction_unique_identifier").alias("id"),
         whole_number("price").alias("price"), parse_date("date_of_transfer").alias("date"),

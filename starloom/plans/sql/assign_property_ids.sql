@@ -2,7 +2,7 @@
 WITH s AS (SELECT DISTINCT * FROM price_paid WHERE record_status = 'A'), o AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY transaction_unique_identifier
+      PARTITION BY trim(trim(transaction_unique_identifier, '}'), '{')
       ORDER BY CAST(try_strptime(date_of_transfer, '%Y-%m-%d %H:%M') AS DATE) DESC NULLS LAST,
                date_of_transfer DESC NULLS LAST, price DESC NULLS LAST, postcode DESC NULLS LAST,
                property_type DESC NULLS LAST, old_new DESC NULLS LAST, duration DESC NULLS LAST,

@@ -34,9 +34,10 @@ def read_json_tree(spark: SparkSession, path: str, schema: StructType,
     df = (spark.read.schema(schema).option("recursiveFileLookup", "true")
           .option("pathGlobFilter", glob).json(path))
     if with_file:
-        root = path.rstrip("/") + "/"
-        df = df.withColumn(with_file, F.substring_index(
-            F.regexp_replace(F.col("_metadata.file_path"), r"^file:", ""), root, -1))
+        # one folder can be written with and without its host: hdfs:///x, hdfs://host/x
+        place = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+        root = re.sub(place, "", path).rstrip("/") + "/"
+        df = df.withColumn(with_file, F.substring_index(F.regexp_replace(F.col("_metadata.file_path"), place, ""), root, -1))
     return df
 
 

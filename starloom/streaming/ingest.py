@@ -12,6 +12,7 @@ newest emitted state per key).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from pyspark.sql.types import (
 from starloom.operators.merge import upsert_columns
 from starloom.operators.relational import dedupe_by_key
 from starloom.plans import music
-from starloom.plans.file_loads import users_from_summaries
 from starloom.schemas import PLAY_LOG, SONGPLAYS, USERS
+from starloom.sinks.state import StateTable
 from starloom.sinks.tables import table_path
 
 
@@ -62,9 +63,8 @@ def ingest_log_files(spark: SparkSession, landing: str, songs: DataFrame, root:
     """Process every new log file once: songplays and user summaries per micro-batch.
 
     Songplays keep every play and exact catalog match with md5 ids and
-    millisecond times.  Each batch also writes a per-user summary (first
-    names and gender, last level, with their order keys), from which
-    ``users_table`` merges the users dimension, so a late file cannot
+    millisecond times.  Each batch is also merged into the users table, which
+    keeps the times of the names and levels it holds, so a late file cannot
     replace a newer level with an older one.
     """
     # The catalog's match rows are written once and joined by every batch.
@@ -72,20 +72,24 @@ def ingest_log_files(spark: SparkSession, landing: str, songs: DataFrame, root:
     music.catalog_matches(songs).write.mode("overwrite").parquet(matches_path)
     matches = spark.read.parquet(matches_path)
 
+    users = StateTable(spark, root, "users", "user_id")
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # both tables are written from one reading of the files
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         fact = music.fact_plays(batch, None, with_hash=True, matches=matches)
         fact.write.mode("overwrite").parquet(f"{table_path(root, 'songplays')}/batch={batch_id}")
-        summary = upsert_summary(batch)
-        summary.write.mode("overwrite").parquet(
-            f"{table_path(root, 'user_batches')}/batch={batch_id}")
+        # merging a replayed batch again changes nothing
+        users.merge(music.users_batch(batch), upsert_user_rows)
+        batch.unpersist()
 
     stream = log_stream(spark, landing, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
 
-def upsert_summary(log: DataFrame) -> DataFrame:
-    """Per-user first and last play attributes of a batch, with their order keys."""
-    return upsert_columns(None, music.users_batch(log), "user_id", ["level"], music.PLAY_ORDER)
+def upsert_user_rows(held: DataFrame | None, plays: DataFrame) -> DataFrame:
+    """Users with the names and gender of their first play and the level of their last."""
+    return upsert_columns(held, plays, "user_id", ["level"], music.PLAY_ORDER)
 
 
 def _batches(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
@@ -103,12 +107,9 @@ def songplays_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def users_table(spark: SparkSession, root: str) -> DataFrame:
-    """The users dimension merged from every batch's summary."""
-    try:
-        summaries = spark.read.parquet(table_path(root, "user_batches")).drop("batch")
-    except AnalysisException:
-        return spark.createDataFrame([], USERS)
-    return users_from_summaries(summaries)
+    """The users dimension of all files ingested so far."""
+    users = StateTable(spark, root, "users", "user_id").read()
+    return spark.createDataFrame([], USERS) if users is None else users.select(*USERS.fieldNames())
 
 
 # ---------------------------------------------------------------- stateful user upsert

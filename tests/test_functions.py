@@ -18,10 +18,10 @@ def one(spark, expr, data, schema):
 
 
 def test_epoch_conversions(spark):
-    rows = spark.createDataFrame([(1541106106796,)], "ts bigint").select(
+    rows = spark.createDataFrame([(1701432123456,)], "ts bigint").select(
         epoch_ms_to_ts("ts").alias("ms"), epoch_ms_to_second("ts").alias("s")).collect()
-    assert rows[0]["ms"] == dt.datetime(2018, 11, 1, 21, 1, 46, 796000)
-    assert rows[0]["s"] == dt.datetime(2018, 11, 1, 21, 1, 46)
+    assert rows[0]["ms"] == dt.datetime(2023, 12, 1, 12, 2, 3, 456000)
+    assert rows[0]["s"] == dt.datetime(2023, 12, 1, 12, 2, 3)
 
 
 def test_calendar_parts_iso_week_and_weekdays(spark):
@@ -36,12 +36,12 @@ def test_calendar_parts_iso_week_and_weekdays(spark):
 
 
 def test_hash_key_known_value_and_collision(spark):
-    df = spark.createDataFrame([(139, dt.datetime(2018, 11, 1, 21, 1, 46)),
-                                (139, dt.datetime(2018, 11, 1, 21, 1, 46, 500000)),
-                                (None, dt.datetime(2018, 11, 1, 21, 1, 46))],
+    df = spark.createDataFrame([(7301, dt.datetime(2023, 12, 1, 12, 2, 3)),
+                                (7301, dt.datetime(2023, 12, 1, 12, 2, 3, 500000)),
+                                (None, dt.datetime(2023, 12, 1, 12, 2, 3))],
                                "s bigint, t timestamp")
     keys = [r["k"] for r in df.select(hash_key("s", F.date_trunc("second", "t")).alias("k")).collect()]
-    assert keys[0] == "e30eb65b5ce5534fed9764a7996916ec"
+    assert keys[0] == "3b0080a1654c30deb403da6568696777"
     assert keys[1] == keys[0]
     assert keys[2] is None
 

@@ -28,10 +28,10 @@ def test_national_grid_before_and_after_datum_shift(spark):
     assert rows[1]["latitude"] == pytest.approx(52.657570, abs=1e-6)
     assert rows[1]["longitude"] == pytest.approx(1.717922, abs=1e-6)
     shifted = national_grid_to_latlon(
-        spark.createDataFrame([("530000", "180000")], "eastings string, northings string")).collect()[0]
-    # Central London: about 51.50 N 0.13 W; the datum shift moves it by roughly 100 m.
-    assert shifted["latitude"] == pytest.approx(51.504, abs=2e-3)
-    assert shifted["longitude"] == pytest.approx(-0.128, abs=2e-3)
+        spark.createDataFrame([("651410", "313177")], "eastings string, northings string")).collect()[0]
+    # The same place after the datum shift, which moves it by roughly 130 m.
+    assert shifted["latitude"] == pytest.approx(52.65798, abs=1e-5)
+    assert shifted["longitude"] == pytest.approx(1.71605, abs=1e-5)
 
 
 def test_postcode_jobs_keep_only_valid_rows(spark, sf001):

@@ -138,21 +138,21 @@ def test_lake_load_from_json_files(spark, scratch_dir):
     put(f"{scratch_dir}/song_data/A/C/TR2.json", [{"song_id": "SO2", "num_songs": 1, "title": "Other",
         "artist_id": "AR1", "artist_name": "Band", "artist_location": "X", "artist_latitude": 1.0,
         "artist_longitude": 2.0, "duration": 100.0, "year": 1999}])
-    put(f"{scratch_dir}/log_data/2018/11/2018-11-01-events.json", [
+    put(f"{scratch_dir}/log_data/2023/12/2023-12-01-events.json", [
         {"artist": "Band", "auth": "Logged In", "firstName": "Ann", "gender": "F", "itemInSession": 0,
          "lastName": "Lee", "length": 200.5, "level": "free", "location": "T", "method": "PUT",
          "page": "NextSong", "registration": 1.0, "sessionId": 9, "song": "Hit", "status": 200,
-         "ts": 1541106106796, "userAgent": "\"agent\"", "userId": "8"},
+         "ts": 1701432123456, "userAgent": "\"agent\"", "userId": "u51"},
         {"artist": None, "auth": "Logged In", "firstName": "Ann", "gender": "F", "itemInSession": 1,
          "lastName": "Lee", "length": None, "level": "free", "location": "T", "method": "GET",
          "page": "Home", "registration": 1.0, "sessionId": 9, "song": None, "status": 200,
-         "ts": 1541106107000, "userAgent": "\"agent\"", "userId": "8"}])
+         "ts": 1701432190000, "userAgent": "\"agent\"", "userId": "u51"}])
     log_schema = PLAY_LOG.__class__([f for f in PLAY_LOG.fields if f.name != "source_file"])
     log = read_json_tree(spark, scratch_dir, log_schema, with_file="source_file")
     log = log.where(log["source_file"].startswith("log_data/"))
     songs = read_json_tree(spark, f"{scratch_dir}/song_data", SONG_RECORDS)
     out = loads.lake_music_star(spark, log, songs, f"{scratch_dir}/lake").collect()
-    assert [(r["song_id"], r["artist_id"], r["year"], r["month"]) for r in out] == [("SO1", "AR1", 2018, 11)]
+    assert [(r["song_id"], r["artist_id"], r["year"], r["month"]) for r in out] == [("SO1", "AR1", 2023, 12)]
     assert spark.read.parquet(f"{scratch_dir}/lake/songs").count() == 2
     assert spark.read.parquet(f"{scratch_dir}/lake/users").collect()[0]["first_name"] == "Ann"
 

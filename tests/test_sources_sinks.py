@@ -23,20 +23,20 @@ def _write(path, text):
 
 def test_json_tree_reads_nested_files_with_schema(spark, scratch_dir):
     # Made-up log records for the test; userId is text and one agent has quotes.
-    _write(f"{scratch_dir}/log_data/2018/11/2018-11-01-events.json",
-           '{"page":"NextSong","ts":1541106106796,"sessionId":139,"itemInSession":0,"userId":"8",'
+    _write(f"{scratch_dir}/log_data/2023/12/2023-12-01-events.json",
+           '{"page":"NextSong","ts":1701432123456,"sessionId":7301,"itemInSession":0,"userId":"u51",'
            '"userAgent":"\\"Mozilla/5.0\\""}\n'
-           '{"page":"Home","ts":1541106106797,"sessionId":139,"itemInSession":1,"userId":""}\n')
-    _write(f"{scratch_dir}/log_data/2018/12/2018-12-01-events.json",
-           '{"page":"NextSong","ts":1543622400000,"sessionId":7,"itemInSession":0,"userId":"9"}\n')
+           '{"page":"Home","ts":1701432150000,"sessionId":7301,"itemInSession":1,"userId":""}\n')
+    _write(f"{scratch_dir}/log_data/2024/01/2024-01-01-events.json",
+           '{"page":"NextSong","ts":1704067200000,"sessionId":7,"itemInSession":0,"userId":"9"}\n')
     _write(f"{scratch_dir}/log_data/notes.txt", "not a log\n")
     schema = PLAY_LOG.__class__([f for f in PLAY_LOG.fields if f.name != "source_file"])
     df = read_json_tree(spark, scratch_dir, schema, with_file="source_file")
     rows = sorted(df.collect(), key=lambda r: (r["ts"]))
     assert len(rows) == 3
     assert rows[0]["userAgent"] == '"Mozilla/5.0"' and rows[1]["userId"] == ""
-    assert rows[0]["source_file"] == "log_data/2018/11/2018-11-01-events.json"
-    assert read_period(df, "2018-12-15").count() == 1
+    assert rows[0]["source_file"] == "log_data/2023/12/2023-12-01-events.json"
+    assert read_period(df, "2024-01-15").count() == 1
 
 
 def test_csv_files_keep_quotes_and_empty_fields(spark, scratch_dir):
@@ -68,10 +68,10 @@ def test_headerless_csv_by_position_and_dictionary(spark, scratch_dir):
 def test_stage_json_by_paths_casts_text_numbers(spark):
     # Made-up JSON lines; userId and sessionId are written as strings.
     lines = spark.createDataFrame([('{"firstName":"Ann","sessionId":"42","itemInSession":3,'
-                                    '"userId":"39","ts":1541106106796,"length":"218.5"}',)], "value string")
+                                    '"userId":"39","ts":1701432123456,"length":"218.5"}',)], "value string")
     row = stage_json_by_paths(lines, LOG_STAGING_PATHS, STAGED_LOG).collect()[0]
     assert row["first_name"] == "Ann" and row["session_id"] == 42 and row["user_id"] == "39"
-    assert row["ts"] == 1541106106796 and row["length"] == 218.5 and row["artist"] is None
+    assert row["ts"] == 1701432123456 and row["length"] == 218.5 and row["artist"] is None
 
 
 def test_quoted_csv_round_trip(spark, scratch_dir):
