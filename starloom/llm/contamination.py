@@ -19,6 +19,9 @@ from starloom.session import new_run_dir
 # anything but ASCII signs, capitals and control characters
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# hashes of documents in a broadcast, at most: 32 MB
+BROADCAST_ROWS = 4_000_000
+
 
 def words(text: str) -> Column:
     """The words of a text column, A-Z in lower case; none for a null text."""
@@ -92,7 +95,11 @@ def search(postings: DataFrame, passages: Passages, path: str, slop: int = 0) ->
     others = meetings.select(*spot).join(plan.where("rank > 2"), "passage").select(
         *spot, "term", "bit", (F.col("start") + F.col("at") + F.col("shift")).alias("place")
     )
-    near = postings.select("row", "term", "place").join(meetings.select("row").distinct(), "row", "left_semi")
+    meetings.select("row").distinct().write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    # the other rows' postings go before anything is shuffled, as long as the rows fit a broadcast
+    rows = F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    near = postings.select("row", "term", "place").join(rows, "row", "left_semi")
     found = others.join(near, ["row", "term", "place"]).select(*spot, "bit")
     return (
         meetings.select(*spot, F.col("bits").alias("bit")).unionByName(found)
