@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.samples import in_fold
+from starloom.llm.tables import SCHEMA, emit, gather
 from starloom.llm.weights import HELD_KEYS, Weights, count_keys
 from starloom.llm.words import Memo, append_columns, combine, text_slices, word_hashes
 from starloom.session import new_run_dir
@@ -30,6 +31,9 @@ from starloom.session import new_run_dir
 DISCOUNT = 1.0
 # smaller differences come from topic and chance, and drown the others when they count
 MARGIN = 1.6
+FILTER_BITS = 1 << 26
+# word pairs that a task unites at once, about
+PART_PAIRS = 1 << 21
 EDGE = b".,;:!?*$%&#|\"'()[]<>"
 
 
@@ -57,8 +61,34 @@ class Model:
     shift: float = 0.0
 
 
-def count_contexts(docs: DataFrame) -> DataFrame:
-    """For each word (key) how many different words come before it anywhere in ``docs``."""
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit for every ``key``, in a table of fixed size that can let other keys through but holds none back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(FILTER_BITS // 64, np.uint64)
+        for batch in batches:
+            keys = batch.column(0).to_numpy().view(np.uint64)
+            np.bitwise_or.at(bits, *_bit(keys))
+        yield from emit({"bits": bits.view(np.int64)})
+
+    return gather(keys.select("key").mapInArrow(run, SCHEMA), {"bits": FILTER_BITS // 64}, np.bitwise_or)["bits"].view(np.uint64)
+
+
+def _bit(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place and value of each key's bit."""
+    return (keys % np.uint64(FILTER_BITS)) >> np.uint64(6), np.uint64(1) << (keys & np.uint64(63))
+
+
+def count_contexts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each ``wanted`` word (key) how many different words come before it anywhere in ``docs``.
+
+    Pairs are dealt by their own hash, so a frequent word's are spread over
+    tasks, and travel as bytes, many to a row.
+    """
+    # a word takes six bytes or so
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // (6 * PART_PAIRS) + 1
+    bits = docs.sparkSession.sparkContext.broadcast(key_filter(wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, held, size = _reader(), [], 0
@@ -74,13 +104,33 @@ def count_contexts(docs: DataFrame) -> DataFrame:
     def pairs(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, np.uint64)
         before, after = (np.concatenate([none, *(words[part] for words in held)]) for part in (slice(-1), slice(1, None)))
-        first = np.unique(combine(before, after), return_index=True)[1]
-        for at in range(0, len(first), 1 << 16):
-            rows = first[at : at + (1 << 16)]
-            yield pa.record_batch({"key": after[rows].view(np.int64), "before": before[rows].view(np.int64)})
+        place, value = _bit(after)
+        asked = (bits.value[place] & value) != 0
+        before, after = before[asked], after[asked]
+        pair, first = np.unique(combine(before, after), return_index=True)
+        part = pair % np.uint64(parts)
+        order = first[np.lexsort((after[first], part))]
+        ends = np.cumsum(np.bincount(part.astype(np.int64), minlength=parts))
+        for number, end in enumerate(ends):
+            rows = order[ends[number - 1] if number else 0 : end]
+            if len(rows):
+                words, often = np.unique(after[rows], return_counts=True)
+                packed = [words.tobytes(), often.astype(np.uint32).tobytes(), before[rows].tobytes()]
+                columns = [pa.array([number], pa.int64()), *[pa.array([data]) for data in packed]]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "words", "often", "before"])
+
+    def unite(rows: pa.Table) -> pa.Table:
+        words, often, before = (
+            np.concatenate([np.frombuffer(data.as_py(), kind) for data in rows[name]])
+            for name, kind in (("words", np.uint64), ("often", np.uint32), ("before", np.uint64))
+        )
+        after = np.repeat(words, often)
+        keys, contexts = np.unique(after[np.unique(combine(before, after), return_index=True)[1]], return_counts=True)
+        return pa.table({"key": keys.view(np.int64), "contexts": contexts})
 
-    found = docs.select("text").mapInArrow(run, "key bigint, before bigint").distinct()
-    return found.groupBy("key").agg(F.count(F.lit(1)).alias("contexts"))
+    found = docs.select("text").mapInArrow(run, "part bigint, words binary, often binary, before binary")
+    found = found.groupBy("part").applyInArrow(unite, "key bigint, contexts bigint").join(wanted.select("key"), "key", "left_semi")
+    return found.groupBy("key").agg(F.sum("contexts").alias("contexts"))
 
 
 def fit(docs: DataFrame, sample: DataFrame) -> Model:
@@ -90,7 +140,6 @@ def fit(docs: DataFrame, sample: DataFrame) -> Model:
     own counts.  Without labelled rows of both classes every score is 0.5.
     """
     spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "toxicity")
-    count_contexts(docs).write.parquet(f"{path}/contexts")
     # documents of each class that hold a word; repeats inside a document count once
     seen = [
         count_keys(sample.where(F.col("label") == c), _distinct_reader).select(
@@ -101,7 +150,11 @@ def fit(docs: DataFrame, sample: DataFrame) -> Model:
     seen[0].unionByName(seen[1]).groupBy("key").agg(F.sum("seen0").alias("seen0"), F.sum("seen1").alias("seen1")).write.parquet(
         f"{path}/seen"
     )
-    contexts, counts = spark.read.parquet(f"{path}/contexts"), spark.read.parquet(f"{path}/seen")
+    counts = spark.read.parquet(f"{path}/seen")
+    # a word within the discount in both classes makes no difference
+    known = counts.where((F.col("seen0") > DISCOUNT) | (F.col("seen1") > DISCOUNT))
+    count_contexts(docs, known).write.parquet(f"{path}/contexts")
+    contexts = spark.read.parquet(f"{path}/contexts")
     pairs = contexts.agg(F.sum("contexts")).first()[0] or 1
     sums = counts.agg(F.sum("seen0"), F.sum("seen1"), F.count_if(F.col("seen0") > 0), F.count_if(F.col("seen1") > 0)).first()
     totals = [float(max(n or 0, 1)) for n in sums[:2]]
@@ -116,9 +169,7 @@ def fit(docs: DataFrame, sample: DataFrame) -> Model:
         found = F.log(toxic / ordinary)
         return F.when(F.abs(found) < MARGIN, 0.0).otherwise(found)
 
-    # a word within the discount in both classes makes no difference
-    known = counts.where((F.col("seen0") > DISCOUNT) | (F.col("seen1") > DISCOUNT)).join(contexts, "key", "left")
-    known.select(
+    known.join(contexts, "key", "left").select(
         "key", (F.col("seen0") + F.col("seen1")).alias("often"),
         gap().alias("difference"), gap(0).alias("without0"), gap(1).alias("without1"),
     ).write.parquet(f"{path}/words")

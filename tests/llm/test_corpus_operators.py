@@ -226,11 +226,15 @@ def test_cuckoo_filter_inserts_and_deletes():
     assert not held.slots.any()
 
 
-def test_word_contexts_are_counted_exactly(spark):
-    """Made-up texts: one word after 2,000 different ones, each pair twice."""
+@pytest.mark.parametrize("together", [toxicity.PART_PAIRS, 300])
+def test_word_contexts_are_counted_exactly(spark, monkeypatch, together):
+    """Made-up texts: one word after 2,000 different ones, each pair twice; one word isn't asked for."""
+    monkeypatch.setattr(toxicity, "PART_PAIRS", together)
     texts = [f"left{i} after left{i} after" for i in range(2000)]
-    found = toxicity.count_contexts(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
-    assert sorted(r.contexts for r in found.collect()) == [1] * 2000 + [2000]
+    keys = {word: int(np.uint64(toxicity._plain_hash(word.encode())).view(np.int64)) for word in [*(f"left{i}" for i in range(1999)), "after"]}
+    wanted = spark.createDataFrame([(key,) for key in keys.values()], "key bigint")
+    found = toxicity.count_contexts(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), wanted)
+    assert {r.key: r.contexts for r in found.collect()} == {key: 2000 if word == "after" else 1 for word, key in keys.items()}
 
 
 def test_toxicity_is_the_same_with_any_number_of_broadcast_words(docs, rows):
