@@ -41,8 +41,13 @@ ASIDE_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 WHOLE = frozenset("html body main article".split())
+GROUPS = frozenset("div section span".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE_WORDS = frozenset("article entry post".split())
+COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
+# an element that holds this share of a page's text is its frame, whatever its name says
+FRAME_SHARE = 0.9
+MOST_FRAMES = 8
 LAYOUT = frozenset("with has no without wrap wrapper container layout".split())
 CLOSES = {"li": "li", "tr": "tr", "dt": "dd dt", "dd": "dd dt", "td": "td th", "th": "td th", "option": "option"}
 
@@ -56,17 +61,33 @@ def _beside_article(tag: str, attributes: str, in_article: bool) -> bool:
     ignored = {"id"} if tag in HEADINGS or (tag == "section" and in_article) else set()
     if tag in HEADINGS and in_article:
         ignored.add("class")
-    named = [value for name, value in NAMES.findall(attributes) if name.lower() not in ignored]
-    words = {w for value in named for w in re.split(r"[^a-z]+", value.lower())}
+    named = [name for key, value in NAMES.findall(attributes) if key.lower() not in ignored for name in value.lower().strip("\"'").split()]
+    if in_article:
+        # there a longer name describes its content: share-price, related-work-section
+        named = [name for name in named if name.count("-") < (2 if tag in GROUPS else 1)]
+    words = {w for name in named for w in re.split(r"[^a-z]+", name)}
     if in_article or words & ARTICLE_WORDS:
         words.discard("header")
     return bool(words & ASIDE_WORDS and not words & LAYOUT) or bool(HIDDEN.search(attributes))
 
 
+def _may_frame(tag: str, attributes: str) -> bool:
+    """Whether an element beside the article could still be the frame around it."""
+    if HIDDEN.search(attributes) or (tag in ASIDE and tag != "form"):
+        return False
+    return not COMMENT_WORDS & {w for _, value in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
+
+
 class _Page:
-    """Nodes in document order; a node's subtree is the range up to its ``end``."""
+    """Nodes in document order; a node's subtree is the range up to its ``end``.
 
-    def __init__(self, source: str):
+    ``frames`` are places in the source of elements to read whatever their names.
+    """
+
+    def __init__(self, source: str, frames: frozenset[int] = frozenset()):
+        self.frames, self.all_chars = frames, 0
+        # elements left out: place, characters, whether one could be a frame
+        self.left_out: list[list[int]] = []
         self.tags, self.parents, self.ends = ["body"], [-1], [0]
         self.chars, self.links = [0], [0]
         self.texts: list[tuple[int, int, str]] = []
@@ -91,6 +112,9 @@ class _Page:
                 del open_nodes[-count:]
 
         def take(text: str) -> None:
+            self.all_chars += len(text.strip())
+            if skipped:
+                self.left_out[-1][1] += len(text.strip())
             if skipped or not text:
                 return
             if text.isspace():
@@ -102,7 +126,9 @@ class _Page:
             self.chars[node] += size
             self.links[node] += size if in_links else 0
 
-        while found := TOKEN.search(source, at):
+        # no tag ends after the last >
+        last = source.rfind(">") + 1
+        while at < last and (found := TOKEN.search(source, at)):
             take(source[at : found.start()])
             at, tag = found.end(), (found[2] or "").lower()
             if not tag:
@@ -123,14 +149,16 @@ class _Page:
             if tag in VOID or tag in ("html", "body"):
                 continue
             ending = CLOSES.get(tag, "p" if tag in BLOCKS else "").split()
-            for depth, (_, name) in enumerate(reversed(open_nodes), 1):
+            for depth, (_, name) in enumerate(reversed(open_nodes) if ending else (), 1):
                 if name in ending:
                     close(depth)
                     break
                 if name in BLOCKS or name in ("td", "th"):
                     break
             is_open[tag] += 1
-            if skipped or _beside_article(tag, found[3] or "", articles > 0):
+            if skipped or (at not in self.frames and _beside_article(tag, found[3] or "", articles > 0)):
+                if not skipped:
+                    self.left_out.append([at, 0, _may_frame(tag, found[3] or "")])
                 open_nodes.append((-1, tag))
                 skipped += 1
                 continue
@@ -142,9 +170,14 @@ class _Page:
             self.links.append(0)
             articles += tag in ("article", "main")
             in_links += tag == "a"
-        take(source[at:])
+        take(source[at:].partition("<!--")[0])
         close(len(open_nodes))
 
+    def frame(self) -> int | None:
+        """The place of an element that was left out though it frames the page."""
+        held = [place for place, chars, may in self.left_out if may and chars and chars >= FRAME_SHARE * self.all_chars]
+        return held[0] if held else None
+
     def article(self) -> list[int]:
         """Nodes whose subtrees make up the article."""
         size = len(self.tags)
@@ -193,6 +226,8 @@ class _Page:
 def main_text(source: str) -> str:
     """The article's blocks in page order, joined by an empty line."""
     page = _Page(source)
+    while (frame := page.frame()) is not None and len(page.frames) < MOST_FRAMES:
+        page = _Page(source, page.frames | {frame})
     inside = bytearray(len(page.tags))
     for node in page.article():
         inside[node : page.ends[node]] = b"\1" * (page.ends[node] - node)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -78,6 +79,27 @@ def test_page_text_keeps_spaces_headings_and_what_follows_an_empty_drawing():
     assert html.main_text(page).split("\n\n") == ["Title", "one two", body.strip(), "Social history", body.strip()]
 
 
+def test_page_text_survives_misleading_names():
+    """Made-up pages whose class names sound like menus or notices, around the text and inside an article."""
+    body = "A long enough sentence about rivers and stones, so that it counts as text. " * 3
+    two = f"{body.strip()}\n\n{body.strip()}"
+    for frame in ('div class="page header-fixed"', 'div class="social-science"', 'form id="main-form"', 'div class="menu-left"'):
+        page = f'<body><{frame}><nav>Menu</nav><p>{body}</p><p>{body}</p><div class="ad">Buy</div></{frame.split()[0]}></body>'
+        assert html.main_text(page) == two
+    inner = f'<p class="share-price">{body}</p><div class="related-work-section"><p>{body}</p></div>'
+    listed = '<ul class="menu-items-of-restaurant"><li>soup</ul><div class="share-buttons">Share</div><p class="ad">Buy</p>'
+    assert html.main_text(f"<body><article>{inner}{listed}</article></body>") == f"{two}\n\nsoup"
+    comments = f'<div class="comments"><p>{body * 20}</p></div>'
+    assert html.main_text(f"<body><article><p>{body}</p></article>{comments}</body>") == body.strip()
+
+
+@pytest.mark.parametrize("part", ["<b>", "<a ", "<p><b>", "<!--", "</b", "<a '", "<div class=ad>", "<li><i>"])
+def test_a_broken_page_takes_time_in_proportion_to_its_length(part):
+    begin = time.process_time()
+    html.main_text("<p>text</p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - begin < 20
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(docs, none, rows):
     found = shards.assign_shards(docs, 4).collect()
     assert Counter(r.doc_id for r in found) == Counter(r[0] for r in rows)
