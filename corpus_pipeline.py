@@ -18,10 +18,17 @@ from starloom.llm.similar import Similar
 from starloom.session import new_run_dir
 
 
+def beside(docs: DataFrame, work: Callable[[DataFrame], DataFrame], *added: str) -> DataFrame:
+    """``work(docs)`` with the columns of ``docs``, whose own columns named like the ``added`` ones come through as they are."""
+    names = {name: f"_own_{name}" for name in added if name in docs.columns}
+    done = work(docs.withColumnsRenamed(names)).drop(*added)
+    return done.withColumnsRenamed({own: name for name, own in names.items()}).select(*docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return quality.score(docs, model).where(quality.verdict() == 1).select(*docs.columns)
+    return beside(docs, lambda own: quality.score(own, model).where(quality.verdict() == 1), "score")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,7 +37,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     A document made up of such lines alone stays whole, so that the next stage
     can keep one of each group of copies.
     """
-    cleaned = LineStore(spark, min_docs=10, least_chars=1).insert(docs).clean(docs, spare_emptied=True)
+    store = LineStore(spark, min_docs=10, least_chars=1).insert(docs)
+    cleaned = beside(docs, lambda own: store.clean(own, spare_emptied=True), "n_lines", "n_dropped")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
