@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import housing, housing_reports, price_models, sale_history
+from starloom.plans import housing, housing_reports, price_models, sale_history, valuation
 from starloom.session import new_run_dir, use_utc
 from starloom.sinks.tables import switch_table
 from starloom.sources.files import read_table
@@ -99,6 +99,23 @@ def local_price_level(spark: SparkSession, data_dir: str, radius: int = 10_000)
     return price_models.local_price_level(_raw(spark, data_dir), _raw(spark, data_dir, "postcode_grid"), radius)
 
 
+def district_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write district prices as of every monthly change file; return the figures that each file revised."""
+    return sale_history.publish_district_prices(housing.base_sales(_raw(spark, data_dir)), _raw(spark, data_dir, "price_changes"),
+                                                new_run_dir(spark, "district_price_revisions"))
+
+
+def comparable_sales(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest sales of the same property type in the year before each sale."""
+    return valuation.comparable_sales(_raw(spark, data_dir), _raw(spark, data_dir, "postcode_grid"),
+                                      new_run_dir(spark, "comparable_sales"), k)
+
+
+def estimate_sale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and estimated price of every sale of the latest year."""
+    return valuation.estimate_sale_prices(_raw(spark, data_dir), new_run_dir(spark, "estimate_sale_prices"))
+
+
 def avg_price_by_area(spark: SparkSession, data_dir: str, area: str = "district") -> DataFrame:
     """Sales, mean price and mean grid position per area and year."""
     return housing_reports.avg_price_by_area(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import music, music_reports, recommendations
+from starloom.plans import music, music_reports, recommendations, song_links
 from starloom.session import use_utc
 from starloom.sources.files import read_table
 
@@ -145,3 +145,8 @@ def songs_played_together(spark: SparkSession, data_dir: str, min_sessions: int
 def recommend_songs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k best songs for each listener that they haven't played yet."""
     return recommendations.recommend_songs(_log(spark, data_dir), _songs(spark, data_dir), k)
+
+
+def link_plays_to_catalog(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """The catalog song behind every played song, misspelt ones included."""
+    return song_links.link_plays_to_catalog(_log(spark, data_dir), _songs(spark, data_dir), max_edits)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.text import is_whole_number
+from starloom.functions.time import parse_date
 from starloom.operators.relational import dedupe_by_key
 from starloom.plans.housing import SALE_FIELDS, apply_month, change_months
+from starloom.sinks.files import write_parquet_partitioned
 from starloom.sinks.tables import current_table, switch_table, table_versions
 
 ID = "transaction_unique_identifier"
@@ -51,3 +54,39 @@ def sale_versions(base: DataFrame, changes: DataFrame) -> DataFrame:
     changed = states.withColumn("before", F.lag("sale").over(in_order)).where(~F.col("sale").eqNullSafe(F.col("before")))
     versions = changed.withColumn("valid_to", F.lead("valid_from").over(in_order)).where(F.col("sale").isNotNull())
     return versions.select(ID, "valid_from", "valid_to", "sale.*")
+
+
+def publish_district_prices(base: DataFrame, changes: DataFrame, root: str) -> DataFrame:
+    """Write sales and mean price per district and year as of each month; return what each month's file revised.
+
+    The figures go to ``root``/figures, partitioned by file_month.  A sale's
+    versions say when it enters and leaves a district and year, so the months'
+    tables aren't built or compared: running sums over these steps give the
+    figures before and after each month.
+    """
+    spark, area = base.sparkSession, ["district", "year"]
+    price = F.when(is_whole_number("price"), F.col("price")).try_cast("bigint")
+    versions = sale_versions(base, changes).select(
+        "district", F.year(parse_date("date_of_transfer")).alias("year"), price.alias("price"), "valid_from", "valid_to")
+    versions = versions.where("district IS NOT NULL AND year IS NOT NULL AND price IS NOT NULL")
+    enters = versions.select(*area, F.col("valid_from").alias("file_month"), F.lit(1).alias("sales"), "price")
+    leaves = versions.where("valid_to IS NOT NULL").select(*area, F.col("valid_to").alias("file_month"), F.lit(-1).alias("sales"), (-F.col("price")).alias("price"))
+    steps = enters.unionByName(leaves).groupBy(*area, "file_month").agg(F.sum("sales").alias("sales"), F.sum("price").alias("total"))
+    # an area has a row for each month at most
+    so_far = Window.partitionBy(*area).orderBy(F.col("file_month").asc_nulls_first())
+    steps.select(
+        *area, "file_month", "sales", "total", F.sum("sales").over(so_far).alias("sales_after"), F.sum("total").over(so_far).alias("total_after"),
+        F.lead("file_month").over(so_far).alias("until")).write.parquet(f"{root}/steps")
+    steps = spark.read.parquet(f"{root}/steps")
+
+    months = F.array(*[F.lit(month) for month in change_months(changes)]).cast("array<string>")
+    standing = F.filter(months, lambda m: (m >= F.coalesce("file_month", F.lit(""))) & (F.col("until").isNull() | (m < F.col("until"))))
+    mean_after = F.try_divide("total_after", "sales_after").cast("double")
+    figures = steps.where("sales_after > 0").select(
+        *area, F.col("sales_after").alias("sales"), mean_after.alias("mean_price"), F.explode(standing).alias("file_month"))
+    write_parquet_partitioned(figures, f"{root}/figures", ["file_month"], within=area)
+
+    before = F.col("sales_after") - F.col("sales")
+    return steps.where("file_month IS NOT NULL AND (sales != 0 OR total != 0)").select(
+        "file_month", *area, before.alias("sales_before"), "sales_after",
+        F.try_divide(F.col("total_after") - F.col("total"), before).cast("double").alias("mean_before"), mean_after.alias("mean_after"))
