@@ -127,12 +127,15 @@ def pack(
     """One row per piece: key, start, length, ids_crc32, doc_tokens, sequence_id and offset.
 
     A document is its token ids and then ``end_id``; a null text is only
-    that.  ``shares`` gives sources their weight in every sequence (those not
-    named: 1); by default each source has the share it has of all tokens, so
-    all queues last to the end.  Only the last sequence can be short.  The
-    largest sources have a queue each and the others share one.  Repeated
-    rows are packed each on its own.
+    that.  ``shares`` gives sources their weight in every sequence, whole
+    numbers from 1 (those not named: 1); by default each source has the share
+    it has of all tokens, so all queues last to the end.  Only the last
+    sequence can be short.  Every source in ``shares`` has a queue of its own,
+    and so have the largest others; the rest share one, in random order.
+    Repeated rows are packed each on its own.
     """
+    if any(share < 1 for share in (shares or {}).values()):
+        raise ValueError("a source's share must be 1 or more")
     spark = docs.sparkSession
     path = new_run_dir(spark, "packing")
     tokenized = _tokenize(docs, key, source, tokenizer, end_id).withColumn("row", F.monotonically_increasing_id())
@@ -140,7 +143,9 @@ def pack(
     rows = spark.read.parquet(path).withColumn("run", F.pmod(F.xxhash64("row"), F.lit(RUNS)))
 
     sums = rows.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    named = [r["source"] for r in sums.orderBy(F.desc("tokens"), "source").limit(QUEUES - 1).collect()]
+    asked = list(shares or {})
+    order = [F.col("source").isin(asked).desc(), F.desc("tokens"), "source"]
+    named = [r["source"] for r in sums.orderBy(*order).limit(max(QUEUES - 1, len(asked))).collect()]
     queue = F.lit(len(named))
     for number, name in enumerate(named):
         queue = F.when(F.col("source") == name, number).otherwise(queue)

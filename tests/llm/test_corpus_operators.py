@@ -212,6 +212,17 @@ def test_packing_round_trip(docs, none, rows):
     assert packing.pack(none, TOKENIZER).count() == 0
 
 
+def test_packing_keeps_the_shares_of_named_sources(spark):
+    """A hundred sources of equal size; the two that are named sort last and still have their parts of every sequence."""
+    docs = spark.createDataFrame([(i, "stone " * 2000, f"s{i % 100:02}") for i in range(2000)], "doc_id bigint, text string, source string")
+    found = packing.pack(docs, TOKENIZER, 2048, shares={"s98": 40, "s99": 20}).collect()
+    assert sum(r.length for r in found) == sum({r.doc_id: r.doc_tokens for r in found}.values())
+    one, two = (sum(r.length for r in found if r.sequence_id < 30 and r.doc_id % 100 == name) for name in (98, 99))
+    assert one > 30 * 2048 / 4 and 1.8 < one / two < 2.2
+    with pytest.raises(ValueError):
+        packing.pack(docs, TOKENIZER, 2048, shares={"s98": 0})
+
+
 def test_line_store_is_reversible(docs, none, rows, spark):
     once = docs.dropDuplicates(["doc_id"])
     store = LineStore(spark, min_docs=10).insert(once)
