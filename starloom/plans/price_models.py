@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,11 @@ from starloom.functions.text import is_whole_number, normalise_postcode
 from starloom.functions.time import parse_date
 from starloom.plans.housing import current_sales
 
-# A radius spans this many grid cells.
-CELLS = 8
+# So many places of a tile are measured in one task, and so many distances at a time.
+TILE_PLACES = 8192
+DISTANCES = 1 << 21
+# Bits of the lower half of a value.
+HALF = 31
 
 
 def priced_sales(raw: DataFrame) -> DataFrame:
@@ -71,51 +76,65 @@ def house_price_index(raw: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- prices around a place
-def _cell(metres: str, size: int) -> Column:
-    return F.expr(f"CAST(FLOOR({metres} / {size}) AS INT)")
+def _tile(metres: str, side: int, shift: int = 0) -> Column:
+    return F.floor((F.col(metres).cast("bigint") + F.lit(shift)) / F.lit(side))
+
+
+def _sums_around(places: pa.Table, spots: pa.Table, radius: int) -> pa.Table:
+    """Sales and their value within ``radius`` of each of the places, per year; a code with several spots counts once."""
+    spots = spots.sort_by("code")
+    code = spots["code"].to_numpy()
+    starts = np.flatnonzero(np.append(True, code[1:] != code[:-1])[:len(code)])
+    years = spots["years"].combine_chunks().take(pa.array(starts))
+    rows, sums = np.repeat(np.arange(len(starts)), pc.list_value_length(years).to_numpy()), years.flatten()
+    year, column = np.unique(sums.field("year").to_numpy(), return_inverse=True)
+    # doubles add whole numbers exactly below 2 ** 53, so values are added in two halves
+    value = sums.field("value").to_numpy()
+    known = np.zeros((3, len(starts), len(year)))
+    known[:, rows, column] = sums.field("sales").to_numpy(), value >> HALF, value & ((1 << HALF) - 1)
+    known = np.concatenate(known, axis=1)
+
+    x, y, px, py = (t[c].to_numpy().astype("int64") for t, c in ((spots, "x"), (spots, "y"), (places, "eastings"), (places, "northings")))
+    step, found = max(1, DISTANCES // max(1, len(x))), []
+    for i in range(0, len(px) if len(x) else 0, step):
+        near = (px[i:i + step, None] - x) ** 2 + (py[i:i + step, None] - y) ** 2 <= radius * radius
+        near = near if len(starts) == len(x) else np.logical_or.reduceat(near, starts, axis=1)
+        sales, high, low = np.split((near.astype("float64") @ known).astype("int64"), 3, axis=1)
+        at = np.nonzero(sales)
+        found.append((at[0] + i, year[at[1]], sales[at], (high[at] << HALF) + low[at]))
+    place, year, sales, value = (np.concatenate(c) for c in zip(*found)) if found else [np.zeros(0, "int64")] * 4
+    picked = places.take(pa.array(place))
+    return pa.table({"postcode": picked["postcode"], "year": pa.array(year, pa.int32()), "eastings": picked["eastings"],
+                     "northings": picked["northings"], "sales": sales, "value": value})
 
 
 def local_price_level(raw: DataFrame, grid: DataFrame, radius: int = 10_000) -> DataFrame:
     """Sales and mean price within ``radius`` metres of every place, per year.
 
-    Sales are summed per postcode and year, and those again per grid cell.  A
-    place takes the sums of the cells that lie wholly within its radius and
-    measures distances only in the cells at the edge, so its work grows with
-    the edge and not with the sales around it.  A postcode with several places
-    counts once; its places are always measured.
+    Sales are summed per postcode and year.  The map is cut into square tiles;
+    each gets its places and the postcodes near enough to count for one of
+    them, and measures them against each other.  Places of a crowded tile are
+    dealt over several tasks.  A postcode with several places counts once.
     """
-    size = max(1, radius // CELLS)
+    side = max(1, 2 * radius)
     whole = [F.when(is_whole_number(c), F.col(c)).try_cast("int").alias(c) for c in ("eastings", "northings")]
     places = grid.select("postcode", normalise_postcode("postcode").alias("code"), *whole)
     places = places.where("eastings IS NOT NULL AND northings IS NOT NULL").distinct()
     sums = priced_sales(raw).groupBy(F.col("postcode").alias("code"), F.year("date").alias("year")).agg(
         F.count(F.lit(1)).alias("sales"), F.sum("price").alias("value"))
-    spots = places.where("code IS NOT NULL").select("code", "eastings", "northings").distinct()
-    spots = spots.join(sums.select("code").distinct(), "code").select(
-        "code", F.col("eastings").alias("x"), F.col("northings").alias("y"), _cell("eastings", size).alias("cx"),
-        _cell("northings", size).alias("cy"), (F.count(F.lit(1)).over(Window.partitionBy("code")) == 1).alias("single"))
-    by_cell = spots.where("single").join(sums, "code").groupBy("cx", "cy", "year").agg(
-        F.sum("sales").alias("sales"), F.sum("value").alias("value"))
-
-    steps = F.sequence(F.lit(-CELLS - 1 - (radius % CELLS)), F.lit(CELLS + 1 + (radius % CELLS)))
-    around = places.select("postcode", "eastings", "northings", F.explode(steps).alias("dx")).select("*", F.explode(steps).alias("dy"))
-    around = around.withColumns({"cx": _cell("eastings", size) + F.col("dx"), "cy": _cell("northings", size) + F.col("dy")})
-    near, far = [], []
-    for own, cell in (("eastings", "cx"), ("northings", "cy")):
-        low, high = F.col(cell).cast("bigint") * size - F.col(own), F.col(cell).cast("bigint") * size + size - 1 - F.col(own)
-        near.append(F.greatest(low, -high, F.lit(0)))
-        far.append(F.greatest(F.abs(low), F.abs(high)))
-    limit = F.lit(radius).cast("bigint") * radius
-    around = around.where(near[0] * near[0] + near[1] * near[1] <= limit)
-    around = around.withColumn("inside", far[0] * far[0] + far[1] * far[1] <= limit).drop("dx", "dy")
-
-    place = ["postcode", "eastings", "northings"]
-    whole_cells = around.where("inside").join(by_cell, ["cx", "cy"]).select(*place, "year", "sales", "value")
-    measured = around.join(spots, ["cx", "cy"]).where(~F.col("inside") | ~F.col("single"))
-    across, up = (F.col(a).cast("bigint") - F.col(b) for a, b in (("x", "eastings"), ("y", "northings")))
-    measured = measured.where(across * across + up * up <= limit)
-    codes = measured.where("single").select(*place, "code").unionByName(
-        measured.where("NOT single").select(*place, "code").distinct())
-    found = whole_cells.unionByName(codes.join(sums, "code").select(*place, "year", "sales", "value"))
-    return found.groupBy("postcode", "year", "eastings", "northings").agg(
-        F.sum("sales").alias("sales"), (F.sum("value") / F.sum("sales")).cast("double").alias("mean_price"))
+    sums = sums.where("code IS NOT NULL").groupBy("code").agg(F.collect_list(F.struct("year", "sales", "value")).alias("years"))
+    spots = places.select("code", F.col("eastings").alias("x"), F.col("northings").alias("y")).distinct()
+    for tile, own in (("tx", "x"), ("ty", "y")):
+        spots = spots.withColumn(tile, F.explode(F.sequence(_tile(own, side, -radius), _tile(own, side, radius))))
+
+    places = places.select("postcode", "eastings", "northings", _tile("eastings", side).alias("tx"), _tile("northings", side).alias("ty"))
+    tiles = places.groupBy("tx", "ty").agg(F.ceil(F.count(F.lit(1)) / F.lit(TILE_PLACES)).alias("parts"))
+    # joined by sorting: all of these grow with the places or the sales
+    places = places.join(tiles.hint("merge"), ["tx", "ty"]).withColumn("part", F.pmod(F.xxhash64("postcode"), "parts")).drop("parts")
+    spots = spots.join(tiles.hint("merge"), ["tx", "ty"]).join(sums.hint("merge"), "code")
+    spots = spots.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).drop("parts")
+    tile = ["tx", "ty", "part"]
+    found = places.groupBy(*tile).cogroup(spots.groupBy(*tile)).applyInArrow(
+        lambda near, known: _sums_around(near, known, radius),
+        "postcode string, year int, eastings int, northings int, sales bigint, value bigint")
+    return found.select("postcode", "year", "eastings", "northings", "sales", (F.col("value") / F.col("sales")).cast("double").alias("mean_price"))

@@ -2,7 +2,10 @@
 
 import pytest
 
-from starloom.plans import valuation
+from starloom.plans import price_models, valuation
+from starloom.schemas import POSTCODE_GRID, PRICE_PAID
+from tests.test_price_models import sale
+from tests.test_valuation import place
 
 
 @pytest.fixture()
@@ -22,3 +25,11 @@ def test_comparables_are_searched_without_copying_all_spots(spark, plan, scratch
         rows.write.parquet(f"{scratch_dir}/{name}")
     asked, offers = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("asked", "offers"))
     assert "Broadcast" not in plan(valuation._nearest(asked, offers, 100, 5))
+
+
+def test_local_prices_copy_no_table(spark, plan, scratch_dir):
+    spark.createDataFrame([sale(1, 5, "2020-01-01", "P")], PRICE_PAID).write.parquet(f"{scratch_dir}/sales")
+    spark.createDataFrame([place("P", 1, 1)], POSTCODE_GRID).write.parquet(f"{scratch_dir}/grid")
+    found = price_models.local_price_level(spark.read.parquet(f"{scratch_dir}/sales"), spark.read.parquet(f"{scratch_dir}/grid"))
+    assert "Broadcast" not in plan(found)
+    assert [tuple(r) for r in found.collect()] == [("P", 2020, 1, 1, 1, 5.0)]
