@@ -2,8 +2,8 @@
 
 import pytest
 
-from starloom.plans import price_models, valuation
-from starloom.schemas import POSTCODE_GRID, PRICE_PAID
+from starloom.plans import music_reports, price_models, valuation
+from starloom.schemas import PLAY_LOG, POSTCODE_GRID, PRICE_PAID
 from tests.test_price_models import sale
 from tests.test_valuation import place
 
@@ -33,3 +33,14 @@ def test_local_prices_copy_no_table(spark, plan, scratch_dir):
     found = price_models.local_price_level(spark.read.parquet(f"{scratch_dir}/sales"), spark.read.parquet(f"{scratch_dir}/grid"))
     assert "Broadcast" not in plan(found)
     assert [tuple(r) for r in found.collect()] == [("P", 2020, 1, 1, 1, 5.0)]
+
+
+def test_listeners_of_many_songs_are_sketched_by_their_number(spark, plan):
+    """A fixed buffer of all registers for each song would fill a task's memory."""
+    log = spark.createDataFrame(
+        [dict.fromkeys(PLAY_LOG.fieldNames()) | {"page": "NextSong", "sessionId": i, "itemInSession": 0, "song": "s" if i else "t", "artist": "a",
+                                                 "userId": str(i % 3000) if i else ""} for i in range(9000)], PLAY_LOG)
+    found = music_reports.approx_listeners_per_song(log)
+    assert "approx_count_distinct" not in plan(found)
+    rows = {r.song: (r.plays, r.listeners) for r in found.collect()}
+    assert rows["t"] == (1, 0) and rows["s"][0] == 8999 and abs(rows["s"][1] - 3000) < 150
