@@ -54,16 +54,20 @@ def check_unique(df: DataFrame, table: str, key: Sequence[str] | Column,
                  key_names: Sequence[str] | None = None, check: str = "unique") -> DataFrame:
     """Number of key values found on two or more distinct rows.
 
-    Exact repeated rows count once and null keys are ignored.  Distinct
-    rows are found by a hash DISTINCT (shuffled by whole-row hash, so a hot
-    key is spread out), then counted per key with a partial count.
+    Exact repeated rows count once and null keys are ignored.  Rows are told
+    apart by two 64-bit hashes of all their values, so only keys and hashes
+    are shuffled and held, however wide the rows are.
     """
     keys = list(key) if not isinstance(key, Column) else [key.alias("_key")]
     names = key_names or [k if isinstance(k, str) else "_key" for k in keys]
-    rows = df.select(*[F.col(k) if isinstance(k, str) else k for k in keys],
-                     *[F.col(f"`{c}`").alias(f"_r_{c}") for c in df.columns if c not in names])
-    rows = rows.where(reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])).distinct()
-    repeated = rows.groupBy(*names).count().where(F.col("count") > 1)
+    # -0.0 equals 0.0, and a null is told from the same null in another column
+    values = [F.col(f"`{f.name}`") + F.lit(0.0) if f.dataType.typeName() in ("float", "double") else F.col(f"`{f.name}`") for f in df.schema]
+    row = F.to_json(F.struct(*[v.alias(f"c{i}") for i, v in enumerate(values)]), {"ignoreNullFields": "false"})
+    rows = df.select(*[F.col(k) if isinstance(k, str) else k for k in keys], row.alias("_row"))
+    rows = rows.where(reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names]))
+    rows = rows.select(*names, F.xxhash64("_row").alias("_h1"), F.xxhash64(F.lit(1), "_row").alias("_h2"))
+    differ = [F.min(h) != F.max(h) for h in ("_h1", "_h2")]
+    repeated = rows.groupBy(*names).agg((differ[0] | differ[1]).alias("_differ")).where("_differ")
     return _report(repeated, table, check, F.count(F.lit(1)))
 
 

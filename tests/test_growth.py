@@ -2,6 +2,7 @@
 
 import pytest
 
+from starloom.operators.quality import check_unique
 from starloom.plans import music_reports, price_models, valuation
 from starloom.schemas import PLAY_LOG, POSTCODE_GRID, PRICE_PAID
 from tests.test_price_models import sale
@@ -44,3 +45,12 @@ def test_listeners_of_many_songs_are_sketched_by_their_number(spark, plan):
     assert "approx_count_distinct" not in plan(found)
     rows = {r.song: (r.plays, r.listeners) for r in found.collect()}
     assert rows["t"] == (1, 0) and rows["s"][0] == 8999 and abs(rows["s"][1] - 3000) < 150
+
+
+def test_repeated_keys_are_found_without_moving_whole_rows(spark, plan):
+    rows = [(1, None, "a", 0.0), (1, "a", None, 0.0), (2, "x", "y", 0.0), (2, "x", "y", -0.0), (3, "x", "y", 1.0), (3, "x", "y", None),
+            (None, "p", "q", 1.0), (None, "q", "p", 1.0), (4, "x", "y", float("nan")), (4, "x", "y", float("nan"))]
+    found = check_unique(spark.createDataFrame(rows, "k int, wide string, other string, n double"), "t", ["k"])
+    assert [r.violations for r in found.collect()] == [2]
+    moved = [line for line in plan(found).splitlines() if "HashAggregate(keys=[k" in line]
+    assert moved and not any("wide" in line for line in moved)
