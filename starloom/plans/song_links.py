@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.plans.music import plays
+from starloom.session import new_run_dir
 
 # Seconds by which a played length may differ from the catalog's duration.
 TOLERANCE = 0.5
@@ -67,7 +68,8 @@ def link_plays_to_catalog(log: DataFrame, songs: DataFrame, max_edits: int = 2)
     win, then the nearest duration, then the least ids.  Plays are counted per
     song first and exact matches found by a plain join.  Only what is left
     looks for misspellings, by parts of the text that must have stayed equal,
-    so no song is compared with the whole catalog.
+    so no song is compared with the whole catalog.  The many parts are moved
+    with short numbers; the texts follow once per pair that shares one.
     """
     played = plays(log, ["song", "artist", "length"]).where("song IS NOT NULL AND artist IS NOT NULL AND length IS NOT NULL")
     played = played.groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"))
@@ -79,14 +81,22 @@ def link_plays_to_catalog(log: DataFrame, songs: DataFrame, max_edits: int = 2)
     played = played.withColumns({"name": _plain("song"), "by": _plain("artist"), "seconds": F.col("length")})
     played = played.join(exact, ["name", "by", "seconds"], "left").drop("seconds")
 
-    asked, known = _played_keys(played, max_edits).alias("p"), _catalog_keys(catalog, max_edits).alias("c")
+    # short numbers stand for the songs; should two share one, comparing the texts tells them apart
+    spark, path = log.sparkSession, new_run_dir(log.sparkSession, "song_links")
+    played.withColumn("played_id", F.xxhash64("song", "artist", "length")).write.parquet(f"{path}/played")
+    catalog.withColumn("catalog_id", F.xxhash64("name", "by", "duration")).write.parquet(f"{path}/catalog")
+    played, catalog = (spark.read.parquet(f"{path}/{name}") for name in ("played", "catalog"))
+    asked = played.where("exact IS NULL")
+    keys = _played_keys(asked, max_edits).select("key", "played_id").hint("merge")
+    pairs = keys.join(_catalog_keys(catalog, max_edits).select("key", "catalog_id"), "key").select("played_id", "catalog_id").distinct()
+
+    asked = asked.select("played_id", "song", "artist", "length", "name", "by").alias("p")
+    met = pairs.join(asked, "played_id").join(catalog.alias("c"), "catalog_id")
     gap = F.abs(F.col("c.duration") - F.col("p.length"))
     edits = [F.levenshtein(f"p.{n}", f"c.{n}", max_edits) for n in ("name", "by")]
-    near = F.col("p.exact").isNull() & (F.col("p.key") == F.col("c.key")) & (gap <= TOLERANCE)
-    near = near & (edits[0] >= 0) & (edits[1] >= 0) & (edits[0] + edits[1] <= max_edits)
-    best = F.when(F.col("c.key").isNotNull(), F.struct((edits[0] + edits[1]).alias("edits"), gap.alias("gap"), F.col("c.ids").alias("ids")))
-    linked = asked.join(known, near, "left").groupBy("p.song", "p.artist", "p.length").agg(
-        F.first("p.plays").alias("plays"), F.first("p.exact").alias("exact"), F.min(best).alias("best"))
+    met = met.where((gap <= TOLERANCE) & (edits[0] >= 0) & (edits[1] >= 0) & (edits[0] + edits[1] <= max_edits))
+    best = F.struct((edits[0] + edits[1]).alias("edits"), gap.alias("gap"), F.col("c.ids").alias("ids"))
+    linked = played.join(met.groupBy("song", "artist", "length").agg(F.min(best).alias("best")), ["song", "artist", "length"], "left")
     found = F.coalesce("exact", "best.ids")
     return linked.select("song", "artist", "length", "plays", found["song_id"].alias("song_id"), found["artist_id"].alias("artist_id"),
                          F.when(F.col("exact").isNotNull(), 0).otherwise(F.col("best.edits")).alias("edits"))

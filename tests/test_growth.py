@@ -3,8 +3,8 @@
 import pytest
 
 from starloom.operators.quality import check_unique
-from starloom.plans import music_reports, price_models, valuation
-from starloom.schemas import PLAY_LOG, POSTCODE_GRID, PRICE_PAID
+from starloom.plans import music_reports, price_models, song_links, valuation
+from starloom.schemas import PLAY_LOG, POSTCODE_GRID, PRICE_PAID, SONG_RECORDS
 from tests.test_price_models import sale
 from tests.test_valuation import place
 
@@ -54,3 +54,17 @@ def test_repeated_keys_are_found_without_moving_whole_rows(spark, plan):
     assert [r.violations for r in found.collect()] == [2]
     moved = [line for line in plan(found).splitlines() if "HashAggregate(keys=[k" in line]
     assert moved and not any("wide" in line for line in moved)
+
+
+def test_misspelt_songs_meet_by_short_keys(spark, capsys):
+    """Each song has dozens of keys, so its texts must not move with every one."""
+    log = spark.createDataFrame([dict.fromkeys(PLAY_LOG.fieldNames()) | {"page": "NextSong", "song": "abc", "artist": "b", "length": 9.0}], PLAY_LOG)
+    catalog = spark.createDataFrame(
+        [dict.fromkeys(SONG_RECORDS.fieldNames()) | {"song_id": "S", "title": "abd", "artist_name": "b", "duration": 9.0}], SONG_RECORDS)
+    found = song_links.link_plays_to_catalog(log, catalog)
+    capsys.readouterr()
+    found.explain("formatted")
+    lines = capsys.readouterr().out.splitlines()
+    moved = [before for before, line in zip(lines, lines[1:]) if line.startswith("Arguments: hashpartitioning(key#")]
+    assert len(moved) == 2 and all(line.startswith("Input [2]") and "_id#" in line for line in moved)
+    assert [(r.song_id, r.edits) for r in found.collect()] == [("S", 1)]
