@@ -3,7 +3,7 @@
 import pytest
 
 from starloom.operators.quality import check_unique
-from starloom.plans import music_reports, price_models, song_links, valuation
+from starloom.plans import music, music_reports, price_models, song_links, valuation
 from starloom.schemas import PLAY_LOG, POSTCODE_GRID, PRICE_PAID, SONG_RECORDS
 from tests.test_price_models import sale
 from tests.test_valuation import place
@@ -68,3 +68,22 @@ def test_misspelt_songs_meet_by_short_keys(spark, capsys):
     moved = [before for before, line in zip(lines, lines[1:]) if line.startswith("Arguments: hashpartitioning(key#")]
     assert len(moved) == 2 and all(line.startswith("Input [2]") and "_id#" in line for line in moved)
     assert [(r.song_id, r.edits) for r in found.collect()] == [("S", 1)]
+
+
+@pytest.mark.parametrize("build", [music.fact_plays, music.fact_plays_hashed])
+def test_plays_find_their_songs_in_the_shuffle_that_drops_copies(spark, plan, scratch_dir, build):
+    """Whole plays are the bulk of what a load moves."""
+    play = {"page": "NextSong", "sessionId": 1, "itemInSession": 0, "ts": 0, "userId": "1", "song": "S", "artist": "A", "length": -0.0}
+    song = {"song_id": "s", "artist_id": "a", "title": "S", "artist_name": "A", "duration": 0.0}
+    for name, row, schema in (("log", play, PLAY_LOG), ("songs", song, SONG_RECORDS)):
+        spark.createDataFrame([tuple(row.get(c) for c in schema.fieldNames())] * 2, schema).write.parquet(f"{scratch_dir}/{name}")
+    found = build(*(spark.read.parquet(f"{scratch_dir}/{name}") for name in ("log", "songs")))
+    assert [row.song_id for row in found.collect()] == ["s"]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffles = [line for line in plan(found.select("*")).splitlines() if "Exchange hashpartitioning(" in line and "sessionId" in line]
+        songs = [line for line in plan(found.select("*")).splitlines() if "Exchange hashpartitioning(song#" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not shuffles and len(songs) == 1
