@@ -70,7 +70,7 @@ def test_misspelt_songs_meet_by_short_keys(spark, capsys):
     assert [(r.song_id, r.edits) for r in found.collect()] == [("S", 1)]
 
 
-@pytest.mark.parametrize("build", [music.fact_plays, music.fact_plays_hashed])
+@pytest.mark.parametrize("build", [music.fact_plays, music.fact_plays_hashed, music_reports.plays_star_view])
 def test_plays_find_their_songs_in_the_shuffle_that_drops_copies(spark, plan, scratch_dir, build):
     """Whole plays are the bulk of what a load moves."""
     play = {"page": "NextSong", "sessionId": 1, "itemInSession": 0, "ts": 0, "userId": "1", "song": "S", "artist": "A", "length": -0.0}
