@@ -107,7 +107,7 @@ class FileLoad:
 
         known = self._committed("file_users", FILE_USERS).select("user_id")
         looked = lookup_first_match(
-            music.plays(part, [*music.FACT_SOURCE, "file_no"]), music.catalog_matches(songs), music.MATCH_KEYS,
+            music.plays_by_song(part, [*music.FACT_SOURCE, "file_no"]), music.catalog_by_song(music.catalog_matches(songs)), music.MATCH_KEYS,
             order=["song_id"], take=["song_id", "artist_id"],
         )
         plays = looked.select("file_no", *music.fact_columns(F.col("ts")))
