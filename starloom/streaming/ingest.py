@@ -1,7 +1,7 @@
 """Incremental ingestion of activity-log files with Structured Streaming.
 
-Every stream reads JSON-lines log files from a landing folder with the
-declared log schema; the file source's checkpoint remembers which files
+Every stream reads JSON-lines log files, plain or gzipped, from a landing
+folder with the declared log schema; the file source's checkpoint remembers which files
 were processed, so a restart resumes without loss or repeats.  Sinks are
 idempotent: each micro-batch writes its own folder (``batch=<id>``) with
 overwrite, so a batch replayed after a failure replaces its earlier
@@ -41,7 +41,7 @@ HOURLY_PLAYS = StructType([
 def log_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder's log files as a stream, read recursively with the log schema."""
     reader = (spark.readStream.schema(PLAY_LOG).option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", "*.json"))
+              .option("pathGlobFilter", "*.{json,json.gz}"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.json(landing)
