@@ -102,8 +102,8 @@ def _batches(spark: SparkSession, root: str, name: str, schema: StructType) -> D
 
 def songplays_table(spark: SparkSession, root: str) -> DataFrame:
     """All songplays ingested so far (one row per play and match)."""
-    rows = _batches(spark, root, "songplays", SONGPLAYS_PARTITIONED)
-    return rows.dropDuplicates(["session_id", "item_in_session", "song_id"])
+    # copies of an event are equal in every column
+    return _batches(spark, root, "songplays", SONGPLAYS_PARTITIONED).distinct()
 
 
 def users_table(spark: SparkSession, root: str) -> DataFrame:
