@@ -5,6 +5,7 @@ import pytest
 from starloom.operators.quality import check_unique
 from starloom.plans import music, music_reports, price_models, song_links, valuation
 from starloom.schemas import PLAY_LOG, POSTCODE_GRID, PRICE_PAID, SONG_RECORDS
+from starloom.sinks.tables import overwrite_partitions
 from tests.test_price_models import sale
 from tests.test_valuation import place
 
@@ -87,3 +88,17 @@ def test_plays_find_their_songs_in_the_shuffle_that_drops_copies(spark, plan, sc
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert not shuffles and len(songs) == 1
+
+
+def test_a_large_partition_is_written_by_as_many_tasks_as_its_size_asks_for(spark, scratch_dir):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        rows = spark.range(0, 64_000, numPartitions=32).selectExpr("'2024-01' AS period", "sha2(string(id), 256) AS text")
+        overwrite_partitions(rows, scratch_dir, "t", ["period"])
+    finally:
+        spark.conf.set(size, before)
+    written = spark.read.parquet(f"{scratch_dir}/t")
+    assert written.count() == 64_000
+    assert len(written.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
