@@ -45,3 +45,13 @@ def test_listeners_who_know_every_song_and_empty_logs(spark):
     assert {(r.user_id, r.rank, r.song) for r in recommend_songs(log, catalog).collect()} == {
         ("u1", 1, "z"), ("u2", 1, "y"), ("u2", 2, "z")}
     assert recommend_songs(log.limit(0), catalog).count() == 0
+
+
+def test_candidates_are_added_up_where_a_listeners_lists_arrive(spark, capsys):
+    """They are dozens for every play, so they must not move one by one."""
+    found = recommend_songs(_log(spark, [("u1", 1, "x"), ("u1", 1, "y"), ("u2", 2, "x")]), spark.createDataFrame([], SONG_RECORDS))
+    capsys.readouterr()
+    found.explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(user_id#" in line]
+    assert any("REPARTITION_BY_COL" in line for line in moved)
+    assert not any(", song#" in line for line in moved)
