@@ -25,10 +25,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
 
 def ranged_for_write(df: DataFrame, by: Sequence[str], within: Sequence[str] = (),
                      tasks: int | None = None) -> DataFrame:
-    """Rows range-partitioned on (by, within) into ``tasks`` slices, sorted by ``by``."""
+    """Rows range-partitioned on (by, within) into ``tasks`` slices, each sorted by them.
+
+    Rows of one session or user then lie side by side, so their repeated texts
+    compress, in the files and when the table is read and moved again.
+    """
     n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in list(by) + [w for w in within if w not in by]]
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*[F.col(c) for c in by])
+    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
 def sized_for_write(df: DataFrame, by: Sequence[str]) -> DataFrame:

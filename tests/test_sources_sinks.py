@@ -143,3 +143,14 @@ def test_command_line_runner(spark, sf0001, scratch_dir):
     assert {"fact_plays", "housing_star", "keyed_play_tables", "check_unique_keys"} <= set(registry())
     out = main(["dim_songs", sf0001, f"{scratch_dir}/songs"], spark=spark)
     assert spark.read.parquet(out).count() > 0
+
+
+def test_partitioned_files_keep_rows_in_key_order(spark, scratch_dir):
+    """Rows of one session lie side by side, so that their texts compress."""
+    rows = spark.range(4000).selectExpr("id % 2 AS part", "hash(id) AS session")
+    write_parquet_partitioned(rows, f"{scratch_dir}/t", ["part"], within=["session"], tasks=3)
+    files = spark.read.parquet(f"{scratch_dir}/t").inputFiles()
+    assert len(files) >= 3
+    for file in files:
+        found = [r.session for r in spark.read.parquet(file).coalesce(1).collect()]
+        assert found == sorted(found)
