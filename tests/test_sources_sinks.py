@@ -1,11 +1,13 @@
 """Readers and writers round-trip values and types through fresh folders."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from starloom.schemas import PLAY_LOG, STAGED_LOG, USERS
 from starloom.sinks.files import write_csv_quoted, write_parquet_partitioned
+from starloom.sinks.folders import replace_parquet_folders
 from starloom.sinks.tables import (
     append_rows, commit_version, load_dimension, overwrite_partitions, read_table_at, reset_tables,
 )
@@ -154,3 +156,21 @@ def test_partitioned_files_keep_rows_in_key_order(spark, scratch_dir):
     for file in files:
         found = [r.session for r in spark.read.parquet(file).coalesce(1).collect()]
         assert found == sorted(found)
+
+
+def test_many_folders_are_written_like_partitions(spark, scratch_dir):
+    # made-up ids with signs that folder names can't hold
+    ids = ["AR1", "a/b=c%d", "Zoë: 'x' [y] {z}^", "", None]
+    rows = spark.range(400).select(
+        F.element_at(F.array(*[F.lit(i) for i in ids]), (F.col("id") % 5 + 1).cast("int")).alias("artist_id"),
+        F.when(F.col("id") % 7 > 0, F.col("id") % 7).cast("int").alias("year"), "id", (F.col("id") / 3).alias("share"))
+    by, kinds = ["year", "artist_id"], {"plain": f"{scratch_dir}/plain", "folders": f"{scratch_dir}/folders"}
+    write_parquet_partitioned(rows, kinds["plain"], by, within=["id"])
+    replace_parquet_folders(spark.range(9).selectExpr("id", "0.5D share", "1999 year", "'gone' artist_id"), kinds["folders"], by)
+    replace_parquet_folders(rows, kinds["folders"], by, within=["id"])
+    plain, folders = ({str(f.parent.relative_to(top)) for f in Path(top).rglob("*.parquet")} for top in kinds.values())
+    assert plain == folders
+    read = {kind: spark.read.parquet(top) for kind, top in kinds.items()}
+    assert read["plain"].schema == read["folders"].schema
+    assert sorted(map(repr, read["plain"].collect())) == sorted(map(repr, read["folders"].collect()))
+    assert not list(Path(kinds["folders"]).glob("_draft*"))
