@@ -72,6 +72,14 @@ def test_estimates_without_earlier_years_are_null(spark):
     assert estimates(spark, []) == {}
 
 
+def test_levels_keep_a_row_for_each_group(spark):
+    """Sales are written once; what a level teaches grows with its groups, not with the sales."""
+    path = new_run_dir(spark, "test")
+    rows = [sale(i, 100 + i, f"{2000 + i % 3}-01-01", f"C{i % 4}", property_type="DS"[i % 2]) for i in range(60)]
+    assert valuation.estimate_sale_prices(spark.createDataFrame(rows, PRICE_PAID), path).count() == 20
+    assert [spark.read.parquet(f"{path}/{table}").count() for table in ("sales", "level0", "level4")] == [60, 2, 4]
+
+
 def test_months_revise_district_prices(spark):
     base = [sale(1, 100, "2020-01-01", district="A"), sale(2, 200, "2020-01-01", district="A"), sale(3, 50, "2021-01-01", district="B"),
             sale(4, 50, "2021-01-01", district=None)]
