@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.plans import music, music_reports
 from starloom.schemas import PLAY_LOG, SONG_RECORDS
@@ -102,3 +103,19 @@ def test_users_latest_and_upserted_differ_on_level(spark):
     assert [(r["level"], r["is_current"]) for r in sorted(changes, key=lambda r: r["valid_from"])] == \
         [("free", False), ("paid", True)]
     assert sorted(changes, key=lambda r: r["valid_from"])[0]["valid_to"] == dt.datetime(1970, 1, 1, 0, 0, 2)
+
+
+def test_plays_travel_with_a_short_key_of_their_song(spark):
+    """Texts that only read alike when joined, nulls and other lengths don't match."""
+    # made-up songs
+    songs = [("S1", "ab", "c", 1.0), ("S2", "a", "bc", 1.0), ("S3", "ab", None, 1.0), ("S4", "ab", "c", 1.4), ("S5", "zero", "z", 0.0)]
+    catalog = spark.createDataFrame(songs, "song_id string, title string, artist_name string, duration double").withColumn("artist_id", F.lit("A"))
+    played = [(1, "ab", "c", 1.0), (2, "a", "bc", 1.0), (3, "ab", None, 1.0), (4, "ab", "c", None), (5, "zero", "z", -0.0), (6, "c", "ab", 1.0)]
+    log = spark.createDataFrame(played, "itemInSession int, song string, artist string, length double").selectExpr(
+        "*", "7L sessionId", "'NextSong' page", "0L ts")
+    found = music.match_log(log.union(log), ["ts"], catalog, "left")
+    assert found.columns == ["sessionId", "itemInSession", "ts", "song_id", "artist_id"]
+    assert not {"song", "artist", "length"} & set(music.plays_by_song(log, music.FACT_SOURCE[:1]).columns)
+    assert sorted((r.itemInSession, r.song_id) for r in found.collect()) == [(1, "S1"), (2, "S2"), (3, None), (4, None), (5, "S5"), (6, None)]
+    whole = music.match_log(log, ["ts"], catalog, "inner", whole_seconds=True)
+    assert sorted((r.itemInSession, r.song_id) for r in whole.collect()) == [(1, "S1"), (1, "S4"), (2, "S2"), (5, "S5")]
