@@ -172,7 +172,7 @@ def refresh_period_users(spark: SparkSession, root: str, period: str) -> None:
 
 def period_music_load(spark: SparkSession, log: DataFrame, songs: DataFrame, root: str,
                       run_date: date | str, gate: bool = True,
-                      refresh_dimensions: bool = True) -> DataFrame:
+                      refresh_dimensions: bool = True, matches: DataFrame | None = None) -> DataFrame:
     """Load one month of log files: replace that month's songplays, refresh dimensions, gate.
 
     The month is chosen by the log file's folder, so a late event belongs
@@ -182,10 +182,11 @@ def period_music_load(spark: SparkSession, log: DataFrame, songs: DataFrame, roo
     rerunning a month, or loading months in any order, leaves the same
     tables.  Songs and artists are truncated
     and reloaded.  The gate fails the run when any star table is empty.
+    ``matches`` are the catalog's match rows, if they are at hand.
     """
     period = period_of(run_date)
     month = read_period(log, run_date)
-    fact = replace_partition(music.fact_plays_hashed(month, songs), root, "songplays", "period", period)
+    fact = replace_partition(music.fact_plays_hashed(month, songs, matches), root, "songplays", "period", period)
     replace_partition(latest_users(music.users_batch(month)), root, "user_periods", "period", period)
     replace_partition(music.dim_time_from_fact(fact, convention="sun0"), root, "time_periods", "period", period)
     refresh_period_users(spark, root, period)
@@ -244,14 +245,16 @@ def backfill_play_months(spark: SparkSession, log: DataFrame, songs: DataFrame,
     Each month replaces only its own songplays, user-summary and time
     partitions; the dimensions are refreshed and the star gated once, after
     the last month, since every month's refresh would rebuild the same
-    tables.
+    tables.  The catalog's match rows are written once for all months.
     """
     periods = log_periods(log)
     if not periods:
         return spark.createDataFrame([], SONGPLAYS)
+    load_dimension(music.catalog_matches(songs), root, "catalog_matches")
+    matches = read_table_at(spark, root, "catalog_matches")
     for period in periods:
         period_music_load(spark, log, songs, root, f"{period}-01", gate=False,
-                          refresh_dimensions=False)
+                          refresh_dimensions=False, matches=matches)
     refresh_music_dimensions(spark, songs, root)
     gate_music_star(spark, root)
     return spark.read.parquet(table_path(root, "songplays")).select(*FACT_COLUMNS)
