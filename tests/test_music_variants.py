@@ -115,7 +115,7 @@ def test_plays_travel_with_a_short_key_of_their_song(spark):
         "*", "7L sessionId", "'NextSong' page", "0L ts")
     found = music.match_log(log.union(log), ["ts"], catalog, "left")
     assert found.columns == ["sessionId", "itemInSession", "ts", "song_id", "artist_id"]
-    assert not {"song", "artist", "length"} & set(music.plays_by_song(log, music.FACT_SOURCE[:1]).columns)
+    assert {kind for _, kind in music.plays_by_song(log, ["ts"]).dtypes} == {"bigint", "int"}
     assert sorted((r.itemInSession, r.song_id) for r in found.collect()) == [(1, "S1"), (2, "S2"), (3, None), (4, None), (5, "S5"), (6, None)]
     whole = music.match_log(log, ["ts"], catalog, "inner", whole_seconds=True)
     assert sorted((r.itemInSession, r.song_id) for r in whole.collect()) == [(1, "S1"), (1, "S4"), (2, "S2"), (5, "S5")]
